@@ -132,3 +132,146 @@ def gold_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
     """(fact_sales, dim_customers, dim_products) of one full load."""
     wh = loaded_warehouse(spark, source_dir)
     return wh.table("gold", "fact_sales"), wh.table("gold", "dim_customers"), wh.table("gold", "dim_products")
+
+
+def cleaned_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales lines computed from the stored sales feed (no table write)."""
+    from ledgerline.plans import silver
+    return silver.silver_sales(raw(spark, source_dir, "crm_sales_details"))
+
+
+# -- analytics ---------------------------------------------------------------
+
+def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, quantity, lines and orders per product category."""
+    from ledgerline.plans import analytics
+    fact, _, prod = gold_tables(spark, source_dir)
+    return analytics.sales_by_category_month(fact, prod)
+
+
+def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue and buying customers per customer country."""
+    from ledgerline.plans import analytics
+    fact, cust, _ = gold_tables(spark, source_dir)
+    return analytics.sales_by_country_year(fact, cust)
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue."""
+    from ledgerline.plans import analytics
+    fact, _, prod = gold_tables(spark, source_dir)
+    return analytics.top_products_by_revenue(fact, prod)
+
+
+def top_customers_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-revenue customers in each country."""
+    from ledgerline.plans import analytics
+    fact, cust, _ = gold_tables(spark, source_dir)
+    return analytics.top_customers_per_country(fact, cust)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order, orders, revenue and average order value per customer."""
+    from ledgerline.plans import analytics
+    return analytics.customer_lifetime_value(gold_tables(spark, source_dir)[0])
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of first-order-month cohorts by months since the first order."""
+    from ledgerline.plans import analytics
+    return analytics.monthly_cohort_retention(gold_tables(spark, source_dir)[0])
+
+
+def running_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with running total and three-month moving average."""
+    from ledgerline.plans import analytics
+    return analytics.running_revenue_by_month(gold_tables(spark, source_dir)[0])
+
+
+def late_shipment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of lines shipped after their due date per product line and year."""
+    from ledgerline.plans import analytics
+    fact, _, prod = gold_tables(spark, source_dir)
+    return analytics.late_shipment_rate(fact, prod)
+
+
+def customer_age_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and buying customers per age band at the run date."""
+    from ledgerline.plans import analytics
+    fact, cust, _ = gold_tables(spark, source_dir)
+    return analytics.customer_age_band_sales(fact, cust, RUN_DATE)
+
+
+def demographic_sales_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and customers per gender and marital status."""
+    from ledgerline.plans import analytics
+    fact, cust, _ = gold_tables(spark, source_dir)
+    return analytics.demographic_sales_mix(fact, cust)
+
+
+def product_line_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, cost of goods and margin per product line."""
+    from ledgerline.plans import analytics
+    fact, _, prod = gold_tables(spark, source_dir)
+    return analytics.product_line_margin(fact, prod)
+
+
+def maintenance_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and products per maintenance flag."""
+    from ledgerline.plans import analytics
+    fact, _, prod = gold_tables(spark, source_dir)
+    return analytics.maintenance_category_sales(fact, prod)
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps between consecutive purchase dates per customer."""
+    from ledgerline.plans import analytics
+    return analytics.repeat_purchase_interval(gold_tables(spark, source_dir)[0])
+
+
+def product_co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least two orders."""
+    from ledgerline.plans import analytics
+    return analytics.product_co_purchase_pairs(gold_tables(spark, source_dir)[0])
+
+
+def customer_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue share per customer decile."""
+    from ledgerline.plans import analytics
+    return analytics.customer_revenue_concentration(gold_tables(spark, source_dir)[0])
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New versus returning customers and revenue per month."""
+    from ledgerline.plans import analytics
+    return analytics.new_vs_returning_customers(gold_tables(spark, source_dir)[0])
+
+
+def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary row per sales order."""
+    from ledgerline.plans import analytics
+    return analytics.order_totals(cleaned_sales(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per (lines, items)."""
+    from ledgerline.plans import analytics
+    return analytics.basket_size_distribution(cleaned_sales(spark, source_dir))
+
+
+def ship_lead_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-to-ship lead time statistics per order year."""
+    from ledgerline.plans import analytics
+    return analytics.ship_lead_time_stats(cleaned_sales(spark, source_dir))
+
+
+def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines priced far from their product's median price."""
+    from ledgerline.plans import analytics
+    return analytics.price_outliers(cleaned_sales(spark, source_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose revenue departs sharply from the previous four weeks."""
+    from ledgerline.plans import analytics
+    return analytics.daily_revenue_anomalies(cleaned_sales(spark, source_dir))

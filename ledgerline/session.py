@@ -9,17 +9,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder of the session.
 
     Uses the folder named by ``spark.checkpoint.dir`` (or one already set on
-    the context).  Only when the session names none is ``fallback`` (a folder
-    on the warehouse's shared storage) set as the checkpoint folder.
+    the context).  Only when the session names none is ``fallback``, else a
+    folder under the session's warehouse folder (shared storage), set as the
+    checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    target = configured or fallback
-    if not target:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    target = configured or fallback or f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
