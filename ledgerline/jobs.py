@@ -275,3 +275,196 @@ def daily_revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days whose revenue departs sharply from the previous four weeks."""
     from ledgerline.plans import analytics
     return analytics.daily_revenue_anomalies(cleaned_sales(spark, source_dir))
+
+
+# -- data quality ------------------------------------------------------------
+
+def feed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six stored feed tables as delivered."""
+    from ledgerline.schemas import FEEDS
+    return {f: raw(spark, source_dir, f) for f in FEEDS}
+
+
+def cleaned(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six silver tables computed from the stored feeds (no table write)."""
+    from ledgerline.plans import silver
+    t = feed_tables(spark, source_dir)
+    return {
+        "crm_cust_info": silver.silver_customers(t["crm_cust_info"]),
+        "crm_prd_info": silver.silver_products(t["crm_prd_info"]),
+        "crm_sales_details": silver.silver_sales(t["crm_sales_details"]),
+        "erp_cust_az12": silver.silver_demographics(t["erp_cust_az12"], RUN_DATE),
+        "erp_loc_a101": silver.silver_locations(t["erp_loc_a101"]),
+        "erp_px_cat_g1v2": silver.silver_categories(t["erp_px_cat_g1v2"]),
+    }
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every column of the six raw feeds."""
+    from ledgerline.plans import quality
+    return quality.column_profile(feed_tables(spark, source_dir))
+
+
+def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with an unknown customer or product."""
+    from ledgerline.plans import quality
+    s = cleaned(spark, source_dir)
+    return quality.orphan_sales(s["crm_sales_details"], s["crm_cust_info"], s["crm_prd_info"])
+
+
+def duplicate_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM customer ids arriving more than once."""
+    from ledgerline.plans import quality
+    return quality.duplicate_customer_versions(raw(spark, source_dir, "crm_cust_info"))
+
+
+def exact_duplicate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines delivered more than once with identical values."""
+    from ledgerline.plans import quality
+    return quality.exact_duplicate_sales(raw(spark, source_dir, "crm_sales_details"))
+
+
+def invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unusable raw sales dates by column and defect."""
+    from ledgerline.plans import quality
+    return quality.invalid_sales_dates(raw(spark, source_dir, "crm_sales_details"))
+
+
+def sales_amount_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales repairs by kind with raw and cleaned amount totals."""
+    from ledgerline.plans import quality
+    return quality.sales_amount_repairs(raw(spark, source_dir, "crm_sales_details"))
+
+
+def product_validity_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inconsistent raw product version ranges."""
+    from ledgerline.plans import quality
+    return quality.product_validity_violations(raw(spark, source_dir, "crm_prd_info"))
+
+
+def country_value_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw country spellings with their normalised value and count."""
+    from ledgerline.plans import quality
+    return quality.country_value_mapping(raw(spark, source_dir, "erp_loc_a101"))
+
+
+def customer_location_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose location rows disagree on the country."""
+    from ledgerline.plans import quality
+    return quality.customer_location_conflicts(cleaned(spark, source_dir)["erp_loc_a101"])
+
+
+def future_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demographic rows with a birth date after the run date."""
+    from ledgerline.plans import quality
+    return quality.future_birthdates(raw(spark, source_dir, "erp_cust_az12"), RUN_DATE)
+
+
+def cleaning_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changed values per silver column of the row-preserving tables."""
+    from ledgerline.plans import quality
+    return quality.cleaning_change_summary(feed_tables(spark, source_dir), RUN_DATE)
+
+
+def warehouse_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation counts of the structural promises of one load."""
+    from ledgerline.plans import quality
+    wh = loaded_warehouse(spark, source_dir)
+    return quality.warehouse_invariant_checks(
+        wh.table("silver", "crm_cust_info"), wh.table("bronze", "crm_prd_info"), wh.table("silver", "crm_prd_info"),
+        wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"), wh.table("gold", "dim_products"),
+        wh.table("gold", "fact_sales"))
+
+
+def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category codes of products against the category lookup."""
+    from ledgerline.plans import quality
+    s = cleaned(spark, source_dir)
+    return quality.category_coverage(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
+def product_key_match_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why sales product keys find no product."""
+    from ledgerline.plans import quality
+    s = cleaned(spark, source_dir)
+    return quality.product_key_match_diagnosis(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def erp_key_match_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why cleaned ERP keys find no CRM customer."""
+    from ledgerline.plans import quality
+    s = cleaned(spark, source_dir)
+    return quality.erp_key_match_diagnosis(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def gender_source_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM versus ERP gender per joined customer row."""
+    from ledgerline.plans import quality
+    s = cleaned(spark, source_dir)
+    return quality.gender_source_agreement(s["crm_cust_info"], s["erp_cust_az12"])
+
+
+def conformed_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP rows matching each CRM customer and its dimension row count."""
+    from ledgerline.plans import quality
+    s = cleaned(spark, source_dir)
+    return quality.conformed_customer_keys(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def fact_row_inflation_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales groups multiplied in the fact by repeated dimension keys."""
+    from ledgerline.plans import quality
+    wh = loaded_warehouse(spark, source_dir)
+    return quality.fact_row_inflation_check(wh.table("silver", "crm_sales_details"),
+                                            wh.table("gold", "dim_customers"), wh.table("gold", "dim_products"))
+
+
+def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read from each bronze table against rows written to its silver table, from the writes."""
+    from ledgerline.schemas import FEEDS
+    from pyspark.sql import functions as F
+    wh = loaded_warehouse(spark, source_dir)
+    if not all(("silver", f) in wh.written for f in FEEDS):
+        from ledgerline.plans.load import load_silver
+        load_silver(wh, RUN_DATE)
+    if not all(("bronze", f) in wh.written for f in FEEDS):
+        from ledgerline.plans.load import load_bronze
+        load_bronze(wh, read_feed_tables(spark, source_dir))
+    rows = [(f, wh.written[("bronze", f)], wh.written[("silver", f)]) for f in FEEDS]
+    df = spark.createDataFrame(rows, "feed string, rows_in bigint, rows_out bigint")
+    return df.withColumn("rows_dropped", F.col("rows_in") - F.col("rows_out"))
+
+
+# -- history -----------------------------------------------------------------
+
+def product_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 product history with version numbers and current flags."""
+    from ledgerline.plans import history
+    return history.product_history_scd2(raw(spark, source_dir, "crm_prd_info"))
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 customer history from all dated CRM rows."""
+    from ledgerline.plans import history
+    return history.customer_history_scd2(raw(spark, source_dir, "crm_cust_info"))
+
+
+def sales_point_in_time_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales line with the product version valid on its order date."""
+    from ledgerline.plans import history
+    s = cleaned(spark, source_dir)
+    return history.sales_point_in_time_product(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def dim_customers_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension as produced when the ERP silver tables are left empty."""
+    from ledgerline.plans import history
+    return history.dim_customers_literal(cleaned(spark, source_dir)["crm_cust_info"])
+
+
+def dim_products_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension over versions ordered by raw end date."""
+    from ledgerline.plans import history, silver
+    t = feed_tables(spark, source_dir)
+    return history.dim_products_literal(silver.silver_products(t["crm_prd_info"], literal_order=True),
+                                        silver.silver_categories(t["erp_px_cat_g1v2"]))

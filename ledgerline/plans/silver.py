@@ -44,19 +44,23 @@ def product_versions(raw: DataFrame, literal_order: bool = False) -> DataFrame:
     return close_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", order)
 
 
-def silver_products(raw: DataFrame, literal_order: bool = False, load_time=None) -> DataFrame:
-    """Every product version with recomputed validity, split key, cost default and decoded line."""
+def silver_products(raw: DataFrame, literal_order: bool = False, load_time=None, keep=()) -> DataFrame:
+    """Every product version with recomputed validity, split key, cost default and decoded line.
+
+    ``keep`` names extra input columns passed through unchanged (as in every
+    row-preserving step below).
+    """
     versions = product_versions(raw, literal_order)
     cat_id, number = C.split_composite_key("prd_key")
     out = versions.select(
         "prd_id", cat_id.alias("cat_id"), number.alias("prd_key"), "prd_nm",
         C.cast_with_default("prd_cost", 0, "prd_cost").alias("prd_cost"),
         C.decode_codes("prd_line", C.PRODUCT_LINE).alias("prd_line"),
-        "prd_start_dt", "prd_end_dt")
+        "prd_start_dt", "prd_end_dt", *keep)
     return stamp_load_time(out, load_time)
 
 
-def silver_sales(raw: DataFrame, load_time=None) -> DataFrame:
+def silver_sales(raw: DataFrame, load_time=None, keep=()) -> DataFrame:
     """Parse the three dates and repair amount and price; one select so both repairs read raw values."""
     out = raw.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
@@ -65,29 +69,29 @@ def silver_sales(raw: DataFrame, load_time=None) -> DataFrame:
         C.parse_int_date("sls_due_dt").alias("sls_due_dt"),
         C.repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
-        C.derive_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"))
+        C.derive_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"), *keep)
     return stamp_load_time(out, load_time)
 
 
-def silver_demographics(raw: DataFrame, run_date: str = RUN_DATE, load_time=None) -> DataFrame:
+def silver_demographics(raw: DataFrame, run_date: str = RUN_DATE, load_time=None, keep=()) -> DataFrame:
     """Strip the NAS key prefix, blank future birth dates, map gender spellings."""
     out = raw.select(
         C.strip_prefix("cid", "NAS").alias("cid"),
         C.null_future_date("bdate", run_date).alias("bdate"),
-        C.map_synonyms("gen", C.ERP_GENDER).alias("gen"))
+        C.map_synonyms("gen", C.ERP_GENDER).alias("gen"), *keep)
     return stamp_load_time(out, load_time)
 
 
-def silver_locations(raw: DataFrame, load_time=None) -> DataFrame:
+def silver_locations(raw: DataFrame, load_time=None, keep=()) -> DataFrame:
     """Remove hyphens from the key and normalise country spellings."""
     out = raw.select(C.remove_separator("cid", "-").alias("cid"),
-                     C.normalize_country("cntry").alias("cntry"))
+                     C.normalize_country("cntry").alias("cntry"), *keep)
     return stamp_load_time(out, load_time)
 
 
-def silver_categories(raw: DataFrame, load_time=None) -> DataFrame:
+def silver_categories(raw: DataFrame, load_time=None, keep=()) -> DataFrame:
     """Copy the category lookup with a boolean maintenance flag."""
-    out = raw.select("id", "cat", "subcat", C.cast_flag("maintenance").alias("maintenance"))
+    out = raw.select("id", "cat", "subcat", C.cast_flag("maintenance").alias("maintenance"), *keep)
     return stamp_load_time(out, load_time)
 
 
