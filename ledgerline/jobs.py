@@ -468,3 +468,180 @@ def dim_products_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     t = feed_tables(spark, source_dir)
     return history.dim_products_literal(silver.silver_products(t["crm_prd_info"], literal_order=True),
                                         silver.silver_categories(t["erp_px_cat_g1v2"]))
+
+
+# -- landed records ----------------------------------------------------------
+
+def landing_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored landed CSV records."""
+    return raw(spark, source_dir, "landing_records")
+
+
+def load_bronze_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse landed records into six bronze tables and a quarantine; rows loaded and rejected per feed."""
+    from ledgerline.plans.load import load_bronze_from_landing
+    wh = warehouse_for(spark, source_dir, "landing")
+    return load_bronze_from_landing(wh, landing_records(spark, source_dir))
+
+
+def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rejected landed record with its reason, written to a quarantine table."""
+    from ledgerline.schemas import QUARANTINE
+    from ledgerline.sources import landing
+    wh = warehouse_for(spark, source_dir, "quarantine")
+    wh.full_refresh(landing.quarantine(landing_records(spark, source_dir)), "bronze", "quarantine", QUARANTINE)
+    return wh.table("bronze", "quarantine")
+
+
+def parse_feed_records_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed sales records parsed by position into the bronze sales schema; malformed records left out."""
+    from ledgerline.schemas import BRONZE
+    from ledgerline.sources import landing
+    parsed = landing.parse_feed(landing.first_deliveries(landing_records(spark, source_dir)), "crm_sales_details")
+    cols = [f.name for f in BRONZE["crm_sales_details"].fields]
+    return parsed.where("reason IS NULL").select("file_name", "line_no", *cols)
+
+
+def parse_feed_records_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of each landed feed with names from its header and detected types."""
+    from ledgerline.sources import landing
+    return landing.infer_feed_columns(landing_records(spark, source_dir))
+
+
+def late_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late landed records arrive relative to their file's day."""
+    from ledgerline.sources import landing
+    return landing.late_record_report(landing_records(spark, source_dir))
+
+
+def upsert_customers_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge landed customer records into the stored silver customers; returns the merged rows with source."""
+    from ledgerline.plans import merge, silver
+    from ledgerline.schemas import SILVER
+    wh = warehouse_for(spark, source_dir, "upsert_customers")
+    wh.full_refresh(silver.silver_customers(raw(spark, source_dir, "crm_cust_info")), "silver", "crm_cust_info",
+                    SILVER["crm_cust_info"])
+    merged = merge.upsert_customers(wh.table("silver", "crm_cust_info"), landing_records(spark, source_dir))
+    wh.full_refresh(merged.drop("source").withColumn("dwh_create_date", _now()), "silver", "crm_cust_info",
+                    SILVER["crm_cust_info"])
+    return merged
+
+
+def upsert_sales_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge landed sales lines into the stored silver sales; returns the merged table."""
+    from ledgerline.plans import merge, silver
+    from ledgerline.schemas import SILVER
+    wh = warehouse_for(spark, source_dir, "upsert_sales")
+    wh.full_refresh(silver.silver_sales(raw(spark, source_dir, "crm_sales_details")), "silver",
+                    "crm_sales_details", SILVER["crm_sales_details"])
+    merged = merge.upsert_sales(wh.table("silver", "crm_sales_details"), landing_records(spark, source_dir))
+    wh.full_refresh(merged.withColumn("dwh_create_date", _now()), "silver", "crm_sales_details",
+                    SILVER["crm_sales_details"])
+    return wh.table("silver", "crm_sales_details").drop("dwh_create_date")
+
+
+def merge_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add landed product versions to the history and store the recomputed silver products."""
+    from ledgerline.plans import merge
+    from ledgerline.schemas import SILVER
+    wh = warehouse_for(spark, source_dir, "merge_products")
+    merged = merge.merge_product_versions(raw(spark, source_dir, "crm_prd_info"), landing_records(spark, source_dir))
+    wh.full_refresh(merged.drop("source").withColumn("dwh_create_date", _now()), "silver", "crm_prd_info",
+                    SILVER["crm_prd_info"])
+    return merged
+
+
+def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows of newly landed sales lines, appended to a stored fact without renumbering the dimensions."""
+    from ledgerline.plans import merge
+    from ledgerline.schemas import GOLD
+    wh = warehouse_for(spark, source_dir, "fact_append")
+    load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+    new_rows = merge.incremental_fact_rows(landing_records(spark, source_dir), wh.table("gold", "dim_customers"),
+                                           wh.table("gold", "dim_products"))
+    staged = f"{wh.root}/_appended_fact"
+    new_rows.write.mode("overwrite").parquet(staged)
+    appended = spark.read.parquet(staged)
+    wh.append_rows(appended, "gold", "fact_sales", GOLD["fact_sales"])
+    return appended
+
+
+def _now():
+    from pyspark.sql import functions as F
+    return F.current_timestamp()
+
+
+# -- warehouse loads -------------------------------------------------------------
+
+def audit_rows(wh: Warehouse) -> DataFrame:
+    """The audit log of a warehouse."""
+    from ledgerline.operators.audit import LOG_TABLE
+    return wh.table("silver", LOG_TABLE)
+
+
+def load_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the six silver tables from bronze with an audit entry per step; returns this run's audit rows."""
+    from ledgerline.plans.load import load_bronze, load_silver
+    wh = warehouse_for(spark, source_dir, "silver_layer")
+    load_bronze(wh, read_feed_tables(spark, source_dir))
+    load_silver(wh, RUN_DATE)
+    return audit_rows(wh).select("step_name", "status", "rows_affected", "procedure_name", "message")
+
+
+def publish_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish both dimensions, then the fact over them; row counts per gold table, from the writes."""
+    from ledgerline.plans.load import publish_gold
+    wh = loaded_warehouse(spark, source_dir)
+    counts = publish_gold(wh)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full rebuild from the six feeds through bronze and audited silver to gold; returns the stored fact."""
+    wh = warehouse_for(spark, source_dir)
+    fact = load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+    _LOADED[(spark.sparkContext.applicationId, os.path.abspath(source_dir))] = wh
+    return fact
+
+
+def rerun_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the full load twice on the same feeds; the audit log grouped by step and status."""
+    from pyspark.sql import functions as F
+    wh = warehouse_for(spark, source_dir, "rerun")
+    feeds = read_feed_tables(spark, source_dir)
+    load_warehouse(wh, feeds, RUN_DATE)
+    load_warehouse(wh, feeds, RUN_DATE)
+    return audit_rows(wh).groupBy("step_name", "status").agg(F.count(F.lit(1)).alias("entries"))
+
+
+# -- streaming ---------------------------------------------------------------
+
+def run_landing_ingest(spark: SparkSession, source_dir: str):
+    """Ingest the landed records as a stream into a fresh warehouse; returns the finished ingestion."""
+    from ledgerline.streaming.ingest import LandingIngest, landing_stream
+    wh = warehouse_for(spark, source_dir, "stream")
+    ingest = LandingIngest(wh)
+    query = ingest.run(landing_stream(spark, source_dir, "landing_records.parquet"), f"{wh.root}/_stream_checkpoint")
+    query.awaitTermination()
+    return ingest
+
+
+def stream_ingest_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed records into bronze exactly once; rows loaded and rejected per feed."""
+    return run_landing_ingest(spark, source_dir).feed_counts()
+
+
+def stream_dedup_landing_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First delivery and delivery count of every landed file line, from the stream."""
+    return run_landing_ingest(spark, source_dir).deliveries()
+
+
+def stream_quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed landed records routed once to the quarantine by the stream."""
+    return run_landing_ingest(spark, source_dir).quarantined()
+
+
+def stream_daily_landed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of newly landed sales lines per arrival day, redeliveries counted once."""
+    return run_landing_ingest(spark, source_dir).daily_sales()
+

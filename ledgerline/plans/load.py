@@ -88,3 +88,40 @@ def load_warehouse(wh: Warehouse, feeds: dict[str, DataFrame] | None = None,
     if "gold" in layers:
         publish_gold(wh)
     return wh.table("gold", "fact_sales")
+
+
+def load_bronze_from_landing(wh: Warehouse, records: DataFrame) -> DataFrame:
+    """Parse landed CSV records into the six bronze tables, rejecting malformed records into a quarantine.
+
+    The first delivery of every file line is stored once (``landed_records``),
+    so the per-feed parses read it instead of deduplicating again.  Returns one
+    row per feed present: rows loaded and rows rejected.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerline.schemas import QUARANTINE
+    from ledgerline.sources import landing
+
+    wh.create_layers(["bronze"])
+    first = landing.first_deliveries(records)
+    wh.full_refresh(first, "bronze", "landed_records")
+    stored = wh.table("bronze", "landed_records")
+    loaded, rejected = {}, []
+    for feed in FEEDS:
+        parsed = landing.parse_feed(stored, feed)
+        wh.recreate_table("bronze", feed, BRONZE[feed])
+        rows = landing.accepted_rows(parsed, feed)
+        if feed == "crm_cust_info":
+            loaded[feed] = wh.write_if_empty(rows, "bronze", feed, BRONZE[feed])
+        else:
+            loaded[feed] = wh.write_truncate(rows, "bronze", feed, BRONZE[feed])
+        rejected.append(landing.rejected_records(parsed))
+    from functools import reduce
+    wh.full_refresh(reduce(DataFrame.unionByName, rejected), "bronze", "quarantine", QUARANTINE)
+    present = stored.where(F.col("line_no") != 1).select("feed").distinct()
+    bad = wh.table("bronze", "quarantine").groupBy("feed").agg(F.count(F.lit(1)).alias("rows_rejected"))
+    spark = wh.spark
+    good = spark.createDataFrame(list(loaded.items()), "feed string, rows_loaded bigint")
+    return (present.join(good, "feed", "left").join(bad, "feed", "left")
+                   .select("feed", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+                           F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected")))

@@ -56,13 +56,15 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
-    def ensure_table(self, layer: str, table: str, schema: T.StructType, comment: str | None = None) -> None:
-        """Create a table only if missing, keeping existing rows."""
+    def ensure_table(self, layer: str, table: str, schema: T.StructType, comment: str | None = None,
+                     partitioned_by: tuple[str, ...] = ()) -> None:
+        """Create a table only if missing, keeping existing rows; partition columns come last in ``schema``."""
         self.create_layers([layer])
         note = f" COMMENT '{comment}'" if comment else ""
+        parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl(schema)}) "
-            f"USING parquet LOCATION '{self.path(layer, table)}'{note}")
+            f"USING parquet{parts} LOCATION '{self.path(layer, table)}'{note}")
 
     def recreate_table(self, layer: str, table: str, schema: T.StructType) -> None:
         """Leave the table empty with the given schema."""
@@ -116,6 +118,19 @@ class Warehouse:
         df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) \
           .write.insertInto(self.name(layer, table))
 
+    def overwrite_partition(self, df: DataFrame, layer: str, table: str, schema: T.StructType,
+                            column: str, value: int) -> None:
+        """Replace one partition (``column`` = ``value``) with ``df``; repeating the write is idempotent."""
+        self.ensure_table(layer, table, schema, partitioned_by=(column,))
+        cols = [f for f in schema.fields if f.name != column]
+        view = f"__part_{layer}_{table}"
+        df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in cols]).createOrReplaceTempView(view)
+        names = ", ".join(f"`{f.name}`" for f in cols)
+        session = df.sparkSession
+        session.sql(f"INSERT OVERWRITE TABLE {self.name(layer, table)} PARTITION (`{column}` = {int(value)}) "
+                    f"SELECT {names} FROM {view}")
+        session.catalog.dropTempView(view)
+
     def publish_view(self, layer: str, name: str, df: DataFrame) -> None:
         """Expose a DataFrame under the layer's name for this session."""
         df.createOrReplaceTempView(f"{self.database(layer)}__{name}")
