@@ -645,3 +645,62 @@ def stream_daily_landed_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """Revenue of newly landed sales lines per arrival day, redeliveries counted once."""
     return run_landing_ingest(spark, source_dir).daily_sales()
 
+
+
+# -- sketches, identity and models ---------------------------------------------
+
+def approx_distinct_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per product."""
+    from ledgerline.plans import approx
+    return approx.approx_distinct_customers_per_product(gold_tables(spark, source_dir)[0])
+
+
+def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    from ledgerline.plans import approx
+    return approx.approx_monthly_active_customers(cleaned_sales(spark, source_dir))
+
+
+def approx_sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amounts per order year."""
+    from ledgerline.plans import approx
+    return approx.approx_sales_amount_quantiles(cleaned_sales(spark, source_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sales lines."""
+    from ledgerline.plans import approx
+    return approx.heavy_hitter_products(raw(spark, source_dir, "crm_sales_details"))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that probably denote one person, linked through names and dates."""
+    from ledgerline.plans import identity
+    s = cleaned(spark, source_dir)
+    return identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_az12"])
+
+
+def fuzzy_customer_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose names differ only by typos, accents or spelling."""
+    from ledgerline.plans import identity
+    s = cleaned(spark, source_dir)
+    return identity.fuzzy_customer_duplicates(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary segments of customers."""
+    from ledgerline.plans import learning
+    return learning.customer_segments(gold_tables(spark, source_dir)[0], as_of=RUN_DATE)
+
+
+def predict_missing_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted gender for customers whose gender is unknown."""
+    from ledgerline.plans import learning
+    return learning.predict_missing_gender(gold_tables(spark, source_dir)[1])
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue forecast per category for the three months after the run date."""
+    from ledgerline.plans import learning
+    fact, _, prod = gold_tables(spark, source_dir)
+    return learning.forecast_revenue(learning.category_month_history(fact, prod), RUN_DATE, 3)
