@@ -78,10 +78,12 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
     """
     spark = df.sparkSession
     checkpoint_dir(spark, fallback_checkpoint)
-    n = num_partitions or shuffle_partitions(spark)
     sort = [F.col(c).asc_nulls_first() for c in order_by]
     ties = [F.col(c).asc_nulls_first() for c in tie_break]
-    staged = (df.repartitionByRange(n, *sort)
+    # Without a fixed count, adaptive execution may merge small range partitions; positions are
+    # taken after that, so the numbering follows the partitions actually produced.
+    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
+    staged = (ranged
                 .sortWithinPartitions(*sort, *ties)
                 .withColumn("__pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

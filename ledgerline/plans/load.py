@@ -23,7 +23,7 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
     wh.create_layers(["bronze"])
     counts = {}
     for feed in FEEDS:
-        wh.recreate_table("bronze", feed, BRONZE[feed])
+        wh.recreate_table("bronze", feed, BRONZE[feed], truncate=(feed == "crm_cust_info"))
         if feed == "crm_cust_info":
             counts[feed] = wh.write_if_empty(feeds[feed], "bronze", feed, BRONZE[feed])
         else:
@@ -104,12 +104,12 @@ def load_bronze_from_landing(wh: Warehouse, records: DataFrame) -> DataFrame:
 
     wh.create_layers(["bronze"])
     first = landing.first_deliveries(records)
-    wh.full_refresh(first, "bronze", "landed_records")
+    wh.write_truncate(first, "bronze", "landed_records")
     stored = wh.table("bronze", "landed_records")
     loaded, rejected = {}, []
     for feed in FEEDS:
         parsed = landing.parse_feed(stored, feed)
-        wh.recreate_table("bronze", feed, BRONZE[feed])
+        wh.recreate_table("bronze", feed, BRONZE[feed], truncate=(feed == "crm_cust_info"))
         rows = landing.accepted_rows(parsed, feed)
         if feed == "crm_cust_info":
             loaded[feed] = wh.write_if_empty(rows, "bronze", feed, BRONZE[feed])

@@ -66,11 +66,16 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl(schema)}) "
             f"USING parquet{parts} LOCATION '{self.path(layer, table)}'{note}")
 
-    def recreate_table(self, layer: str, table: str, schema: T.StructType) -> None:
-        """Leave the table empty with the given schema."""
+    def recreate_table(self, layer: str, table: str, schema: T.StructType, truncate: bool = True) -> None:
+        """Recreate the table with the given schema, emptied unless ``truncate`` is False.
+
+        Skipping the truncation is for a table whose contents the caller
+        replaces right away.
+        """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.ensure_table(layer, table, schema)
-        self.spark.createDataFrame([], schema).write.insertInto(self.name(layer, table), overwrite=True)
+        if truncate:
+            self.spark.createDataFrame([], schema).write.insertInto(self.name(layer, table), overwrite=True)
 
     def table(self, layer: str, table: str) -> DataFrame:
         """Read a table or view by layer and name."""
@@ -96,7 +101,19 @@ class Warehouse:
         self.written[(layer, table)] = rows
         return rows
 
-    write_truncate = full_refresh
+    def write_truncate(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
+        """Replace the table's contents directly, without staging; returns rows written.
+
+        For raw copies that a rerun rebuilds from their source anyway.
+        """
+        schema = schema or df.schema
+        self.ensure_table(layer, table, schema)
+        df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        obs = Observation(f"rows_{layer}_{table}_direct")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table), overwrite=True)
+        rows = int(obs.get["rows"])
+        self.written[(layer, table)] = rows
+        return rows
 
     def write_if_empty(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
         """Append ``df`` only into a missing or empty table; refuse a table that holds rows."""
