@@ -98,7 +98,7 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 right_rows: int | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                hot_share: float | None = None) -> DataFrame:
+                hot_share: float | None = None, condition: Column | None = None) -> DataFrame:
     """Left outer equi-join of a large table to a lookup; every matching lookup row gives a row.
 
     The lookup is broadcast when its row count (``right_rows``, else counted)
@@ -106,15 +106,19 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     the join is split three ways so that no key's rows pile up in one task:
     rows with a NULL key never match and skip the join, keys holding more than
     ``hot_share`` of the rows join against a broadcast of their few lookup
-    rows, and the remaining rows use a shuffle join.
+    rows, and the remaining rows use a shuffle join.  ``condition`` adds a
+    further join predicate (for range lookups) to the key equality.
     """
     rk = f"__rk_{right_key}"
     right = right.withColumnRenamed(right_key, rk)
     payload = [c for c in right.columns if c != rk]
+    on = F.col(left_key) == F.col(rk)
+    if condition is not None:
+        on = on & condition
     if right_rows is None:
         right_rows = right.count()
     if right_rows <= broadcast_limit:
-        return left.join(F.broadcast(right), F.col(left_key) == F.col(rk), "left").drop(rk)
+        return left.join(F.broadcast(right), on, "left").drop(rk)
 
     spark = left.sparkSession
     parts = shuffle_partitions(spark)
@@ -130,6 +134,42 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     hot_rows = keyed.where(F.col("__hk").isNotNull()).drop("__hk")
     cold_rows = keyed.where(F.col("__hk").isNull()).drop("__hk")
     hot_right = right.join(F.broadcast(hot), F.col(rk) == F.col("__hk"), "left_semi")
-    hot_part = hot_rows.join(F.broadcast(hot_right), F.col(left_key) == F.col(rk), "left").drop(rk)
-    cold_part = cold_rows.join(right, F.col(left_key) == F.col(rk), "left").drop(rk)
+    hot_part = hot_rows.join(F.broadcast(hot_right), on, "left").drop(rk)
+    cold_part = cold_rows.join(right, on, "left").drop(rk)
     return null_part.unionByName(hot_part).unionByName(cold_part)
+
+
+def validity_timeline(versions: DataFrame, key: str, start: str, end: str, rank: Sequence[str],
+                      payload: Sequence[str]) -> DataFrame:
+    """Non-overlapping segments per key naming the version that wins on each day.
+
+    A version is valid from ``start`` to ``end`` (inclusive; NULL end means
+    open).  Where versions overlap, the one with the greatest ``rank`` columns
+    wins.  Segment bounds are the starts and the day after each end; each
+    segment ``[__from, __to)`` (``__to`` NULL: open) carries the winner's
+    ``payload``.  Built from the versions alone, so an as-of lookup needs one
+    range join and at most one segment matches a day.
+    """
+    v = versions.where(F.col(key).isNotNull() & F.col(start).isNotNull() &
+                       (F.col(end).isNull() | (F.col(end) >= F.col(start))))
+    bounds = (v.select(key, F.col(start).alias("__b"))
+               .unionByName(v.where(F.col(end).isNotNull()).select(key, F.date_add(F.col(end), 1).alias("__b")))
+               .distinct())
+    w = Window.partitionBy(key).orderBy("__b")
+    segments = bounds.select(key, F.col("__b").alias("__from"), F.lead("__b").over(w).alias("__to"))
+    cover = (segments.join(v.withColumnRenamed(key, "__vk"), F.col(key) == F.col("__vk"))
+                     .where((F.col(start) <= F.col("__from")) &
+                            (F.col(end).isNull() | (F.col(end) >= F.col("__from")))))
+    ranked = F.struct(*[F.col(c).alias(f"__r{i}") for i, c in enumerate(rank)],
+                      *[F.col(c).alias(f"__p{i}") for i, c in enumerate(payload)])
+    best = cover.groupBy(key, "__from", "__to").agg(F.max(ranked).alias("__w"))
+    return best.select(key, "__from", "__to", *[F.col(f"__w.__p{i}").alias(c) for i, c in enumerate(payload)])
+
+
+def as_of_join(left: DataFrame, timeline: DataFrame, left_key: str, left_date: str, key: str,
+               payload: Sequence[str], timeline_rows: int | None = None) -> DataFrame:
+    """Left join each row to the timeline segment of its key that contains its date."""
+    right = timeline.withColumnRenamed(key, "__tk")
+    cond = (F.col(left_date) >= F.col("__from")) & (F.col("__to").isNull() | (F.col(left_date) < F.col("__to")))
+    out = lookup_join(left, right, left_key, "__tk", right_rows=timeline_rows, condition=cond)
+    return out.drop("__from", "__to")

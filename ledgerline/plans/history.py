@@ -2,9 +2,8 @@
 
 Product versions are already type-2 rows; customers get one version per
 distinct creation date.  ``sales_point_in_time_product`` resolves each sale to
-the version valid on its order date: the lookup is solved once per distinct
-(product, date) pair and joined back, so the range condition never meets the
-full sales table.
+the version valid on its order date through an as-of join against a timeline
+of non-overlapping validity segments.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning as C
-from ledgerline.operators.modeling import assign_surrogate_key, latest_per_key, lookup_join
+from ledgerline.operators.modeling import as_of_join, assign_surrogate_key, latest_per_key, validity_timeline
 from ledgerline.plans import gold
 from ledgerline.plans.gold import GOLD_TABLES_SQL as _G
 from ledgerline.plans.silver import product_versions
@@ -45,22 +44,18 @@ def customer_history_scd2(raw_customers: DataFrame) -> DataFrame:
 
 
 def sales_point_in_time_product(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sales line with the product version valid on its order date (latest start, then highest id)."""
-    pairs = (sales.where(F.col("sls_prd_key").isNotNull() & F.col("sls_order_dt").isNotNull())
-                  .select("sls_prd_key", "sls_order_dt").distinct())
-    versions = products.select(F.col("prd_key").alias("__v_key"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt")
-    valid = F.col("prd_start_dt") <= F.col("sls_order_dt")
-    valid = valid & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("sls_order_dt")))
-    cand = pairs.join(versions, F.col("sls_prd_key") == F.col("__v_key")).where(valid)
-    best = (cand.groupBy("sls_prd_key", "sls_order_dt")
-                .agg(F.max(F.struct("prd_start_dt", "prd_id", "prd_cost")).alias("__b"))
-                .select(F.struct("sls_prd_key", "sls_order_dt").alias("__pk"),
-                        F.col("__b.prd_id").alias("prd_id"), F.col("__b.prd_cost").alias("cost")))
-    keyed = sales.withColumn("__pk", F.when(F.col("sls_prd_key").isNotNull() & F.col("sls_order_dt").isNotNull(),
-                                            F.struct("sls_prd_key", "sls_order_dt")))
-    out = lookup_join(keyed, best.withColumnRenamed("__pk", "__bk"), "__pk", "__bk")
+    """Each sales line with the product version valid on its order date (latest start, then highest id).
+
+    The versions are first folded into a per-product timeline of
+    non-overlapping segments, each naming its winning version; every sales
+    line then matches at most one segment in a single as-of join, so the sales
+    table is read once and never aggregated.
+    """
+    timeline = validity_timeline(products, "prd_key", "prd_start_dt", "prd_end_dt",
+                                 rank=["prd_start_dt", "prd_id"], payload=["prd_id", "prd_cost"])
+    out = as_of_join(sales, timeline, "sls_prd_key", "sls_order_dt", "prd_key", ["prd_id", "prd_cost"])
     return out.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
-                      F.col("sls_order_dt").alias("order_date"), "prd_id", "cost")
+                      F.col("sls_order_dt").alias("order_date"), "prd_id", F.col("prd_cost").alias("cost"))
 
 
 def dim_customers_literal(customers: DataFrame) -> DataFrame:

@@ -43,34 +43,53 @@ def _render(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, NULLs, blank texts, distinct values, min and max as text."""
+def _basic_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Rows, NULLs, blank texts, minimum and maximum of every column, in one pass without distinct counts."""
     aggs = [_count().alias("rows")]
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         blank = (C.trim_text(c) == F.lit("")) if isinstance(f.dataType, T.StringType) else F.lit(False)
         aggs += [F.sum(c.isNull().cast("long")).alias(f"n__{f.name}"),
                  F.sum(blank.cast("long")).alias(f"b__{f.name}"),
-                 F.countDistinct(c).alias(f"d__{f.name}"),
                  _render(F.min(c), f.dataType).alias(f"lo__{f.name}"),
                  _render(F.max(c), f.dataType).alias(f"hi__{f.name}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column_name"),
-                     F.coalesce(F.col(f"n__{f.name}"), F.lit(0)).alias("nulls"),
-                     F.coalesce(F.col(f"b__{f.name}"), F.lit(0)).alias("blanks"),
-                     F.col(f"d__{f.name}").alias("distinct_values"),
-                     F.col(f"lo__{f.name}").alias("min_value"),
-                     F.col(f"hi__{f.name}").alias("max_value")) for f in df.schema.fields]
-    long = wide.select("rows", F.explode(F.array(*rows)).alias("p"))
-    return long.select(F.lit(table_name).alias("table_name"), "p.column_name", "rows",
-                       F.col("p.nulls").cast("long").alias("nulls"), F.col("p.blanks").cast("long").alias("blanks"),
-                       F.col("p.distinct_values").cast("long").alias("distinct_values"),
-                       "p.min_value", "p.max_value")
+    items = [F.struct(F.lit(f.name).alias("column_name"),
+                      F.coalesce(F.col(f"n__{f.name}"), F.lit(0)).cast("long").alias("nulls"),
+                      F.coalesce(F.col(f"b__{f.name}"), F.lit(0)).cast("long").alias("blanks"),
+                      F.col(f"lo__{f.name}").alias("min_value"),
+                      F.col(f"hi__{f.name}").alias("max_value")) for f in df.schema.fields]
+    return (df.agg(*aggs).select(F.lit(table_name).alias("table_name"), "rows", F.explode(F.array(*items)).alias("p"))
+              .select("table_name", "p.column_name", "rows", "p.nulls", "p.blanks", "p.min_value", "p.max_value"))
+
+
+def _values(df: DataFrame, table_name: str) -> DataFrame:
+    """Every non-NULL value as (table, column, exact text); text is one-to-one with the value for these types."""
+    cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v"))
+                                for f in df.schema.fields]))
+    return df.select(F.lit(table_name).alias("table_name"), cells.alias("p")).select("table_name", "p.column_name", "p.v")
+
+
+def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, NULLs, blank texts, distinct values, min and max as text."""
+    return column_profile({table_name: df})
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Profile every column of every given table."""
-    return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
+    """Profile every column of every given table.
+
+    Distinct counts come from one unpivot of all cells into (table, column,
+    value) followed by a distinct and a count per column: two aggregations
+    with map-side combining instead of one expanded copy of every row per
+    column.
+    """
+    basic = reduce(DataFrame.unionByName, [_basic_profile(df, name) for name, df in tables.items()])
+    cells = reduce(DataFrame.unionByName, [_values(df, name) for name, df in tables.items()])
+    distinct = (cells.where(F.col("v").isNotNull()).distinct()
+                     .groupBy("table_name", "column_name").agg(_count().alias("distinct_values")))
+    out = basic.join(distinct, ["table_name", "column_name"], "left")
+    return out.select("table_name", "column_name", "rows", "nulls", "blanks",
+                      F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+                      "min_value", "max_value")
 
 
 # -- sales lines -----------------------------------------------------------------
