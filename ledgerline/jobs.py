@@ -704,3 +704,15 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.plans import learning
     fact, _, prod = gold_tables(spark, source_dir)
     return learning.forecast_revenue(learning.category_month_history(fact, prod), RUN_DATE, 3)
+
+
+def sales_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales line with the customer's attributes valid on its order date."""
+    from ledgerline.plans import history
+    return history.sales_customer_version(cleaned_sales(spark, source_dir), raw(spark, source_dir, "crm_cust_info"))
+
+
+def quarantine_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected landed records per feed, reason and file day."""
+    from ledgerline.sources import landing
+    return landing.quarantine_summary(landing_records(spark, source_dir))

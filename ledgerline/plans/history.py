@@ -126,3 +126,39 @@ DIM_PRODUCTS_LITERAL_SQL = _G.replace(
     "PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST,\n      prd_id ASC NULLS FIRST",
     "PARTITION BY prd_key ORDER BY prd_end_dt ASC NULLS FIRST,\n      prd_id ASC NULLS FIRST") + \
     "SELECT * FROM dim_products"
+
+
+def sales_customer_version(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Each sales line with the customer's attributes as of its order date (type-2 lookup).
+
+    The customer history is already a set of non-overlapping validity ranges
+    per id, so the lookup is one as-of join; lines without a dated version
+    keep NULL attributes.
+    """
+    versions = customer_history_scd2(raw_customers).select(
+        F.col("cst_id").alias("__cid"), F.col("valid_from").alias("__from"),
+        F.date_add(F.col("valid_to"), 1).alias("__to"), "valid_from", "marital_status", "gender")
+    out = as_of_join(sales, versions, "sls_cust_id", "sls_order_dt", "__cid",
+                     ["valid_from", "marital_status", "gender"])
+
+    return out.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"),
+                      F.col("sls_order_dt").alias("order_date"), F.col("valid_from").alias("version_from"),
+                      "marital_status", "gender")
+
+
+# DuckDB statement of sales_customer_version.
+SALES_CUSTOMER_VERSION_SQL = _G + f""",
+one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date
+    ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
+    cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
+  FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) WHERE rn = 1),
+v AS (SELECT cst_id, cst_create_date AS valid_from, lead(cst_create_date) OVER (PARTITION BY cst_id
+        ORDER BY cst_create_date) AS next_from,
+      CASE upper(trim(cst_marital_status, {_WS})) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
+        AS marital_status,
+      CASE upper(trim(cst_gndr, {_WS})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender
+    FROM one)
+SELECT s.sls_ord_num AS order_number, s.sls_cust_id AS customer_id, s.sls_order_dt AS order_date,
+  v.valid_from AS version_from, v.marital_status, v.gender
+FROM s_sales s LEFT JOIN v ON s.sls_cust_id = v.cst_id AND s.sls_order_dt >= v.valid_from
+  AND (v.next_from IS NULL OR s.sls_order_dt < v.next_from)"""

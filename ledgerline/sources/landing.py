@@ -196,3 +196,17 @@ def late_record_report(records: DataFrame, late_hours: float = 24.0) -> DataFram
                   F.sum((F.col("__d") > late_hours).cast("long")).alias("late_records"),
                   (F.count(F.lit(1)) - F.countDistinct("file_name", "line_no")).alias("redelivered"),
                   F.max("__d").alias("max_delay_hours")))
+
+
+def quarantine_summary(records: DataFrame, feeds=FEEDS) -> DataFrame:
+    """Rejected landed records per feed, reason and file day, with the share of that feed-day's records."""
+    first = first_deliveries(records)
+    parsed = reduce(DataFrame.unionByName,
+                    [parse_feed(first, f).select("feed", "file_name", "reason") for f in feeds])
+    day = file_day(F.col("file_name"))
+    per_day = parsed.groupBy("feed", day.alias("file_day")).agg(F.count(F.lit(1)).alias("__records"))
+    bad = (parsed.where(F.col("reason").isNotNull())
+                 .groupBy("feed", day.alias("file_day"), "reason").agg(F.count(F.lit(1)).alias("rejected")))
+    out = bad.join(per_day, ["feed", "file_day"])
+    return out.select("feed", "file_day", "reason", "rejected",
+                      (F.col("rejected") / F.col("__records")).alias("share_of_day"))

@@ -90,3 +90,17 @@ def test_late_report_matches_statement(spark, sf001):
               epoch(arrived_at - strptime(split_part(file_name, '/', 4), '%Y%m%d')::TIMESTAMPTZ) / 3600.0 AS d
             FROM read_parquet('{sf001}/landing_records.parquet')) GROUP BY 1""").fetchall()
     assert got == {r[0]: tuple(r[1:]) for r in rows}
+
+
+def test_strict_parse_raises_on_malformed(records):
+    parsed = landing.parse_all(records)["erp_loc_a101"]
+    with pytest.raises(Exception):
+        landing.accepted_rows(parsed, "erp_loc_a101", strict=True).collect()
+    assert len(landing.accepted_rows(parsed, "erp_loc_a101").collect()) == 4
+
+
+def test_quarantine_summary_matches_quarantine(spark, sf001):
+    summary = jobs.quarantine_reason_summary(spark, sf001)
+    total = summary.agg({"rejected": "sum"}).first()[0]
+    assert total == jobs.quarantine_bad_records(spark, sf001).count()
+    assert summary.where("share_of_day <= 0 OR share_of_day > 1").count() == 0

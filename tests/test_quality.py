@@ -77,3 +77,8 @@ def test_cleaning_change_summary_counts(spark, sf001):
     assert out[("crm_sales_details", "sls_order_dt")].rows == n
     assert out[("erp_px_cat_g1v2", "maintenance")].changed == \
         jobs.raw(spark, sf001, "erp_px_cat_g1v2").where("maintenance IS NOT NULL").count()
+
+
+def test_sales_customer_version_matches_statement(spark, sf001, odd):
+    for src in (sf001, odd):
+        assert_matches(jobs.sales_customer_version(spark, src), src, H.SALES_CUSTOMER_VERSION_SQL)
