@@ -134,7 +134,9 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     hot_rows = keyed.where(F.col("__hk").isNotNull()).drop("__hk")
     cold_rows = keyed.where(F.col("__hk").isNull()).drop("__hk")
     hot_right = right.join(F.broadcast(hot), F.col(rk) == F.col("__hk"), "left_semi")
-    hot_part = hot_rows.join(F.broadcast(hot_right), on, "left").drop(rk)
+    if hot_right.count() <= broadcast_limit:
+        hot_right = F.broadcast(hot_right)
+    hot_part = hot_rows.join(hot_right, on, "left").drop(rk)
     cold_part = cold_rows.join(right, on, "left").drop(rk)
     return null_part.unionByName(hot_part).unionByName(cold_part)
 

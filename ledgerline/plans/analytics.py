@@ -282,8 +282,8 @@ def ship_lead_time_stats(sales: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
     """Lines priced above ``factor`` times or below 1/``factor`` of their product's lower median price."""
     s = sales.where(F.col("sls_prd_key").isNotNull() & (F.col("sls_price") > 0))
-    med = lower_median(s, ["sls_prd_key"], "sls_price", "median_price")
-    t = s.join(med, "sls_prd_key")
+    med = lower_median(s, ["sls_prd_key"], "sls_price", "median_price").withColumnRenamed("sls_prd_key", "__mk")
+    t = lookup_join(s, med, "sls_prd_key", "__mk").drop("__mk")
     out = t.where((F.col("sls_price") > factor * F.col("median_price")) |
                   (F.col("sls_price") < F.col("median_price") / factor))
     return (out.groupBy("sls_ord_num", "sls_prd_key", "sls_price")

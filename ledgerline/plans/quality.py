@@ -153,7 +153,8 @@ def duplicate_customer_versions(raw_customers: DataFrame) -> DataFrame:
         F.sum("__n").alias("rows"), _count().alias("__distinct"),
         F.sum(F.when(F.col("cst_create_date").isNotNull(), F.col("__n")).otherwise(0)).alias("dated_rows"),
         F.max("cst_create_date").alias("latest_date"))
-    at_latest = (distinct.join(per.select("cst_id", "latest_date"), "cst_id")
+    latest = per.select(F.col("cst_id").alias("__lid"), "latest_date")
+    at_latest = (lookup_join(distinct, latest, "cst_id", "__lid")
                          .where(F.col("cst_create_date") == F.col("latest_date"))
                          .groupBy("cst_id").agg(_count().alias("__at_latest")))
     out = per.where(F.col("rows") > 1).join(at_latest, "cst_id", "left")
