@@ -119,15 +119,9 @@ def cast_with_default(c: Column | str, default: int = 0, what: str = "value") ->
             .otherwise(F.raise_error(F.concat(F.lit(f"invalid integer {what}: "), c)).cast("long")))
 
 
-def _int_date(c: Column) -> tuple[Column, Column]:
-    """(calendar date, is-real-date flag) of an eight-digit ``yyyymmdd`` integer, by integer arithmetic."""
-    y = (c / 10000).cast("int")
-    m = ((c / 100) % 100).cast("int")
-    d = (c % 100).cast("int")
-    month_ok = m.between(1, 12)
-    first = F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))
-    real = month_ok & d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.date_add(first, d - 1), real
+def _int_date(c: Column) -> Column:
+    """Calendar date of an eight-digit ``yyyymmdd`` integer, NULL when it names no real day."""
+    return F.try_to_date(c.cast("string"), "yyyyMMdd")
 
 
 def parse_int_date(c: Column | str, on_invalid: str = "error") -> Column:
@@ -135,26 +129,24 @@ def parse_int_date(c: Column | str, on_invalid: str = "error") -> Column:
 
     NULL when the value is NULL, not positive or not exactly eight digits.  An
     eight-digit value that is no calendar date fails the job, or gives NULL with
-    ``on_invalid="null"``.  Year, month and day are taken apart arithmetically,
-    which keeps the rule inside generated code without formatting the number.
+    ``on_invalid="null"``.
     """
     c = _col(c)
     eight = c.between(10000000, 99999999)
-    date, real = _int_date(c)
+    parsed = _int_date(c)
     if on_invalid == "null":
-        return F.when(eight & real, date)
-    return F.when(eight, F.when(real, date).otherwise(
+        return F.when(eight, parsed)
+    return F.when(eight, F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("impossible yyyymmdd date: "), c.cast("string"))).cast("date")))
 
 
 def int_date_defect(c: Column | str) -> Column:
     """Kind of defect of a ``yyyymmdd`` integer: null, not_positive, wrong_length, impossible; NULL when valid."""
     c = _col(c)
-    _, real = _int_date(c)
     return (F.when(c.isNull(), F.lit("null"))
             .when(c <= 0, F.lit("not_positive"))
             .when(~c.between(10000000, 99999999), F.lit("wrong_length"))
-            .when(~real, F.lit("impossible")))
+            .when(_int_date(c).isNull(), F.lit("impossible")))
 
 
 def null_future_date(c: Column | str, as_of: _dt.date | str | None = None) -> Column:
