@@ -8,7 +8,7 @@ be small, and gap-free numbering never gathers the table into one partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,26 +67,28 @@ def close_validity(df: DataFrame, keys: Sequence[str], start: str, end: str,
 
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
                          tie_break: Sequence[str] = (), fallback_checkpoint: str | None = None,
-                         num_partitions: int | None = None) -> DataFrame:
+                         num_partitions: int | None = None,
+                         materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Number rows 1..N in ``order_by`` order without moving them into one partition.
 
     Rows are range-partitioned on the sort key and sorted within partitions,
     each row records its partition and position, and the result is
-    checkpointed so the sampled range boundaries cannot change between the
-    counting pass and the numbering pass.  Per-partition counts (one row per
-    partition) give each partition's offset; that small table is broadcast.
+    materialised (a reliable checkpoint, or ``materialize``, e.g. a write to a
+    staging table that is replaced on every run) so the sampled range
+    boundaries cannot change between the counting pass and the numbering
+    pass.  Per-partition counts (one row per partition) give each partition's
+    offset; that small table is broadcast.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark, fallback_checkpoint)
+    if materialize is None:
+        checkpoint_dir(spark, fallback_checkpoint)
     sort = [F.col(c).asc_nulls_first() for c in order_by]
     ties = [F.col(c).asc_nulls_first() for c in tie_break]
     # Without a fixed count, adaptive execution may merge small range partitions; positions are
     # taken after that, so the numbering follows the partitions actually produced.
     ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
-    staged = (ranged
-                .sortWithinPartitions(*sort, *ties)
-                .withColumn("__pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    positioned = ranged.sortWithinPartitions(*sort, *ties).withColumn("__pos", F.monotonically_increasing_id())
+    staged = materialize(positioned) if materialize is not None else positioned.checkpoint(eager=True)
     part = F.shiftright(F.col("__pos"), 33)
     local = F.col("__pos").bitwiseAND(F.lit((1 << 33) - 1))
     counts = staged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))

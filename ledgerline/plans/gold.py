@@ -35,12 +35,12 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
-                  fallback_checkpoint: str | None = None) -> DataFrame:
+                  fallback_checkpoint: str | None = None, materialize=None) -> DataFrame:
     """Ten-column customer dimension, keyed 1..N in customer id order."""
     rows = customer_rows(customers, demographics, locations)
     keyed = assign_surrogate_key(rows, ["customer_id"], "customer_key",
                                  tie_break=["customer_number", "country", "birthdate", "gender"],
-                                 fallback_checkpoint=fallback_checkpoint)
+                                 fallback_checkpoint=fallback_checkpoint, materialize=materialize)
     return keyed.select("customer_key", *rows.columns)
 
 
@@ -62,12 +62,13 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_start_dt").alias("start_date"))
 
 
-def dim_products(products: DataFrame, categories: DataFrame, fallback_checkpoint: str | None = None) -> DataFrame:
+def dim_products(products: DataFrame, categories: DataFrame, fallback_checkpoint: str | None = None,
+                 materialize=None) -> DataFrame:
     """Eleven-column dimension of current products, keyed 1..N by start date, then product number."""
     rows = product_rows(products, categories)
     keyed = assign_surrogate_key(rows, ["start_date", "product_number"], "product_key",
                                  tie_break=["product_id", "category", "subcategory", "maintenance"],
-                                 fallback_checkpoint=fallback_checkpoint)
+                                 fallback_checkpoint=fallback_checkpoint, materialize=materialize)
     return keyed.select("product_key", *rows.columns)
 
 

@@ -59,15 +59,22 @@ def load_silver(wh: Warehouse, run_date: str | None = None,
     return counts
 
 
+def _stage_as(wh: Warehouse, table: str):
+    """Materialise a DataFrame as a gold staging table replaced on every load, and read it back."""
+    def stage(df: DataFrame) -> DataFrame:
+        wh.write_truncate(df, "gold", table)
+        return wh.table("gold", table)
+    return stage
+
+
 def publish_gold(wh: Warehouse) -> dict[str, int]:
     """Write both dimensions from the stored silver snapshot, then the fact over them."""
     wh.create_layers(["gold"])
-    fallback = f"{wh.root.rstrip('/')}/_checkpoints"
     dim_c = gold.dim_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "erp_cust_az12"),
-                               wh.table("silver", "erp_loc_a101"), fallback_checkpoint=fallback)
+                               wh.table("silver", "erp_loc_a101"), materialize=_stage_as(wh, "dim_customers__ranked"))
     n_cust = wh.full_refresh(dim_c, "gold", "dim_customers", GOLD["dim_customers"])
     dim_p = gold.dim_products(wh.table("silver", "crm_prd_info"), wh.table("silver", "erp_px_cat_g1v2"),
-                              fallback_checkpoint=fallback)
+                              materialize=_stage_as(wh, "dim_products__ranked"))
     n_prod = wh.full_refresh(dim_p, "gold", "dim_products", GOLD["dim_products"])
     fact = gold.fact_sales(wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"),
                            wh.table("gold", "dim_products"), n_cust, n_prod)
