@@ -81,6 +81,12 @@ class Warehouse:
         """Read a table or view by layer and name."""
         return self.spark.table(self.name(layer, table))
 
+    def fresh(self, layer: str, table: str, session: SparkSession | None = None) -> DataFrame:
+        """Read a table after dropping any cached file listing, in ``session`` (default: the warehouse's)."""
+        session = session or self.spark
+        session.catalog.refreshTable(self.name(layer, table))
+        return session.table(self.name(layer, table))
+
     # -- writes ------------------------------------------------------------
     def _stage(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
         """Write ``df`` to the table's staging copy and return its name and row count."""

@@ -22,3 +22,22 @@ def test_stream_daily_revenue_counts_each_line_once(spark, sf001):
     assert total == loaded["crm_sales_details"]
     typed = jobs.parse_feed_records_typed(spark, sf001)
     assert daily.agg({"revenue": "sum"}).first()[0] == typed.agg({"sls_sales": "sum"}).first()[0]
+
+
+def test_two_batches_equal_one_pass(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming.ingest import LandingIngest, landing_stream
+
+    records = jobs.landing_records(spark, sf001)
+    cut = records.agg(F.percentile(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    folder = str(tmp_path / "landing")
+    records.where(F.unix_micros("arrived_at") <= cut).coalesce(1).write.parquet(folder + "/a")
+    records.where(F.unix_micros("arrived_at") > cut).coalesce(1).write.parquet(folder + "/b")
+    wh = jobs.warehouse_for(spark, sf001, "two_batches")
+    ingest = LandingIngest(wh)
+    ingest.run(landing_stream(spark, folder + "/*", max_files_per_batch=1), str(tmp_path / "ck")).awaitTermination()
+    assert wh.fresh("bronze", "ingested_keys").select("ingest_batch").distinct().count() == 2
+    once = jobs.run_landing_ingest(spark, sf001)
+    assert _rows(ingest.feed_counts(), ["feed"]) == _rows(once.feed_counts(), ["feed"])
+    assert _rows(ingest.deliveries(), ["file_name", "line_no"]) == _rows(once.deliveries(), ["file_name", "line_no"])
