@@ -136,8 +136,9 @@ def parse_int_date(c: Column | str, on_invalid: str = "error") -> Column:
     parsed = _int_date(c)
     if on_invalid == "null":
         return F.when(eight, parsed)
-    return F.when(eight, F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit("impossible yyyymmdd date: "), c.cast("string"))).cast("date")))
+    # coalesce evaluates the parse once; the error branch runs only for an impossible date.
+    return F.when(eight, F.coalesce(parsed, F.raise_error(
+        F.concat(F.lit("impossible yyyymmdd date: "), c.cast("string"))).cast("date")))
 
 
 def int_date_defect(c: Column | str) -> Column:
