@@ -48,7 +48,9 @@ def csv_load_typed(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """Read a CSV file by position into ``schema``, ignoring header names.
 
     With ``strict`` a malformed row fails the job when the data is read;
-    otherwise malformed rows are dropped.
+    otherwise malformed rows are dropped.  Spark parses only the columns a
+    query uses, so a bare ``count()`` does not validate rows; loads validate
+    on the write, which reads every column.
     """
     return spark.read.csv(path, schema=schema, header=True, sep=sep, escape='"', quote='"',
                           multiLine=multiline, mode="FAILFAST" if strict else "DROPMALFORMED",
