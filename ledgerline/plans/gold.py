@@ -20,8 +20,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """
     demo = demographics.select(F.col("cid").alias("__demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("__loc_cid"), "cntry")
-    joined = (customers.join(demo, F.col("cst_key") == F.col("__demo_cid"), "left")
-                       .join(loc, F.col("cst_key") == F.col("__loc_cid"), "left"))
+    joined = lookup_join(lookup_join(customers, demo, "cst_key", "__demo_cid"), loc, "cst_key", "__loc_cid")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
