@@ -99,7 +99,7 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                right_rows: int | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                right_rows: int | None = None, broadcast_limit: int | None = None,
                 hot_share: float | None = None, condition: Column | None = None) -> DataFrame:
     """Left outer equi-join of a large table to a lookup; every matching lookup row gives a row.
 
@@ -111,6 +111,8 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     rows, and the remaining rows use a shuffle join.  ``condition`` adds a
     further join predicate (for range lookups) to the key equality.
     """
+    if broadcast_limit is None:
+        broadcast_limit = BROADCAST_ROW_LIMIT
     rk = f"__rk_{right_key}"
     right = right.withColumnRenamed(right_key, rk)
     payload = [c for c in right.columns if c != rk]

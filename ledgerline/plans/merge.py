@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning as C
-from ledgerline.operators.modeling import BROADCAST_ROW_LIMIT
+from ledgerline.operators import modeling
 from ledgerline.plans import gold, silver
 from ledgerline.sources import landing
 
@@ -60,7 +60,7 @@ def _anti_join_null_safe(left: DataFrame, keys: DataFrame, cols: list[str], key_
     for c in cols:
         e = F.col(c).eqNullSafe(F.col(f"__k_{c}"))
         cond = e if cond is None else cond & e
-    if key_rows <= BROADCAST_ROW_LIMIT:
+    if key_rows <= modeling.BROADCAST_ROW_LIMIT:
         right = F.broadcast(right)
     return left.join(right, cond, "left_anti")
 

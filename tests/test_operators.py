@@ -111,3 +111,24 @@ def test_strict_rules_fail_the_job(spark):
         [dt.date(2024, 2, 29), None, None, None, None, None]
     assert [r[0] for r in spark.createDataFrame([("0012",), (None,)], "c string")
             .select(C.cast_with_default("c")).collect()] == [12, 0]
+
+
+def test_pipelines_give_the_same_result_without_broadcasts(spark, monkeypatch):
+    import os
+
+    from ledgerline import jobs
+    from ledgerline.plans import gold, identity
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    s = jobs.cleaned(spark, src)
+    dims = (gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+            gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+    clusters = identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_az12"])
+    fact = gold.fact_sales(s["crm_sales_details"], *dims)
+    broadcast_rows = (sorted(map(tuple, fact.collect()), key=repr), sorted(map(tuple, clusters.collect())))
+    monkeypatch.setattr(M, "BROADCAST_ROW_LIMIT", 0)
+    fact2 = gold.fact_sales(s["crm_sales_details"], *dims)
+    clusters2 = identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_az12"])
+    assert "SortMergeJoin" in fact2._jdf.queryExecution().executedPlan().toString()
+    split_rows = (sorted(map(tuple, fact2.collect()), key=repr), sorted(map(tuple, clusters2.collect())))
+    assert split_rows == broadcast_rows
