@@ -27,3 +27,9 @@ def test_gold_tables_match_statements(spark, sf001):
     assert_matches(jobs.dim_products(spark, sf001), sf001, gold.DIM_PRODUCTS_SQL)
     assert_matches(jobs.dim_customers(spark, sf001), sf001, gold.DIM_CUSTOMERS_SQL)
     assert_matches(jobs.fact_sales(spark, sf001), sf001, gold.FACT_SALES_SQL)
+
+
+def test_gold_tables_on_odd_rows(spark, odd):
+    assert_matches(jobs.dim_products(spark, odd), odd, gold.DIM_PRODUCTS_SQL)
+    assert_matches(jobs.dim_customers(spark, odd), odd, gold.DIM_CUSTOMERS_SQL)
+    assert_matches(jobs.fact_sales(spark, odd), odd, gold.FACT_SALES_SQL)
