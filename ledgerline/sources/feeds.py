@@ -62,12 +62,18 @@ def csv_load_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
     return csv_load_typed(spark, path, schema, multiline=True)
 
 
-def read_csv_feeds(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    """The six feeds as CSV files ``<landing_dir>/<crm|erp>/<feed>.csv``, typed by position."""
+def read_csv_feeds(spark: SparkSession, landing_dir: str, multiline_feeds=FEEDS) -> dict[str, DataFrame]:
+    """The six feeds as CSV files ``<landing_dir>/<crm|erp>/<feed>.csv``, typed by position.
+
+    Feeds in ``multiline_feeds`` (all by default, since names and countries
+    may hold quoted line breaks) are read allowing line breaks inside quotes;
+    such a file is read by one task, so large feeds should arrive as many
+    files.
+    """
     out = {}
     for feed in FEEDS:
         path = f"{landing_dir.rstrip('/')}/{FEED_FOLDERS[feed]}/{feed}.csv"
-        out[feed] = csv_load_typed(spark, path, BRONZE[feed], multiline=(feed == "erp_loc_a101"))
+        out[feed] = csv_load_typed(spark, path, BRONZE[feed], multiline=(feed in multiline_feeds))
     return out
 
 

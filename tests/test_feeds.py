@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schemas import BRONZE
 from ledgerline.sources import feeds
@@ -40,3 +42,25 @@ def test_strict_typed_read_fails_on_text_in_number(spark, tmp_path):
     good = tmp_path / "good.csv"
     good.write_text("cid,bdate,gen\nNASCS1,1980-02-28,M\n")
     assert feeds.csv_load_typed(spark, str(good), BRONZE["erp_cust_az12"]).first().bdate == dt.date(1980, 2, 28)
+
+
+def test_csv_feeds_load_to_the_same_fact(spark, sf0001, tmp_path):
+    from ledgerline import jobs
+    from ledgerline.plans.load import load_warehouse
+    from ledgerline.sources.storage import Warehouse
+
+    landing = str(tmp_path / "landing")
+    for feed, df in feeds.read_feed_tables(spark, sf0001).items():
+        feeds.write_csv_feed(df, f"{landing}/{feeds.FEED_FOLDERS[feed]}/{feed}.csv")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"), prefix="csvload_")
+    from_csv = load_warehouse(wh, feeds.read_csv_feeds(spark, landing), "2025-06-01")
+    # CSV has no empty text apart from NULL, so the same load from the tables with empty texts as NULL.
+    nulled = {}
+    for feed, df in feeds.read_feed_tables(spark, sf0001).items():
+        nulled[feed] = df.select([F.nullif(F.col(f.name), F.lit("")).alias(f.name)
+                                  if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+    wh2 = Warehouse(spark, str(tmp_path / "warehouse2"), prefix="tableload_")
+    expected = load_warehouse(wh2, nulled, "2025-06-01")
+    assert from_csv.count() == jobs.fact_sales(spark, sf0001).count()
+    assert from_csv.exceptAll(expected).count() == 0
+    assert expected.exceptAll(from_csv).count() == 0
