@@ -111,8 +111,13 @@ def load_bronze_from_landing(wh: Warehouse, records: DataFrame) -> DataFrame:
 
     wh.create_layers(["bronze"])
     first = landing.first_deliveries(records)
-    wh.write_truncate(first, "bronze", "landed_records")
-    stored = wh.table("bronze", "landed_records")
+    # Partitioned by feed, so each feed's parse below reads only that feed's records.
+    cols = [c for c in first.columns if c != "feed"] + ["feed"]
+    first = first.select(*cols)
+    wh.spark.sql(f"DROP TABLE IF EXISTS {wh.name('bronze', 'landed_records')}")
+    wh.ensure_table("bronze", "landed_records", first.schema, partitioned_by=("feed",))
+    first.write.insertInto(wh.name("bronze", "landed_records"), overwrite=True)
+    stored = wh.fresh("bronze", "landed_records")
     loaded, rejected = {}, []
     for feed in FEEDS:
         parsed = landing.parse_feed(stored, feed)
