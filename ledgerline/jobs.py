@@ -1071,3 +1071,48 @@ CLOSE_VALIDITY_SQL = """SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_
   CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)
        - INTERVAL 1 DAY AS DATE) AS prd_end_dt
 FROM crm_prd_info"""
+
+
+_SILVER_ROWS = """
+  SELECT 'crm_cust_info' AS feed, (SELECT count(*) FROM crm_cust_info) AS rows_in,
+    (SELECT count(DISTINCT cst_id) FROM crm_cust_info) AS rows_out
+  UNION ALL SELECT 'crm_prd_info', (SELECT count(*) FROM crm_prd_info), (SELECT count(*) FROM crm_prd_info)
+  UNION ALL SELECT 'crm_sales_details', (SELECT count(*) FROM crm_sales_details),
+    (SELECT count(*) FROM crm_sales_details)
+  UNION ALL SELECT 'erp_cust_az12', (SELECT count(*) FROM erp_cust_az12), (SELECT count(*) FROM erp_cust_az12)
+  UNION ALL SELECT 'erp_loc_a101', (SELECT count(*) FROM erp_loc_a101), (SELECT count(*) FROM erp_loc_a101)
+  UNION ALL SELECT 'erp_px_cat_g1v2', (SELECT count(*) FROM erp_px_cat_g1v2), (SELECT count(*) FROM erp_px_cat_g1v2)
+"""
+
+# DuckDB statement of load_row_counts: bronze rows in, silver rows out, rows dropped per feed.
+LOAD_ROW_COUNTS_SQL = f"SELECT feed, rows_in, rows_out, rows_in - rows_out AS rows_dropped FROM ({_SILVER_ROWS})"
+
+# DuckDB statement of rerun_warehouse_load: two audited loads give each step two log rows.
+RERUN_WAREHOUSE_LOAD_SQL = """
+SELECT step_name, status, CAST(2 AS BIGINT) AS entries FROM (VALUES
+  ('PROCEDURE_START', 'RUNNING'), ('load_silver_crm_cust_info', 'COMPLETED'),
+  ('load_silver_crm_prd_info', 'COMPLETED'), ('load_silver_crm_sales_details', 'COMPLETED'),
+  ('load_silver_erp_cust_az12', 'COMPLETED'), ('load_silver_erp_loc_a101', 'COMPLETED'),
+  ('load_silver_erp_px_cat_g1v2', 'COMPLETED'), ('PROCEDURE_END', 'COMPLETED')) AS t(step_name, status)"""
+
+
+def _publish_gold_sql() -> str:
+    from ledgerline.plans.gold import GOLD_TABLES_SQL
+    return GOLD_TABLES_SQL + """
+SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
+
+
+# DuckDB statement of publish_gold_layer: rows of each gold table.
+PUBLISH_GOLD_LAYER_SQL = _publish_gold_sql()
+
+
+def _column_profile_sql() -> str:
+    from ledgerline.plans.quality import column_profile_sql
+    from ledgerline.schemas import BRONZE
+    return column_profile_sql(BRONZE)
+
+
+# DuckDB statement of column_profile over the six feeds (their stored types are the bronze types).
+COLUMN_PROFILE_SQL = _column_profile_sql()

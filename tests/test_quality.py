@@ -82,3 +82,8 @@ def test_cleaning_change_summary_counts(spark, sf001):
 def test_sales_customer_version_matches_statement(spark, sf001, odd):
     for src in (sf001, odd):
         assert_matches(jobs.sales_customer_version(spark, src), src, H.SALES_CUSTOMER_VERSION_SQL)
+
+
+@pytest.mark.parametrize("name", ["load_row_counts", "rerun_warehouse_load", "publish_gold_layer", "column_profile"])
+def test_load_reports_match_statements(spark, sf001, name):
+    assert_matches(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, f"{name.upper()}_SQL"))
