@@ -1,0 +1 @@
+"""Table operators: deduplication, validity ranges, surrogate keys, lookups and audit logging."""
