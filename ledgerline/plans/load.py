@@ -21,14 +21,27 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
     The customer feed is loaded with write-if-empty, the others replace contents.
     """
     wh.create_layers(["bronze"])
-    counts = {}
-    for feed in FEEDS:
+
+    def load_one(feed: str) -> int:
         wh.recreate_table("bronze", feed, BRONZE[feed], truncate=(feed == "crm_cust_info"))
         if feed == "crm_cust_info":
-            counts[feed] = wh.write_if_empty(feeds[feed], "bronze", feed, BRONZE[feed])
-        else:
-            counts[feed] = wh.write_truncate(feeds[feed], "bronze", feed, BRONZE[feed])
-    return counts
+            return wh.write_if_empty(feeds[feed], "bronze", feed, BRONZE[feed])
+        return wh.write_truncate(feeds[feed], "bronze", feed, BRONZE[feed])
+
+    return dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
+
+
+def run_concurrently(task, items, workers: int = 6) -> list:
+    """Run independent table loads as concurrent Spark jobs; results in the order of ``items``.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent loads share the cluster instead of queueing one after another.
+    The first error is raised after all loads finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        futures = [pool.submit(task, item) for item in items]
+        return [f.result() for f in futures]
 
 
 def _build_silver(feed: str, raw: DataFrame, run_date: str) -> DataFrame:
@@ -70,12 +83,19 @@ def _stage_as(wh: Warehouse, table: str):
 def publish_gold(wh: Warehouse) -> dict[str, int]:
     """Write both dimensions from the stored silver snapshot, then the fact over them."""
     wh.create_layers(["gold"])
-    dim_c = gold.dim_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "erp_cust_az12"),
-                               wh.table("silver", "erp_loc_a101"), materialize=_stage_as(wh, "dim_customers__ranked"))
-    n_cust = wh.full_refresh(dim_c, "gold", "dim_customers", GOLD["dim_customers"])
-    dim_p = gold.dim_products(wh.table("silver", "crm_prd_info"), wh.table("silver", "erp_px_cat_g1v2"),
-                              materialize=_stage_as(wh, "dim_products__ranked"))
-    n_prod = wh.full_refresh(dim_p, "gold", "dim_products", GOLD["dim_products"])
+
+    def customers() -> int:
+        dim = gold.dim_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "erp_cust_az12"),
+                                 wh.table("silver", "erp_loc_a101"), materialize=_stage_as(wh, "dim_customers__ranked"))
+        return wh.full_refresh(dim, "gold", "dim_customers", GOLD["dim_customers"])
+
+    def products() -> int:
+        dim = gold.dim_products(wh.table("silver", "crm_prd_info"), wh.table("silver", "erp_px_cat_g1v2"),
+                                materialize=_stage_as(wh, "dim_products__ranked"))
+        return wh.full_refresh(dim, "gold", "dim_products", GOLD["dim_products"])
+
+    # The two dimensions are independent; both are written before the fact reads them.
+    n_cust, n_prod = run_concurrently(lambda build: build(), [customers, products])
     fact = gold.fact_sales(wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"),
                            wh.table("gold", "dim_products"), n_cust, n_prod)
     n_fact = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"])
@@ -118,16 +138,15 @@ def load_bronze_from_landing(wh: Warehouse, records: DataFrame) -> DataFrame:
     wh.ensure_table("bronze", "landed_records", first.schema, partitioned_by=("feed",))
     first.write.insertInto(wh.name("bronze", "landed_records"), overwrite=True)
     stored = wh.fresh("bronze", "landed_records")
-    loaded, rejected = {}, []
-    for feed in FEEDS:
-        parsed = landing.parse_feed(stored, feed)
+    def load_one(feed: str) -> int:
+        rows = landing.accepted_rows(landing.parse_feed(stored, feed), feed)
         wh.recreate_table("bronze", feed, BRONZE[feed], truncate=(feed == "crm_cust_info"))
-        rows = landing.accepted_rows(parsed, feed)
         if feed == "crm_cust_info":
-            loaded[feed] = wh.write_if_empty(rows, "bronze", feed, BRONZE[feed])
-        else:
-            loaded[feed] = wh.write_truncate(rows, "bronze", feed, BRONZE[feed])
-        rejected.append(landing.rejected_records(parsed))
+            return wh.write_if_empty(rows, "bronze", feed, BRONZE[feed])
+        return wh.write_truncate(rows, "bronze", feed, BRONZE[feed])
+
+    loaded = dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
+    rejected = [landing.rejected_records(landing.parse_feed(stored, feed)) for feed in FEEDS]
     from functools import reduce
     wh.full_refresh(reduce(DataFrame.unionByName, rejected), "bronze", "quarantine", QUARANTINE)
     present = stored.where(F.col("line_no") != 1).select("feed").distinct()
