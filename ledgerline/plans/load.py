@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerline.operators.audit import AuditLog
 from ledgerline.plans import gold, silver
 from ledgerline.schemas import BRONZE, FEEDS, GOLD, SILVER
+from ledgerline.session import run_concurrently
 from ledgerline.sources.storage import LAYERS, Warehouse
 
 
@@ -31,19 +32,6 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
     return dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
 
 
-def run_concurrently(task, items, workers: int = 6) -> list:
-    """Run independent table loads as concurrent Spark jobs; results in the order of ``items``.
-
-    Spark schedules jobs submitted from several threads side by side, so small
-    independent loads share the cluster instead of queueing one after another.
-    The first error is raised after all loads finish.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
-        futures = [pool.submit(task, item) for item in items]
-        return [f.result() for f in futures]
-
-
 def _build_silver(feed: str, raw: DataFrame, run_date: str) -> DataFrame:
     if feed == "erp_cust_az12":
         return silver.silver_demographics(raw, run_date)
