@@ -50,3 +50,20 @@ def test_fact_rows_match_sales_when_dimension_keys_are_unique(spark, sf001):
     dims_c = jobs.dim_customers(spark, sf001).dropDuplicates(["customer_id"])
     dims_p = jobs.dim_products(spark, sf001).dropDuplicates(["product_number"])
     assert gold.fact_sales(sales, dims_c, dims_p).count() == sales.count()
+
+
+def test_history_ranges_do_not_overlap(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    for df, key, start, end in [(jobs.customer_history_scd2(spark, odd), "cst_id", "valid_from", "valid_to"),
+                                (jobs.product_history_scd2(spark, odd), "raw_key", "valid_from", "valid_to")]:
+        w = Window.partitionBy(key).orderBy(start)
+        nxt = df.where(F.col(start).isNotNull()).withColumn("__next", F.lead(start).over(w))
+        distinct_starts = nxt.where(F.col("__next") != F.col(start))
+        assert distinct_starts.where(F.col(end).isNull() | (F.col(end) >= F.col("__next"))).count() == 0
+        # One open version per key holds where every start is known; a NULL start has no known successor.
+        current = (df.where(F.col(key).isNotNull()).groupBy(key)
+                     .agg(F.sum(F.col(end).isNull().cast("int")).alias("n"),
+                          F.sum(F.col(start).isNull().cast("int")).alias("unknown_starts")))
+        assert current.where((F.col("unknown_starts") == 0) & (F.col("n") != 1)).count() == 0
