@@ -45,3 +45,32 @@ def test_incremental_fact_append(spark, sf001):
     landed = merge.landed_feed(jobs.landing_records(spark, sf001), "crm_sales_details").count()
     assert new_rows.count() >= landed
     assert new_rows.columns == jobs.fact_sales(spark, sf001).columns
+
+
+def test_upsert_customer_tie_rules(spark):
+    import datetime as dt
+
+    # Customer rows and landed records made up for the test.
+    existing = spark.createDataFrame([
+        (1, "CS1", "Ann", "Lee", "Married", "Female", dt.date(2020, 1, 1)),
+        (2, "CS2", "Bo", "Kim", "Single", "Male", dt.date(2021, 1, 1)),
+        (3, "CS3", "Cy", "Park", "n/a", "n/a", dt.date(2022, 1, 1)),
+    ], "cst_id long, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
+       "cst_gndr string, cst_create_date date")
+    f = "landing/crm/cust_info/20250501/a.csv"
+    records = spark.createDataFrame([
+        (10, "crm_cust_info", f, 1, "2025-05-01 01:00:00",
+         "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"),
+        (11, "crm_cust_info", f, 2, "2025-05-01 02:00:00", "1,CS1, Ann ,Lee,S,F,2020-01-01"),
+        (12, "crm_cust_info", f, 3, "2025-05-01 03:00:00", "2,CS2,Bo,Kim,M,M,2020-06-01"),
+        (13, "crm_cust_info", f, 4, "2025-05-01 04:00:00", "4,CS4,Di,Ng,,,2024-01-01"),
+        (14, "crm_cust_info", f, 5, "2025-05-01 05:00:00", "4,CS4,Dee,Ng,,,2024-01-01"),
+        (15, "crm_cust_info", f, 6, "2025-05-01 06:00:00", ",CS5,No,Id,,,2024-01-01"),
+    ], "record_id long, feed string, file_name string, line_no long, arrived_at string, raw string") \
+        .withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    out = {r.cst_id: r for r in merge.upsert_customers(existing, records).collect()}
+    assert set(out) == {1, 2, 3, 4}
+    assert out[1].source == "landed" and out[1].cst_marital_status == "Single" and out[1].cst_firstname == "Ann"
+    assert out[2].source == "existing" and out[2].cst_marital_status == "Single"
+    assert out[3].source == "existing"
+    assert out[4].source == "landed" and out[4].cst_firstname == "Dee"
