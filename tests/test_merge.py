@@ -74,3 +74,26 @@ def test_upsert_customer_tie_rules(spark):
     assert out[2].source == "existing" and out[2].cst_marital_status == "Single"
     assert out[3].source == "existing"
     assert out[4].source == "landed" and out[4].cst_firstname == "Dee"
+
+
+def test_upsert_sales_null_safe_keys(spark):
+    import datetime as dt
+
+    # Sales rows and landed records made up for the test.
+    cols = ("sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, "
+            "sls_due_dt date, sls_sales long, sls_quantity long, sls_price double")
+    d = dt.date(2025, 1, 1)
+    existing = spark.createDataFrame([
+        ("SO1", None, 7, d, d, d, 10, 1, 10.0), ("SO1", None, 7, d, d, d, 10, 1, 10.0),
+        ("SO2", "PK", 8, d, d, d, 5, 1, 5.0), ("SO2", "PK", 8, d, d, d, 5, 1, 5.0),
+        ("SO3", "PK", 9, d, d, d, 3, 1, 3.0),
+    ], cols)
+    f = "landing/crm/sales_details/20250501/a.csv"
+    records = spark.createDataFrame([
+        (1, "crm_sales_details", f, 2, "2025-05-01 01:00:00", "SO1,,7,20250101,20250101,20250101,20,2,10"),
+        (2, "crm_sales_details", f, 3, "2025-05-01 02:00:00", "SO2,PK,8,20250101,20250101,20250101,6,1,6"),
+        (3, "crm_sales_details", f, 4, "2025-05-01 03:00:00", "SO2,PK,8,20250101,20250101,20250101,7,1,7"),
+    ], "record_id long, feed string, file_name string, line_no long, arrived_at string, raw string") \
+        .withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    out = sorted((r.sls_ord_num, r.sls_prd_key, r.sls_sales) for r in merge.upsert_sales(existing, records).collect())
+    assert out == [("SO1", None, 20), ("SO2", "PK", 7), ("SO3", "PK", 3)]
