@@ -97,3 +97,21 @@ def test_upsert_sales_null_safe_keys(spark):
         .withColumn("arrived_at", F.to_timestamp("arrived_at"))
     out = sorted((r.sls_ord_num, r.sls_prd_key, r.sls_sales) for r in merge.upsert_sales(existing, records).collect())
     assert out == [("SO1", None, 20), ("SO2", "PK", 7), ("SO3", "PK", 3)]
+
+
+def test_landed_version_closes_the_open_one(spark):
+    import datetime as dt
+
+    # Product versions and a landed record made up for the test.
+    raw = spark.createDataFrame([(1, "AB-CD-P-1", "Bolt", "10", "M", dt.date(2020, 1, 1), None)],
+                                "prd_id long, prd_key string, prd_nm string, prd_cost string, prd_line string, "
+                                "prd_start_dt date, prd_end_dt date")
+    f = "landing/crm/prd_info/20250501/a.csv"
+    records = spark.createDataFrame([
+        (1, "crm_prd_info", f, 2, "2025-05-01 01:00:00", '2,AB-CD-P-1,"Bolt, ""v2""",12,R,2024-03-01,'),
+    ], "record_id long, feed string, file_name string, line_no long, arrived_at string, raw string") \
+        .withColumn("arrived_at", F.to_timestamp("arrived_at"))
+    out = {r.prd_id: r for r in merge.merge_product_versions(raw, records).collect()}
+    assert out[1].prd_end_dt == dt.date(2024, 2, 29) and out[1].source == "existing"
+    assert out[2].prd_end_dt is None and out[2].source == "landed" and out[2].prd_nm == 'Bolt, "v2"'
+    assert out[2].cat_id == "AB_CD" and out[2].prd_key == "P-1" and out[2].prd_line == "Roads"
