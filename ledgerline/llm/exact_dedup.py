@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import keep, null_safe_join, read_table
 from ledgerline.session import checkpoint_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. Many small stores share a task's machine, so none reserves space or memory ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -65,8 +71,8 @@ def mark_copies(documents: DataFrame, digest=digest_text) -> DataFrame:
     arrivals.write.parquet(f"{folder}/arrivals")
     arrivals = spark.read.parquet(f"{folder}/arrivals")
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, value in {**STATE_STORE, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(name, value)
     remember(session.readStream.schema(arrivals.schema).parquet(f"{folder}/arrivals"), f"{folder}/state")
     groups = keep(remembered(spark, f"{folder}/state"))
     _compare_bytes(documents.select("doc_id", plain.alias("plain"), digest(plain).alias("digest")), groups.where("group_size > 1"))
