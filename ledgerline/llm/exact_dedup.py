@@ -80,11 +80,14 @@ def mark_copies(documents: DataFrame, digest=digest_text) -> DataFrame:
 
 
 def _compare_bytes(texts: DataFrame, groups: DataFrame) -> None:
-    """Raise an error unless every text of ``groups`` has the same bytes as the one that stays."""
+    """Raise an error unless every text of ``groups`` has the same bytes as the one that stays.
+
+    Both joins need the same columns of ``texts``, so it is shuffled once.
+    """
     staying = texts.join(groups, "digest").where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("plain").alias("staying"))
-    different = texts.join(staying, "digest").where(F.col("plain") != F.col("staying"))
-    if not different.isEmpty():
-        raise ValueError("different texts share a digest")
+    different = texts.join(staying, "digest").where(F.col("plain") != F.col("staying")).select("doc_id").head()
+    if different:
+        raise ValueError(f"document {different['doc_id']} shares a digest with a different text")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
