@@ -28,7 +28,7 @@ def without_space(text: Column) -> Column:
 
 
 def digest_text(plain: Column) -> Column:
-    return F.sha2(plain, 256)
+    return F.coalesce(F.sha2(plain, 256), F.lit(""))
 
 
 def remember(arrivals: DataFrame, state: str) -> None:
@@ -82,9 +82,12 @@ def mark_copies(documents: DataFrame, digest=digest_text) -> DataFrame:
 def _compare_bytes(texts: DataFrame, groups: DataFrame) -> None:
     """Raise an error unless every text of ``groups`` has the same bytes as the one that stays.
 
-    Both joins need the same columns of ``texts``, so it is shuffled once.
+    Both joins deal ``texts`` by digest alone and need the same columns, so one
+    shuffle serves both.
     """
-    staying = texts.join(groups, "digest").where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("plain").alias("staying"))
+    own, stays = F.coalesce("doc_id", F.lit(0)), F.coalesce("keep_id", F.lit(0))
+    # As a range, not an equality, so that the id doesn't become a join key.
+    staying = texts.join(groups, "digest").where(own.between(stays, stays)).select("digest", F.col("plain").alias("staying"))
     different = texts.join(staying, "digest").where(F.col("plain") != F.col("staying")).select("doc_id").head()
     if different:
         raise ValueError(f"document {different['doc_id']} shares a digest with a different text")
