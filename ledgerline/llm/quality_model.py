@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.tables import keep, read_table
+from ledgerline.llm.tables import hash_sample, keep, read_table
 from ledgerline.llm.text_stats import text_counts
 
-#: The model learns from at most so many labelled documents.
+#: The model learns from about so many labelled documents at most.
 TRAINING_ROWS = 20_000
 BINS, PAIR_BINS, PAIRS = 32, 8, 6
 ROUNDS, RATE, LEAVES, SHRINK = 150, 0.1, 3, 5.0
@@ -132,15 +132,15 @@ def score_documents(documents: DataFrame, labels: DataFrame, rows: int = TRAININ
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for each row of ``documents``.
 
     The model sees counts over the whole text and nothing else of a document.  It
-    is trained on the ``rows`` labelled documents outside the held-out fifth that
-    come first by a hash of their ids; rows without a label don't count.  Null
+    is trained on about ``rows`` labelled documents outside the held-out fifth,
+    chosen by a hash of their ids; rows without a label don't count.  Null
     and empty texts get a score like any other.  Without labels all scores are
     0.5.
     """
     counted = keep(documents.select("doc_id", text_counts(F.col("text"), more=True).alias("n")).select("doc_id", *features()))
     names = counted.columns[1:]
     known = labels.where("quality is not null").select("doc_id", "quality").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = known.join(counted, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("quality", *names).toPandas()
+    sample = hash_sample(known, "doc_id", rows).join(counted, "doc_id").orderBy("doc_id").select("quality", *names).toPandas()
     model = train_additive_model(sample[names].to_numpy(float), sample["quality"].to_numpy(float)) if len(sample) else None
 
     @F.arrow_udf(T.DoubleType())

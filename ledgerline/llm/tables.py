@@ -38,3 +38,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     if how == "left_semi":
         return left.join(renamed, matches, how)
     return left.join(renamed, matches, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """All rows, or about ``rows`` of them if there are more, chosen by a hash of ``key``.
+
+    Whether a row is taken depends on its key and the size of the table alone.
+    """
+    share = rows / max(df.count(), 1)
+    return df if share >= 1 else df.where(F.shiftrightunsigned(F.xxhash64(F.lit("sample"), F.col(key)), 12) < int(share * 2**52))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import keep, read_table
+from ledgerline.llm.tables import hash_sample, keep, read_table
 
 #: Verdict, host and start of the path. A rule holds for the host and its subdomains; the longest one decides.
 RULES = (
@@ -21,7 +21,7 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-#: The model learns from at most so many labelled URLs.
+#: The model learns from about so many labelled URLs at most.
 TRAINING_ROWS = 20_000
 GRAMS, FEATURES = (3, 4), 1 << 14
 
@@ -59,10 +59,11 @@ def _hashed(urls: DataFrame) -> DataFrame:
 def train_url_model(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LogisticRegressionModel | None:
     """Logistic regression on the hashed n-grams of ``host`` and ``path``; ``label`` is 1 for URLs to block.
 
-    It takes the ``rows`` labelled URLs whose hashes are smallest, so the choice
-    does not depend on the order of the table.  Without URLs there is no model.
+    It takes about ``rows`` distinct labelled URLs, chosen by a hash.  URLs labelled
+    both ways count as ones to block.  Without URLs there is no model.
     """
-    sample = keep(labelled.select("host", "path", F.col("label").cast("double").alias("label")).dropDuplicates(["host", "path"]).orderBy(F.xxhash64("host", "path"), "host", "path").limit(rows))
+    urls = labelled.groupBy(F.struct("host", "path").alias("url")).agg(F.max(F.col("label").cast("double")).alias("label"))
+    sample = keep(hash_sample(urls, "url", rows).select("url.*", "label"))
     if sample.isEmpty():
         return None
     return LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=50).fit(_hashed(sample))
