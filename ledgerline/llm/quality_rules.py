@@ -13,6 +13,8 @@ MIN_WORDS, MAX_REPEATED = 50, 0.5
 MAX_SYMBOLS, MAX_DUP_LINES, WORD_LENGTHS = 0.1, 0.03, (2.0, 14.0)
 #: A host is rejected if so large a share of its documents is expected to fail.
 MAX_FAILING = 0.6
+#: Up to so many rejected hosts go to every task; beyond that, documents are dealt by host.
+BROADCAST_HOSTS = 50_000
 
 
 def fails_base(n: Column) -> Column:
@@ -60,7 +62,9 @@ def drop_poor_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with the columns of ``documents``; verdicts as in ``judge_documents``."""
     counts = text_counts(F.col("text"))
     hosts = judge_hosts(documents.select(F.col("source").alias("host"), counts.alias("n")).select("host", fails_any(F.col("n")).alias("failed")))
-    rejected = hosts.where("host_failed").select(F.col("host").alias("source"))
+    rejected = keep(hosts.where("host_failed").select(F.col("host").alias("source")))
+    if rejected.count() <= BROADCAST_HOSTS:
+        rejected = F.broadcast(rejected)
     return documents.withColumn("_n", counts).where(~fails_base(F.col("_n"))).drop("_n").join(rejected, "source", "left_anti").select(documents.columns)
 
 
