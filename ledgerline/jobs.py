@@ -3,9 +3,9 @@
 Every job reads the stored feed tables (``<source_dir>/<table>.parquet``),
 runs the library's plans on them and returns a DataFrame.  Jobs that need a
 warehouse keep it under the session's warehouse folder
-(``spark.sql.warehouse.dir``), one warehouse per source folder; jobs that
-replay scenarios (reruns, failures, merges) use a fresh warehouse of their own
-so they never disturb the shared load.
+(``spark.sql.warehouse.dir``).  Each load has a folder and tables of its own, so
+loads that run at the same time, in one application or several, never touch each
+other.  Within an application, reports share one load of a source folder.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from ledgerline.sources.storage import Warehouse
 RUN_DATE = "2025-06-01"
 
 _LOADED: dict[tuple[str, str], Warehouse] = {}
+_LOADING = threading.Lock()
 
 
 def _slug(source_dir: str) -> str:
@@ -33,24 +35,22 @@ def _slug(source_dir: str) -> str:
     return f"{base}_{hashlib.sha1(path.encode()).hexdigest()[:8]}"
 
 
-def warehouse_for(spark: SparkSession, source_dir: str, scenario: str | None = None) -> Warehouse:
-    """The warehouse kept for ``source_dir``, or a fresh one for a named scenario."""
+def warehouse_for(spark: SparkSession, source_dir: str, purpose: str = "load") -> Warehouse:
+    """A fresh warehouse for data of ``source_dir``."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    slug = _slug(source_dir)
-    if scenario:
-        slug = f"{slug}_{scenario}_{uuid.uuid4().hex[:8]}"
+    slug = f"{_slug(source_dir)}_{purpose}_{uuid.uuid4().hex[:12]}"
     return Warehouse(spark, f"{base}/ledgerline/{slug}", prefix=f"ll_{slug}_", run_date=RUN_DATE)
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse holding one full load of ``source_dir``; loaded once per application."""
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
-    wh = _LOADED.get(key)
-    if wh is None or not wh.exists("gold", "fact_sales"):
-        wh = warehouse_for(spark, source_dir)
-        load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
-        _LOADED[key] = wh
-    return wh
+    with _LOADING:
+        if key not in _LOADED:
+            wh = warehouse_for(spark, source_dir)
+            load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+            _LOADED[key] = wh
+        return _LOADED[key]
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

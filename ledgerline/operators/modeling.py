@@ -2,8 +2,8 @@
 
 All operators are DataFrame -> DataFrame and are written to hold when one key
 carries a large share of the rows: per-key reductions aggregate map-side
-before the shuffle, lookups broadcast only sides whose row count is known to
-be small, and gap-free numbering never gathers the table into one partition.
+before the shuffle, lookups are plain joins that Spark sizes and splits at
+run time, and gap-free numbering never gathers the table into one partition.
 """
 
 from __future__ import annotations
@@ -13,10 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir, shuffle_partitions
-
-# Largest lookup side, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+from ledgerline.session import checkpoint_dir
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,50 +96,16 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                right_rows: int | None = None, broadcast_limit: int | None = None,
-                hot_share: float | None = None, condition: Column | None = None) -> DataFrame:
+                condition: Column | None = None) -> DataFrame:
     """Left outer equi-join of a large table to a lookup; every matching lookup row gives a row.
 
-    The lookup is broadcast when its row count (``right_rows``, else counted)
-    is at most ``broadcast_limit``; nothing of ``left`` moves then.  Otherwise
-    the join is split three ways so that no key's rows pile up in one task:
-    rows with a NULL key never match and skip the join, keys holding more than
-    ``hot_share`` of the rows join against a broadcast of their few lookup
-    rows, and the remaining rows use a shuffle join.  ``condition`` adds a
+    Spark broadcasts the lookup if its measured size allows, and otherwise
+    splits the partitions of frequent keys at run time.  ``condition`` adds a
     further join predicate (for range lookups) to the key equality.
     """
-    if broadcast_limit is None:
-        broadcast_limit = BROADCAST_ROW_LIMIT
     rk = f"__rk_{right_key}"
-    right = right.withColumnRenamed(right_key, rk)
-    payload = [c for c in right.columns if c != rk]
     on = F.col(left_key) == F.col(rk)
-    if condition is not None:
-        on = on & condition
-    if right_rows is None:
-        right_rows = right.count()
-    if right_rows <= broadcast_limit:
-        return left.join(F.broadcast(right), on, "left").drop(rk)
-
-    spark = left.sparkSession
-    parts = shuffle_partitions(spark)
-    total = left.count()
-    share = hot_share if hot_share is not None else 1.0 / (2 * parts)
-    threshold = max(1, int(total * share))
-    # At most 1/share keys can pass the threshold, so the hot-key table is bounded.
-    hot = (left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("__hk"))
-               .agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") >= threshold).select("__hk"))
-    nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in payload]
-    null_part = left.where(F.col(left_key).isNull()).select("*", *nulls)
-    keyed = left.where(F.col(left_key).isNotNull()).join(F.broadcast(hot), F.col(left_key) == F.col("__hk"), "left")
-    hot_rows = keyed.where(F.col("__hk").isNotNull()).drop("__hk")
-    cold_rows = keyed.where(F.col("__hk").isNull()).drop("__hk")
-    hot_right = right.join(F.broadcast(hot), F.col(rk) == F.col("__hk"), "left_semi")
-    if hot_right.count() <= broadcast_limit:
-        hot_right = F.broadcast(hot_right)
-    hot_part = hot_rows.join(hot_right, on, "left").drop(rk)
-    cold_part = cold_rows.join(right, on, "left").drop(rk)
-    return null_part.unionByName(hot_part).unionByName(cold_part)
+    return left.join(right.withColumnRenamed(right_key, rk), on if condition is None else on & condition, "left").drop(rk)
 
 
 def validity_timeline(versions: DataFrame, key: str, start: str, end: str, rank: Sequence[str],
@@ -173,9 +136,9 @@ def validity_timeline(versions: DataFrame, key: str, start: str, end: str, rank:
 
 
 def as_of_join(left: DataFrame, timeline: DataFrame, left_key: str, left_date: str, key: str,
-               payload: Sequence[str], timeline_rows: int | None = None) -> DataFrame:
+               payload: Sequence[str]) -> DataFrame:
     """Left join each row to the timeline segment of its key that contains its date."""
     right = timeline.withColumnRenamed(key, "__tk")
     cond = (F.col(left_date) >= F.col("__from")) & (F.col("__to").isNull() | (F.col(left_date) < F.col("__to")))
-    out = lookup_join(left, right, left_key, "__tk", right_rows=timeline_rows, condition=cond)
+    out = lookup_join(left, right, left_key, "__tk", condition=cond)
     return out.drop("__from", "__to")

@@ -71,17 +71,15 @@ def dim_products(products: DataFrame, categories: DataFrame, fallback_checkpoint
     return keyed.select("product_key", *rows.columns)
 
 
-def fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
-               customer_rows_count: int | None = None, product_rows_count: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Every cleaned sales line with both surrogate keys; orphans keep a NULL key.
 
-    Each dimension is pruned to its natural and surrogate key before the join,
-    and the join broadcasts it only when its row count is known to be small.
+    Each dimension is pruned to its natural and surrogate key before the join.
     """
     cust = dim_customers.select("customer_id", "customer_key")
     prod = dim_products.select("product_number", "product_key")
-    with_cust = lookup_join(sales, cust, "sls_cust_id", "customer_id", right_rows=customer_rows_count)
-    with_prod = lookup_join(with_cust, prod, "sls_prd_key", "product_number", right_rows=product_rows_count)
+    with_cust = lookup_join(sales, cust, "sls_cust_id", "customer_id")
+    with_prod = lookup_join(with_cust, prod, "sls_prd_key", "product_number")
     return with_prod.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

@@ -85,7 +85,7 @@ def publish_gold(wh: Warehouse) -> dict[str, int]:
     # The two dimensions are independent; both are written before the fact reads them.
     n_cust, n_prod = run_concurrently(lambda build: build(), [customers, products])
     fact = gold.fact_sales(wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"),
-                           wh.table("gold", "dim_products"), n_cust, n_prod)
+                           wh.table("gold", "dim_products"))
     n_fact = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"])
     return {"dim_customers": n_cust, "dim_products": n_prod, "fact_sales": n_fact}
 
@@ -99,8 +99,10 @@ def load_warehouse(wh: Warehouse, feeds: dict[str, DataFrame] | None = None,
             raise ValueError("the bronze layer needs the six feeds")
         load_bronze(wh, feeds)
     if "silver" in layers:
+        wh.attach("bronze", BRONZE)
         load_silver(wh, run_date)
     if "gold" in layers:
+        wh.attach("silver", SILVER)
         publish_gold(wh)
     return wh.table("gold", "fact_sales")
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning as C
-from ledgerline.operators import modeling
 from ledgerline.plans import gold, silver
 from ledgerline.sources import landing
 
@@ -53,15 +52,13 @@ def upsert_customers(existing: DataFrame, records: DataFrame) -> DataFrame:
                       F.when(F.col("__b.__landed") == 1, F.lit("landed")).otherwise(F.lit("existing")).alias("source"))
 
 
-def _anti_join_null_safe(left: DataFrame, keys: DataFrame, cols: list[str], key_rows: int) -> DataFrame:
+def _anti_join_null_safe(left: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of ``left`` whose key columns (NULL equal to NULL) match no row of ``keys``."""
     right = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
     cond = None
     for c in cols:
         e = F.col(c).eqNullSafe(F.col(f"__k_{c}"))
         cond = e if cond is None else cond & e
-    if key_rows <= modeling.BROADCAST_ROW_LIMIT:
-        right = F.broadcast(right)
     return left.join(right, cond, "left_anti")
 
 
@@ -76,8 +73,7 @@ def upsert_sales(existing: DataFrame, records: DataFrame) -> DataFrame:
     latest = (landed.groupBy("sls_ord_num", "sls_prd_key")
                     .agg(F.max(F.struct("arrived_at", "record_id", *SALES_COLUMNS[2:])).alias("__b"))
                     .select("sls_ord_num", "sls_prd_key", *[F.col(f"__b.{c}").alias(c) for c in SALES_COLUMNS[2:]]))
-    key_rows = latest.count()
-    kept = _anti_join_null_safe(existing.select(*SALES_COLUMNS), latest, ["sls_ord_num", "sls_prd_key"], key_rows)
+    kept = _anti_join_null_safe(existing.select(*SALES_COLUMNS), latest, ["sls_ord_num", "sls_prd_key"])
     return kept.unionByName(latest)
 
 

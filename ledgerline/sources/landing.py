@@ -20,11 +20,10 @@ from pyspark.sql import types as T
 from ledgerline.schemas import BRONZE, FEEDS
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted run without commas or quotes.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Repeats are possessive, so fields of any length are read in one pass without recursion.
+FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # A whole well-formed record: fields separated by commas, nothing else.
-WELL_FORMED = rf'\A(?:{FIELD})(?:,(?:{FIELD}))*\z'
-# A comma outside quotes: an even number of quotes follows it.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+WELL_FORMED = rf'\A(?:{FIELD})(?:,(?:{FIELD}))*+\z'
 LONG_TEXT = r'\A-?[0-9]+\z'
 DATE_TEXT = r'\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z'
 BOM = "\ufeff"  # byte-order mark that may open a header line
@@ -45,8 +44,8 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 
 
 def split_fields(raw: Column) -> Column:
-    """Fields of a well-formed record: split on commas outside quotes, unquoted, empty fields NULL."""
-    parts = F.split(raw, SEPARATOR, -1)
+    """Fields of a well-formed record: unquoted, empty fields NULL."""
+    parts = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({FIELD})"), F.lit(1))
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -2,17 +2,19 @@
 
 A :class:`Warehouse` keeps every table as Parquet under one shared root folder
 (``<root>/<layer>/<table>``) and registers it in the Spark catalog as
-``<prefix><layer>.<table>``.  Tables are external (explicit location), so a new
-Spark application finds the data of an earlier one after ``ensure_table``.
+``<prefix><layer>.<table>``.  Tables are external (explicit location).
 
-Replacing writes are staged: the new contents are first written to a staging
-table, and only a successful staging write is copied over the target.  A job
-that fails while computing the new rows therefore leaves the target as it was.
+A replacing write goes to a new folder, and the table is pointed at it once the
+write has succeeded.  A job that fails leaves the table as it was, and a query
+that reads the old rows can finish.  Where each table's rows lie is also kept
+under ``<root>/_locations``, so that a new application can attach to them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from time import time_ns
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,27 +90,39 @@ class Warehouse:
         return session.table(self.name(layer, table))
 
     # -- writes ------------------------------------------------------------
-    def _stage(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
-        """Write ``df`` to the table's staging copy and return its name and row count."""
-        staging = f"{table}__staging"
-        self.ensure_table(layer, staging, df.schema)
-        obs = Observation(f"rows_{layer}_{table}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.insertInto(self.name(layer, staging), overwrite=True)
-        return self.name(layer, staging), int(obs.get["rows"])
-
     def full_refresh(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
         """Replace the table's contents with ``df`` (projected to the table's columns); returns rows written."""
         schema = schema or df.schema
         self.ensure_table(layer, table, schema)
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        staging, rows = self._stage(df, layer, table)
-        self.spark.table(staging).write.insertInto(self.name(layer, table), overwrite=True)
+        folder = f"{self.path(layer, table)}__{uuid4().hex}"
+        obs = Observation(f"rows_{layer}_{table}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folder}'")
+        place = self.spark.range(1).select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
+                                           F.lit(folder).alias("folder"), F.lit(time_ns()).alias("written"))
+        place.write.parquet(f"{self.root.rstrip('/')}/_locations/{uuid4().hex}")
+        rows = int(obs.get["rows"])
         self.written[(layer, table)] = rows
         return rows
 
+    def attach(self, layer: str, schemas: dict[str, T.StructType]) -> None:
+        """Register the layer's stored tables that this application does not know yet."""
+        missing = {t: s for t, s in schemas.items() if not self.exists(layer, t)}
+        if not missing:
+            return
+        folders = {}
+        if layer != "bronze":
+            places = self.spark.read.parquet(f"{self.root.rstrip('/')}/_locations/*").where(F.col("layer") == layer)
+            latest = places.groupBy("table").agg(F.max_by("folder", "written").alias("folder"))
+            folders = {r["table"]: r["folder"] for r in latest.collect()}
+        for table, schema in missing.items():
+            self.ensure_table(layer, table, schema)
+            if table in folders:
+                self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folders[table]}'")
+
     def write_truncate(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
-        """Replace the table's contents directly, without staging; returns rows written.
+        """Replace the table's contents in place; returns rows written.
 
         For raw copies that a rerun rebuilds from their source anyway.
         """

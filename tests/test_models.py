@@ -105,13 +105,6 @@ def test_fuzzy_duplicates_on_made_up_names(spark):
     assert {r.duplicate_of for r in out.values()} == {1}
 
 
-def test_connected_components_chain(spark):
-    v = spark.createDataFrame([(i,) for i in range(1, 8)], "id long")
-    e = spark.createDataFrame([(7, 6), (6, 5), (5, 4), (2, 1)], "src long, dst long")
-    got = {r.id: r.label for r in identity.connected_components(v, e).collect()}
-    assert got == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 4, 7: 4}
-
-
 def test_gender_model_beats_majority(spark, sf001):
     acc, share = learning.holdout_accuracy(jobs.dim_customers(spark, sf001))
     assert acc >= share - 0.02

@@ -35,12 +35,11 @@ def test_latest_per_key_prefers_dated_rows(spark):
     assert got == {1: "b", 2: "c", 3: "e"}
 
 
-@pytest.mark.parametrize("limit", [10_000, 0])
-def test_lookup_join_same_result_broadcast_or_split(spark, limit):
+def test_lookup_join_keeps_unmatched_and_repeats(spark):
     # A hot key holding most rows, NULL keys, unmatched keys and a repeated lookup key.
     left = spark.createDataFrame([(1,)] * 60 + [(None,)] * 5 + [(2,), (3,), (4,), (9,)], "k long")
     right = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c2"), (5, "e")], "rk long, val string")
-    out = M.lookup_join(left, right, "k", "rk", broadcast_limit=limit)
+    out = M.lookup_join(left, right, "k", "rk")
     got = sorted((r.k if r.k is not None else -1, r.val or "") for r in out.collect())
     expected = sorted([(1, "a")] * 60 + [(-1, "")] * 5 + [(2, "b"), (3, "c"), (3, "c2"), (4, ""), (9, "")])
     assert got == expected
@@ -113,7 +112,7 @@ def test_strict_rules_fail_the_job(spark):
             .select(C.cast_with_default("c")).collect()] == [12, 0]
 
 
-def test_pipelines_give_the_same_result_without_broadcasts(spark, monkeypatch):
+def test_pipelines_give_the_same_result_without_broadcasts(spark):
     import os
 
     from ledgerline import jobs
@@ -126,9 +125,11 @@ def test_pipelines_give_the_same_result_without_broadcasts(spark, monkeypatch):
     clusters = identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_az12"])
     fact = gold.fact_sales(s["crm_sales_details"], *dims)
     broadcast_rows = (sorted(map(tuple, fact.collect()), key=repr), sorted(map(tuple, clusters.collect())))
-    monkeypatch.setattr(M, "BROADCAST_ROW_LIMIT", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     fact2 = gold.fact_sales(s["crm_sales_details"], *dims)
     clusters2 = identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_az12"])
     assert "SortMergeJoin" in fact2._jdf.queryExecution().executedPlan().toString()
     split_rows = (sorted(map(tuple, fact2.collect()), key=repr), sorted(map(tuple, clusters2.collect())))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert split_rows == broadcast_rows
