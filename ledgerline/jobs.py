@@ -647,7 +647,6 @@ def stream_daily_landed_revenue(spark: SparkSession, source_dir: str) -> DataFra
     return run_landing_ingest(spark, source_dir).daily_sales()
 
 
-
 # -- sketches, identity and models ---------------------------------------------
 
 def approx_distinct_customers_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -1021,58 +1020,6 @@ def write_if_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("bronze", "crm_cust_info")
 
 
-_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
-
-# DuckDB statements of the building-block jobs over the feed tables.
-TRIM_TEXT_SQL = f"""SELECT cst_firstname AS first_name_raw, trim(cst_firstname, {_WS}) AS first_name,
-  cst_lastname AS last_name_raw, trim(cst_lastname, {_WS}) AS last_name FROM crm_cust_info"""
-DECODE_CODES_SQL = f"""SELECT cst_marital_status AS marital_status_raw,
-  CASE upper(trim(cst_marital_status, {_WS})) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
-    AS marital_status,
-  cst_gndr AS gender_raw,
-  CASE upper(trim(cst_gndr, {_WS})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender
-FROM crm_cust_info"""
-MAP_SYNONYMS_SQL = f"""SELECT gen AS gender_raw,
-  CASE WHEN upper(trim(gen, {_WS})) IN ('F', 'FEMALE') THEN 'Female'
-       WHEN upper(trim(gen, {_WS})) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gender FROM erp_cust_az12"""
-NORMALIZE_COUNTRY_SQL = f"""SELECT cntry AS country_raw,
-  CASE WHEN upper(trim(cntry, {_WS})) IN ('US', 'USA', 'UNITED STATES', 'UNITED STATES OF AMERICA')
-         THEN 'United States'
-       WHEN upper(trim(cntry, {_WS})) = 'DE' THEN 'Germany'
-       WHEN cntry IS NULL OR trim(cntry, {_WS}) = '' THEN 'n/a'
-       ELSE trim(cntry, {_WS}) END AS country FROM erp_loc_a101"""
-SPLIT_COMPOSITE_KEY_SQL = """SELECT prd_key AS category_id_raw, replace(substring(prd_key, 1, 5), '-', '_') AS category_id,
-  prd_key AS product_number_raw, substring(prd_key, 7) AS product_number FROM crm_prd_info"""
-STRIP_PREFIX_SQL = """SELECT cid AS cid_raw, CASE WHEN starts_with(cid, 'NAS') THEN substring(cid, 4) ELSE cid END AS cid
-FROM erp_cust_az12"""
-REMOVE_SEPARATOR_SQL = "SELECT cid AS cid_raw, replace(cid, '-', '') AS cid FROM erp_loc_a101"
-CAST_WITH_DEFAULT_SQL = "SELECT prd_cost AS cost_raw, coalesce(CAST(prd_cost AS BIGINT), 0) AS cost FROM crm_prd_info"
-PARSE_INT_DATE_SQL = """SELECT sls_order_dt AS order_date_raw, CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
-    THEN strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d')::DATE END AS order_date,
-  sls_ship_dt AS ship_date_raw, CASE WHEN sls_ship_dt BETWEEN 10000000 AND 99999999
-    THEN strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d')::DATE END AS ship_date,
-  sls_due_dt AS due_date_raw, CASE WHEN sls_due_dt BETWEEN 10000000 AND 99999999
-    THEN strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d')::DATE END AS due_date
-FROM crm_sales_details"""
-NULL_FUTURE_DATE_SQL = """SELECT bdate AS birthdate_raw, CASE WHEN bdate <= DATE '2025-06-01' THEN bdate END AS birthdate
-FROM erp_cust_az12"""
-REPAIR_AMOUNT_SQL = """SELECT sls_sales, sls_quantity, sls_price,
-  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != abs(sls_price * sls_quantity)
-       THEN abs(sls_price * sls_quantity) ELSE sls_sales END AS sales_amount FROM crm_sales_details"""
-DERIVE_PRICE_SQL = """SELECT sls_sales, sls_quantity, sls_price,
-  CASE WHEN sls_price IS NULL OR sls_price <= 0
-       THEN CAST(sls_sales AS DOUBLE) / CAST(nullif(sls_quantity, 0) AS DOUBLE)
-       ELSE CAST(sls_price AS DOUBLE) END AS price FROM crm_sales_details"""
-CAST_FLAG_SQL = f"""SELECT maintenance AS maintenance_raw,
-  CASE upper(trim(maintenance, {_WS})) WHEN 'YES' THEN true WHEN 'NO' THEN false END AS maintenance
-FROM erp_px_cat_g1v2"""
-DROP_NULL_KEYS_SQL = "SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL"
-CLOSE_VALIDITY_SQL = """SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
-  CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)
-       - INTERVAL 1 DAY AS DATE) AS prd_end_dt
-FROM crm_prd_info"""
-
-
 _SILVER_ROWS = """
   SELECT 'crm_cust_info' AS feed, (SELECT count(*) FROM crm_cust_info) AS rows_in,
     (SELECT count(DISTINCT cst_id) FROM crm_cust_info) AS rows_out
@@ -1096,18 +1043,6 @@ SELECT step_name, status, CAST(2 AS BIGINT) AS entries FROM (VALUES
   ('load_silver_erp_px_cat_g1v2', 'COMPLETED'), ('PROCEDURE_END', 'COMPLETED')) AS t(step_name, status)"""
 
 
-def _publish_gold_sql() -> str:
-    from ledgerline.plans.gold import GOLD_TABLES_SQL
-    return GOLD_TABLES_SQL + """
-SELECT 'dim_customers' AS table_name, count(*) AS row_count FROM dim_customers
-UNION ALL SELECT 'dim_products', count(*) FROM dim_products
-UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
-
-
-# DuckDB statement of publish_gold_layer: rows of each gold table.
-PUBLISH_GOLD_LAYER_SQL = _publish_gold_sql()
-
-
 def _column_profile_sql() -> str:
     from ledgerline.plans.quality import column_profile_sql
     from ledgerline.schemas import BRONZE

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.modeling import assign_surrogate_key, lookup_join
-from ledgerline.plans.gold import GOLD_TABLES_SQL as _G
 
 RUN_DATE = "2025-06-01"
 
@@ -313,12 +312,11 @@ def daily_revenue_anomalies(sales: DataFrame, window_days: int = 28, threshold:
     return out.select("day", "revenue", "mean_28", "std_28", "z")
 
 
-# -- DuckDB statements of the reports (over the feed tables) -------------------
+# -- DuckDB statements of the reports (over the cleaned and the gold tables) -------------------
 
-_SILVER_SALES = _G
 
 # DuckDB statement of sales_by_category_month.
-SALES_BY_CATEGORY_MONTH_SQL = _G + """
+SALES_BY_CATEGORY_MONTH_SQL = """
 SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS month,
   CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
   CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS quantity,
@@ -327,7 +325,7 @@ FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1, 2"""
 
 # DuckDB statement of sales_by_country_year.
-SALES_BY_COUNTRY_YEAR_SQL = _G + """
+SALES_BY_COUNTRY_YEAR_SQL = """
 SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS year,
   CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue, count(*) AS lines,
   count(DISTINCT f.customer_key) AS customers
@@ -335,7 +333,7 @@ FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY 1, 2"""
 
 # DuckDB statement of top_products_by_revenue.
-TOP_PRODUCTS_BY_REVENUE_SQL = _G + """,
+TOP_PRODUCTS_BY_REVENUE_SQL = """WITH
 per AS (SELECT product_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue, count(*) AS lines
         FROM fact_sales WHERE product_key IS NOT NULL GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, per.product_key) AS INTEGER) AS rank,
@@ -344,7 +342,7 @@ FROM per LEFT JOIN dim_products p ON per.product_key = p.product_key
 ORDER BY revenue DESC, per.product_key LIMIT 10"""
 
 # DuckDB statement of top_customers_per_country.
-TOP_CUSTOMERS_PER_COUNTRY_SQL = _G + """,
+TOP_CUSTOMERS_PER_COUNTRY_SQL = """WITH
 per AS (SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
           count(DISTINCT order_number) AS orders
         FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY 1),
@@ -355,14 +353,14 @@ ranked AS (SELECT c.country, CAST(row_number() OVER (PARTITION BY c.country
 SELECT * FROM ranked WHERE rank <= 5"""
 
 # DuckDB statement of customer_lifetime_value.
-CUSTOMER_LIFETIME_VALUE_SQL = _G + """
+CUSTOMER_LIFETIME_VALUE_SQL = """
 SELECT customer_key, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
   count(DISTINCT order_number) AS orders, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
   coalesce(sum(sales_amount), 0) / count(DISTINCT order_number) AS avg_order_value
 FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY 1"""
 
 # DuckDB statement of monthly_cohort_retention.
-MONTHLY_COHORT_RETENTION_SQL = _G + """,
+MONTHLY_COHORT_RETENTION_SQL = """WITH
 act AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month
         FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
 first AS (SELECT customer_key, min(month) AS cohort FROM act GROUP BY 1),
@@ -374,7 +372,7 @@ SELECT counts.cohort, month_offset, cohort_size, active, active / cohort_size AS
 FROM counts JOIN sizes USING (cohort)"""
 
 # DuckDB statement of running_revenue_by_month.
-RUNNING_REVENUE_BY_MONTH_SQL = _G + """,
+RUNNING_REVENUE_BY_MONTH_SQL = """WITH
 monthly AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
               CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
             FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1),
@@ -388,7 +386,7 @@ SELECT month, revenue,
 FROM full_months"""
 
 # DuckDB statement of late_shipment_rate.
-LATE_SHIPMENT_RATE_SQL = _G + """
+LATE_SHIPMENT_RATE_SQL = """
 SELECT p.product_line, CAST(year(f.order_date) AS INTEGER) AS year, count(*) AS lines,
   CAST(sum(CASE WHEN f.ship_date > f.due_date THEN 1 ELSE 0 END) AS BIGINT) AS late_lines,
   sum(CASE WHEN f.ship_date > f.due_date THEN 1 ELSE 0 END) / count(*) AS late_rate
@@ -397,7 +395,7 @@ WHERE f.order_date IS NOT NULL AND f.ship_date IS NOT NULL AND f.due_date IS NOT
 GROUP BY 1, 2"""
 
 # DuckDB statement of customer_age_band_sales.
-CUSTOMER_AGE_BAND_SALES_SQL = _G + """,
+CUSTOMER_AGE_BAND_SALES_SQL = """WITH
 aged AS (SELECT f.*, CASE WHEN c.birthdate IS NULL THEN NULL ELSE
            date_diff('year', c.birthdate, DATE '2025-06-01')
            - CASE WHEN strftime(c.birthdate, '%m%d') > '0601' THEN 1 ELSE 0 END END AS age
@@ -410,14 +408,14 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN 'under_25' WHEN a
 FROM aged GROUP BY 1"""
 
 # DuckDB statement of demographic_sales_mix.
-DEMOGRAPHIC_SALES_MIX_SQL = _G + """
+DEMOGRAPHIC_SALES_MIX_SQL = """
 SELECT c.gender, c.marital_status, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
   count(*) AS lines, count(DISTINCT f.customer_key) AS customers
 FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 WHERE f.customer_key IS NOT NULL GROUP BY 1, 2"""
 
 # DuckDB statement of product_line_margin.
-PRODUCT_LINE_MARGIN_SQL = _G + """,
+PRODUCT_LINE_MARGIN_SQL = """WITH
 t AS (SELECT f.*, p.product_line, p.cost,
         (f.sales_amount IS NOT NULL AND p.cost IS NOT NULL AND f.quantity IS NOT NULL) AS complete
       FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
@@ -429,14 +427,14 @@ SELECT product_line, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
 FROM t GROUP BY 1"""
 
 # DuckDB statement of maintenance_category_sales.
-MAINTENANCE_CATEGORY_SALES_SQL = _G + """
+MAINTENANCE_CATEGORY_SALES_SQL = """
 SELECT p.maintenance, CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue, count(*) AS lines,
   count(DISTINCT f.product_key) AS products
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 WHERE f.product_key IS NOT NULL GROUP BY 1"""
 
 # DuckDB statement of repeat_purchase_interval.
-REPEAT_PURCHASE_INTERVAL_SQL = _G + """,
+REPEAT_PURCHASE_INTERVAL_SQL = """WITH
 d AS (SELECT DISTINCT customer_key, order_date FROM fact_sales
       WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
 g AS (SELECT customer_key, date_diff('day', lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date),
@@ -446,7 +444,7 @@ SELECT customer_key, count(*) AS purchase_dates, avg(gap) AS avg_gap_days,
 FROM g GROUP BY 1 HAVING count(*) >= 2"""
 
 # DuckDB statement of product_co_purchase_pairs.
-PRODUCT_CO_PURCHASE_PAIRS_SQL = _G + """,
+PRODUCT_CO_PURCHASE_PAIRS_SQL = """WITH
 b AS (SELECT DISTINCT order_number, product_key FROM fact_sales WHERE product_key IS NOT NULL),
 p AS (SELECT x.product_key AS product_a, y.product_key AS product_b, count(*) AS orders
       FROM b x JOIN b y ON x.order_number = y.order_number AND x.product_key < y.product_key
@@ -455,7 +453,7 @@ SELECT product_a, product_b, orders,
   orders / (SELECT count(DISTINCT order_number) FROM fact_sales) AS support FROM p"""
 
 # DuckDB statement of customer_revenue_concentration.
-CUSTOMER_REVENUE_CONCENTRATION_SQL = _G + """,
+CUSTOMER_REVENUE_CONCENTRATION_SQL = """WITH
 per AS (SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
         FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY 1),
 r AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_key) AS rk, count(*) OVER () AS n,
@@ -466,7 +464,7 @@ SELECT CAST(ceil(10 * rk / n) AS INTEGER) AS decile, count(*) AS customers,
 FROM r GROUP BY 1"""
 
 # DuckDB statement of new_vs_returning_customers.
-NEW_VS_RETURNING_CUSTOMERS_SQL = _G + """,
+NEW_VS_RETURNING_CUSTOMERS_SQL = """WITH
 f AS (SELECT * FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
 per AS (SELECT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month,
           coalesce(sum(sales_amount), 0) AS rev FROM f GROUP BY 1, 2),
@@ -478,20 +476,20 @@ SELECT month, CAST(sum(CASE WHEN month = first_month THEN 1 ELSE 0 END) AS BIGIN
 FROM per JOIN first USING (customer_key) GROUP BY 1"""
 
 # DuckDB statement of order_totals.
-ORDER_TOTALS_SQL = _SILVER_SALES + """
+ORDER_TOTALS_SQL = """
 SELECT sls_ord_num, count(*) AS lines, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS quantity,
   CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS revenue, min(sls_order_dt) AS order_date,
   max(sls_ship_dt) AS last_ship_date, count(DISTINCT sls_cust_id) AS customers
 FROM s_sales GROUP BY 1"""
 
 # DuckDB statement of basket_size_distribution.
-BASKET_SIZE_DISTRIBUTION_SQL = _SILVER_SALES + """
+BASKET_SIZE_DISTRIBUTION_SQL = """
 SELECT lines, items, count(*) AS orders FROM (
   SELECT sls_ord_num, count(*) AS lines, CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS items
   FROM s_sales GROUP BY 1) GROUP BY 1, 2"""
 
 # DuckDB statement of ship_lead_time_stats.
-SHIP_LEAD_TIME_STATS_SQL = _SILVER_SALES + """
+SHIP_LEAD_TIME_STATS_SQL = """
 SELECT CAST(year(sls_order_dt) AS INTEGER) AS year, count(*) AS lines,
   avg(date_diff('day', sls_order_dt, sls_ship_dt)) AS avg_days,
   CAST(min(date_diff('day', sls_order_dt, sls_ship_dt)) AS INTEGER) AS min_days,
@@ -500,7 +498,7 @@ SELECT CAST(year(sls_order_dt) AS INTEGER) AS year, count(*) AS lines,
 FROM s_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1"""
 
 # DuckDB statement of price_outliers.
-PRICE_OUTLIERS_SQL = _SILVER_SALES + """,
+PRICE_OUTLIERS_SQL = """WITH
 s AS (SELECT * FROM s_sales WHERE sls_prd_key IS NOT NULL AND sls_price > 0),
 m AS (SELECT sls_prd_key, quantile_disc(sls_price, 0.5) AS median_price FROM s GROUP BY 1)
 SELECT sls_ord_num, sls_prd_key, sls_price, any_value(median_price) AS median_price, count(*) AS lines
@@ -509,7 +507,7 @@ WHERE sls_price > 3 * median_price OR sls_price < median_price / 3
 GROUP BY 1, 2, 3"""
 
 # DuckDB statement of daily_revenue_anomalies.
-DAILY_REVENUE_ANOMALIES_SQL = _SILVER_SALES + """,
+DAILY_REVENUE_ANOMALIES_SQL = """WITH
 daily AS (SELECT sls_order_dt AS day, coalesce(sum(sls_sales), 0) AS revenue FROM s_sales
           WHERE sls_order_dt IS NOT NULL GROUP BY 1),
 days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),

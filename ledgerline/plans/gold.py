@@ -89,102 +89,3 @@ def fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFra
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"))
-
-
-_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
-
-# DuckDB statement of the silver tables and the gold star schema as common table
-# expressions (s_customers, s_products, s_sales, s_demographics, s_locations,
-# s_categories, dim_customers, dim_products, fact_sales).  Dimension rows that
-# tie on the key order are numbered by the same extra columns as the Spark
-# plan, so both engines give every row the same surrogate key.
-GOLD_TABLES_SQL = f"""
-WITH s_customers AS (
-  SELECT cst_id, cst_key,
-    trim(cst_firstname, {_WS}) AS cst_firstname, trim(cst_lastname, {_WS}) AS cst_lastname,
-    CASE upper(trim(cst_marital_status, {_WS})) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
-      AS cst_marital_status,
-    CASE upper(trim(cst_gndr, {_WS})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
-    cst_create_date
-  FROM (SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
-          cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
-          cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
-        FROM crm_cust_info WHERE cst_id IS NOT NULL) WHERE rn = 1),
-s_products AS (
-  SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(prd_key, 7) AS prd_key,
-    prd_nm, coalesce(CAST(prd_cost AS BIGINT), 0) AS prd_cost,
-    CASE upper(trim(prd_line, {_WS})) WHEN 'M' THEN 'Mountain' WHEN 'T' THEN 'Touring'
-      WHEN 'R' THEN 'Roads' WHEN 'S' THEN 'Other Sales' ELSE 'n/a' END AS prd_line,
-    prd_start_dt,
-    CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST,
-      prd_id ASC NULLS FIRST) - INTERVAL 1 DAY AS DATE) AS prd_end_dt
-  FROM crm_prd_info),
-s_sales AS (
-  SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-    CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
-      THEN strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d')::DATE END AS sls_order_dt,
-    CASE WHEN sls_ship_dt BETWEEN 10000000 AND 99999999
-      THEN strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d')::DATE END AS sls_ship_dt,
-    CASE WHEN sls_due_dt BETWEEN 10000000 AND 99999999
-      THEN strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d')::DATE END AS sls_due_dt,
-    CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != abs(sls_price * sls_quantity)
-      THEN abs(sls_price * sls_quantity) ELSE sls_sales END AS sls_sales,
-    sls_quantity,
-    CASE WHEN sls_price IS NULL OR sls_price <= 0
-      THEN CAST(sls_sales AS DOUBLE) / CAST(nullif(sls_quantity, 0) AS DOUBLE)
-      ELSE CAST(sls_price AS DOUBLE) END AS sls_price
-  FROM crm_sales_details),
-s_demographics AS (
-  SELECT CASE WHEN starts_with(cid, 'NAS') THEN substring(cid, 4) ELSE cid END AS cid,
-    CASE WHEN bdate <= DATE '2025-06-01' THEN bdate END AS bdate,
-    CASE WHEN upper(trim(gen, {_WS})) IN ('F', 'FEMALE') THEN 'Female'
-         WHEN upper(trim(gen, {_WS})) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
-  FROM erp_cust_az12),
-s_locations AS (
-  SELECT replace(cid, '-', '') AS cid,
-    CASE WHEN upper(trim(cntry, {_WS})) IN ('US', 'USA', 'UNITED STATES', 'UNITED STATES OF AMERICA')
-           THEN 'United States'
-         WHEN upper(trim(cntry, {_WS})) = 'DE' THEN 'Germany'
-         WHEN cntry IS NULL OR trim(cntry, {_WS}) = '' THEN 'n/a'
-         ELSE trim(cntry, {_WS}) END AS cntry
-  FROM erp_loc_a101),
-s_categories AS (
-  SELECT id, cat, subcat,
-    CASE upper(trim(maintenance, {_WS})) WHEN 'YES' THEN true WHEN 'NO' THEN false END AS maintenance
-  FROM erp_px_cat_g1v2),
-customer_rows AS (
-  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-    c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
-    CASE WHEN c.cst_gndr != 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
-    d.bdate AS birthdate, c.cst_create_date AS create_date
-  FROM s_customers c LEFT JOIN s_demographics d ON c.cst_key = d.cid
-    LEFT JOIN s_locations l ON c.cst_key = l.cid),
-dim_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-    country NULLS FIRST, birthdate NULLS FIRST, gender NULLS FIRST) AS BIGINT) AS customer_key, *
-  FROM customer_rows),
-product_rows AS (
-  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-    p.cat_id AS category_id, c.cat AS category, c.subcat AS subcategory, c.maintenance,
-    p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-  FROM s_products p LEFT JOIN s_categories c ON p.cat_id = c.id
-  WHERE p.prd_end_dt IS NULL),
-dim_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-    product_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST) AS BIGINT)
-    AS product_key, *
-  FROM product_rows),
-fact_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-    s.sls_order_dt AS order_date, s.sls_ship_dt AS ship_date, s.sls_due_dt AS due_date,
-    s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-  FROM s_sales s LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
-    LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number)
-"""
-
-# DuckDB statement of the customer dimension.
-DIM_CUSTOMERS_SQL = GOLD_TABLES_SQL + "SELECT * FROM dim_customers"
-# DuckDB statement of the product dimension.
-DIM_PRODUCTS_SQL = GOLD_TABLES_SQL + "SELECT * FROM dim_products"
-# DuckDB statement of the sales fact.
-FACT_SALES_SQL = GOLD_TABLES_SQL + "SELECT * FROM fact_sales"

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions import cleaning as C
 from ledgerline.operators.modeling import as_of_join, assign_surrogate_key, latest_per_key, validity_timeline
 from ledgerline.plans import gold
-from ledgerline.plans.gold import GOLD_TABLES_SQL as _G
 from ledgerline.plans.silver import product_versions
 
 
@@ -75,34 +74,8 @@ def dim_products_literal(literal_products: DataFrame, categories: DataFrame) ->
     return gold.dim_products(literal_products, categories)
 
 
-
-
-_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
-
-# DuckDB statement of product_history_scd2.
-PRODUCT_HISTORY_SCD2_SQL = """
-SELECT prd_id, prd_key AS raw_key, substring(prd_key, 7) AS product_number, prd_start_dt AS valid_from,
-  CAST(lead(prd_start_dt) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to,
-  CAST(row_number() OVER w AS INTEGER) AS version_no, lead(prd_start_dt) OVER w IS NULL AS is_current
-FROM crm_prd_info WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)"""
-
-# DuckDB statement of customer_history_scd2 (the row kept per id and date is the one the Spark plan keeps).
-CUSTOMER_HISTORY_SCD2_SQL = f"""
-WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date
-    ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
-    cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) WHERE rn = 1)
-SELECT cst_id, cst_create_date AS valid_from,
-  CAST(lead(cst_create_date) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to,
-  lead(cst_create_date) OVER w IS NULL AS is_current, cst_key,
-  trim(cst_firstname, {_WS}) AS first_name, trim(cst_lastname, {_WS}) AS last_name,
-  CASE upper(trim(cst_marital_status, {_WS})) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
-    AS marital_status,
-  CASE upper(trim(cst_gndr, {_WS})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender
-FROM one WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date)"""
-
 # DuckDB statement of sales_point_in_time_product.
-SALES_POINT_IN_TIME_PRODUCT_SQL = _G + """,
+SALES_POINT_IN_TIME_PRODUCT_SQL = """WITH
 best AS (SELECT s.sls_prd_key, s.sls_order_dt, arg_max(p.prd_id, (p.prd_start_dt, p.prd_id)) AS prd_id,
            arg_max(p.prd_cost, (p.prd_start_dt, p.prd_id)) AS cost
          FROM (SELECT DISTINCT sls_prd_key, sls_order_dt FROM s_sales) s JOIN s_products p
@@ -113,20 +86,6 @@ SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_ord
   b.prd_id, b.cost
 FROM s_sales s LEFT JOIN best b ON s.sls_prd_key = b.sls_prd_key AND s.sls_order_dt = b.sls_order_dt"""
 
-# DuckDB statement of dim_customers_literal.
-DIM_CUSTOMERS_LITERAL_SQL = _G + """
-SELECT CAST(row_number() OVER (ORDER BY cst_id) AS BIGINT) AS customer_key, cst_id AS customer_id,
-  cst_key AS customer_number, cst_firstname AS first_name, cst_lastname AS last_name,
-  CAST(NULL AS VARCHAR) AS country, cst_marital_status AS marital_status, cst_gndr AS gender,
-  CAST(NULL AS DATE) AS birthdate, cst_create_date AS create_date
-FROM s_customers"""
-
-# DuckDB statement of dim_products_literal.
-DIM_PRODUCTS_LITERAL_SQL = _G.replace(
-    "PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST,\n      prd_id ASC NULLS FIRST",
-    "PARTITION BY prd_key ORDER BY prd_end_dt ASC NULLS FIRST,\n      prd_id ASC NULLS FIRST") + \
-    "SELECT * FROM dim_products"
-
 
 def sales_customer_version(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Each sales line with the customer's attributes as of its order date (type-2 lookup).
@@ -144,21 +103,3 @@ def sales_customer_version(sales: DataFrame, raw_customers: DataFrame) -> DataFr
     return out.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"),
                       F.col("sls_order_dt").alias("order_date"), F.col("valid_from").alias("version_from"),
                       "marital_status", "gender")
-
-
-# DuckDB statement of sales_customer_version.
-SALES_CUSTOMER_VERSION_SQL = _G + f""",
-one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date
-    ORDER BY cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST,
-    cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL AND cst_create_date IS NOT NULL) WHERE rn = 1),
-v AS (SELECT cst_id, cst_create_date AS valid_from, lead(cst_create_date) OVER (PARTITION BY cst_id
-        ORDER BY cst_create_date) AS next_from,
-      CASE upper(trim(cst_marital_status, {_WS})) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
-        AS marital_status,
-      CASE upper(trim(cst_gndr, {_WS})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender
-    FROM one)
-SELECT s.sls_ord_num AS order_number, s.sls_cust_id AS customer_id, s.sls_order_dt AS order_date,
-  v.valid_from AS version_from, v.marital_status, v.gender
-FROM s_sales s LEFT JOIN v ON s.sls_cust_id = v.cst_id AND s.sls_order_dt >= v.valid_from
-  AND (v.next_from IS NULL OR s.sls_order_dt < v.next_from)"""

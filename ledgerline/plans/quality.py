@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import cleaning as C
 from ledgerline.operators.modeling import lookup_join
-from ledgerline.plans.gold import GOLD_TABLES_SQL as _G
 from ledgerline.plans.silver import product_versions
 
 RUN_DATE = "2025-06-01"
@@ -375,14 +374,13 @@ def fact_row_inflation_check(sales: DataFrame, dim_customers: DataFrame, dim_pro
              .where(F.col("fact_rows") > F.col("sales_rows")))
 
 
-# -- DuckDB statements of the diagnostics (over the feed tables) -----------------
-
+# -- DuckDB statements of the diagnostics (over the cleaned and the gold tables) -----------------
 
 
 _WS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
 
 # DuckDB statement of orphan_sales.
-ORPHAN_SALES_SQL = _G + """,
+ORPHAN_SALES_SQL = """WITH
 f AS (SELECT s.*,
         (sls_cust_id IS NULL OR NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_id = s.sls_cust_id)) AS no_c,
         (sls_prd_key IS NULL OR NOT EXISTS (SELECT 1 FROM s_products p WHERE p.prd_key = s.sls_prd_key)) AS no_p
@@ -408,18 +406,6 @@ k AS (SELECT column_name, CASE WHEN d IS NULL THEN 'null' WHEN d <= 0 THEN 'not_
         WHEN try_strptime(CAST(d AS VARCHAR), '%Y%m%d') IS NULL THEN 'impossible' END AS defect FROM v)
 SELECT column_name, defect, count(*) AS rows FROM k WHERE defect IS NOT NULL GROUP BY 1, 2"""
 
-# DuckDB statement of sales_amount_repairs.
-SALES_AMOUNT_REPAIRS_SQL = """
-WITH t AS (SELECT sls_sales AS raw,
-  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != abs(sls_price * sls_quantity)
-       THEN abs(sls_price * sls_quantity) ELSE sls_sales END AS clean,
-  (sls_price IS NULL OR sls_price <= 0) AS derived FROM crm_sales_details)
-SELECT CASE WHEN clean IS DISTINCT FROM raw AND derived THEN 'both'
-            WHEN clean IS DISTINCT FROM raw THEN 'amount_recomputed'
-            WHEN derived THEN 'price_derived' ELSE 'none' END AS repair,
-  count(*) AS rows, CAST(coalesce(sum(raw), 0) AS BIGINT) AS raw_amount_total,
-  CAST(coalesce(sum(clean), 0) AS BIGINT) AS clean_amount_total
-FROM t GROUP BY 1"""
 
 # DuckDB statement of duplicate_customer_versions.
 DUPLICATE_CUSTOMER_VERSIONS_SQL = """
@@ -435,19 +421,9 @@ SELECT p.cst_id, CAST(rows AS BIGINT) AS rows, CAST(rows - distinct_rows AS BIGI
   CASE WHEN latest_date IS NULL THEN distinct_rows > 1 ELSE coalesce(at_latest, 0) >= 2 END AS tied
 FROM p LEFT JOIN l ON p.cst_id = l.cst_id WHERE rows > 1"""
 
-# DuckDB statement of country_value_mapping.
-COUNTRY_VALUE_MAPPING_SQL = f"""
-SELECT cntry AS raw_value,
-  CASE WHEN upper(trim(cntry, {_WS})) IN ('US', 'USA', 'UNITED STATES', 'UNITED STATES OF AMERICA')
-         THEN 'United States'
-       WHEN upper(trim(cntry, {_WS})) = 'DE' THEN 'Germany'
-       WHEN cntry IS NULL OR trim(cntry, {_WS}) = '' THEN 'n/a'
-       ELSE trim(cntry, {_WS}) END AS clean_value,
-  count(*) AS rows
-FROM erp_loc_a101 GROUP BY cntry"""
 
 # DuckDB statement of customer_location_conflicts.
-CUSTOMER_LOCATION_CONFLICTS_SQL = _G + """
+CUSTOMER_LOCATION_CONFLICTS_SQL = """
 SELECT cid, list_sort(list_distinct(list(cntry))) AS countries, count(*) AS rows
 FROM s_locations GROUP BY cid HAVING count(DISTINCT cntry) >= 2"""
 
@@ -458,14 +434,14 @@ SELECT cid, CASE WHEN starts_with(cid, 'NAS') THEN substring(cid, 4) ELSE cid EN
 FROM erp_cust_az12 WHERE bdate > DATE '2025-06-01' GROUP BY cid, bdate"""
 
 # DuckDB statement of gender_source_agreement.
-GENDER_SOURCE_AGREEMENT_SQL = _G + """
+GENDER_SOURCE_AGREEMENT_SQL = """
 SELECT c.cst_gndr AS crm_gender, d.gen AS erp_gender,
   CASE WHEN c.cst_gndr != 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS final_gender,
   count(*) AS pairs
 FROM s_customers c LEFT JOIN s_demographics d ON c.cst_key = d.cid GROUP BY 1, 2, 3"""
 
 # DuckDB statement of conformed_customer_keys.
-CONFORMED_CUSTOMER_KEYS_SQL = _G + """
+CONFORMED_CUSTOMER_KEYS_SQL = """
 SELECT c.cst_id, c.cst_key,
   (SELECT count(*) FROM s_demographics d WHERE d.cid = c.cst_key) AS demographic_rows,
   (SELECT count(*) FROM s_locations l WHERE l.cid = c.cst_key) AS location_rows,
@@ -474,7 +450,7 @@ SELECT c.cst_id, c.cst_key,
 FROM s_customers c"""
 
 # DuckDB statement of erp_key_match_diagnosis.
-ERP_KEY_MATCH_DIAGNOSIS_SQL = _G + f""",
+ERP_KEY_MATCH_DIAGNOSIS_SQL = f"""WITH
 k AS (SELECT 'erp_cust_az12' AS feed, cid, count(*) AS rows FROM s_demographics GROUP BY 2
       UNION ALL SELECT 'erp_loc_a101', cid, count(*) FROM s_locations GROUP BY 2),
 u AS (SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.cst_key = k.cid))
@@ -497,7 +473,7 @@ SELECT DISTINCT prd_key, prd_id, problem FROM (
   UNION ALL SELECT prd_key, prd_id, 'closed_last' FROM t WHERE last AND e IS NOT NULL)"""
 
 # DuckDB statement of category_coverage.
-CATEGORY_COVERAGE_SQL = _G + """,
+CATEGORY_COVERAGE_SQL = """WITH
 u AS (SELECT cat_id AS code, count(DISTINCT prd_key) AS products, 0 AS lookup_rows FROM s_products GROUP BY 1
       UNION ALL SELECT id, 0, count(*) FROM s_categories GROUP BY 1),
 t AS (SELECT code, CAST(sum(products) AS BIGINT) AS products, CAST(sum(lookup_rows) AS BIGINT) AS lookup_rows
@@ -507,7 +483,7 @@ SELECT code, products, lookup_rows,
        ELSE 'unused' END AS status FROM t"""
 
 # DuckDB statement of product_key_match_diagnosis.
-PRODUCT_KEY_MATCH_DIAGNOSIS_SQL = _G + f""",
+PRODUCT_KEY_MATCH_DIAGNOSIS_SQL = f"""WITH
 k AS (SELECT sls_prd_key, count(*) AS lines FROM s_sales WHERE sls_prd_key IS NOT NULL GROUP BY 1),
 u AS (SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM s_products p WHERE p.prd_key = k.sls_prd_key))
 SELECT sls_prd_key,
@@ -518,7 +494,7 @@ SELECT sls_prd_key,
 FROM u"""
 
 # DuckDB statement of fact_row_inflation_check.
-FACT_ROW_INFLATION_CHECK_SQL = _G + """,
+FACT_ROW_INFLATION_CHECK_SQL = """WITH
 g AS (SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_cust_id AS customer_id,
         count(*) AS sales_rows FROM s_sales GROUP BY ALL),
 mc AS (SELECT customer_id, count(*) AS n FROM dim_customers GROUP BY 1),

@@ -104,84 +104,3 @@ SILVER_STEPS = (
     ("erp_loc_a101", silver_locations),
     ("erp_px_cat_g1v2", silver_categories),
 )
-
-_WS = "' ' || chr(9) || chr(13) || chr(10) || chr(160)"
-
-# DuckDB statement of silver_customers' rows (load time left out; the kept row on ties is open).
-SILVER_CUSTOMERS_SQL = f"""
-WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL)
-SELECT cst_id, cst_key,
-  trim(cst_firstname, {_WS}) AS cst_firstname,
-  trim(cst_lastname, {_WS}) AS cst_lastname,
-  CASE upper(trim(cst_marital_status, {_WS})) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'n/a' END
-    AS cst_marital_status,
-  CASE upper(trim(cst_gndr, {_WS})) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
-  cst_create_date
-FROM ranked WHERE rn = 1
-"""
-
-_PRODUCT_SELECT = f"""
-SELECT prd_id,
-  replace(substring(prd_key, 1, 5), '-', '_') AS cat_id,
-  substring(prd_key, 7) AS prd_key,
-  prd_nm,
-  coalesce(CAST(prd_cost AS BIGINT), 0) AS prd_cost,
-  CASE upper(trim(prd_line, {_WS})) WHEN 'M' THEN 'Mountain' WHEN 'T' THEN 'Touring'
-    WHEN 'R' THEN 'Roads' WHEN 'S' THEN 'Other Sales' ELSE 'n/a' END AS prd_line,
-  prd_start_dt,
-  CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY {{order}}) - INTERVAL 1 DAY AS DATE) AS prd_end_dt
-FROM crm_prd_info
-"""
-
-# DuckDB statement of silver_products' rows (load time left out).
-SILVER_PRODUCTS_SQL = _PRODUCT_SELECT.format(order="prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST")
-# DuckDB statement of the literal-order product cleaning (versions ordered by raw end date).
-SILVER_PRODUCTS_LITERAL_SQL = _PRODUCT_SELECT.format(order="prd_end_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST")
-
-
-def _date_sql(c: str) -> str:
-    return (f"CASE WHEN {c} BETWEEN 10000000 AND 99999999 "
-            f"THEN strptime(CAST({c} AS VARCHAR), '%Y%m%d')::DATE END AS {c}")
-
-
-# DuckDB statement of silver_sales' rows (load time left out).
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-  {_date_sql('sls_order_dt')}, {_date_sql('sls_ship_dt')}, {_date_sql('sls_due_dt')},
-  CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != abs(sls_price * sls_quantity)
-       THEN abs(sls_price * sls_quantity) ELSE sls_sales END AS sls_sales,
-  sls_quantity,
-  CASE WHEN sls_price IS NULL OR sls_price <= 0
-       THEN CAST(sls_sales AS DOUBLE) / CAST(nullif(sls_quantity, 0) AS DOUBLE)
-       ELSE CAST(sls_price AS DOUBLE) END AS sls_price
-FROM crm_sales_details
-"""
-
-# DuckDB statement of silver_demographics' rows (load time left out).
-SILVER_DEMOGRAPHICS_SQL = f"""
-SELECT CASE WHEN starts_with(cid, 'NAS') THEN substring(cid, 4) ELSE cid END AS cid,
-  CASE WHEN bdate <= DATE '2025-06-01' THEN bdate END AS bdate,
-  CASE WHEN upper(trim(gen, {_WS})) IN ('F', 'FEMALE') THEN 'Female'
-       WHEN upper(trim(gen, {_WS})) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
-FROM erp_cust_az12
-"""
-
-# DuckDB statement of silver_locations' rows (load time left out).
-SILVER_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid,
-  CASE WHEN upper(trim(cntry, {_WS})) IN ('US', 'USA', 'UNITED STATES', 'UNITED STATES OF AMERICA')
-         THEN 'United States'
-       WHEN upper(trim(cntry, {_WS})) = 'DE' THEN 'Germany'
-       WHEN cntry IS NULL OR trim(cntry, {_WS}) = '' THEN 'n/a'
-       ELSE trim(cntry, {_WS}) END AS cntry
-FROM erp_loc_a101
-"""
-
-# DuckDB statement of silver_categories' rows (load time left out).
-SILVER_CATEGORIES_SQL = f"""
-SELECT id, cat, subcat,
-  CASE upper(trim(maintenance, {_WS})) WHEN 'YES' THEN true WHEN 'NO' THEN false END AS maintenance
-FROM erp_px_cat_g1v2
-"""

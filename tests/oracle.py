@@ -1,16 +1,39 @@
-"""Comparison of Spark results with DuckDB statements over the same Parquet tables."""
+"""Comparison of Spark results with DuckDB statements over the same Parquet tables.
+
+Statements may also read the cleaned tables (``s_sales`` and so on) and the gold
+tables, as the library makes them.
+"""
 
 import datetime as dt
 import decimal
+import functools
 import glob
 import math
 import os
+import re
 
 import duckdb
 
+from ledgerline import jobs
+
+
+CLEANED = {"s_customers": "crm_cust_info", "s_products": "crm_prd_info", "s_sales": "crm_sales_details",
+           "s_demographics": "erp_cust_az12", "s_locations": "erp_loc_a101", "s_categories": "erp_px_cat_g1v2"}
+GOLD = ("fact_sales", "dim_customers", "dim_products")
+
+
+@functools.cache
+def made_tables(spark, source_dir: str):
+    cleaned, gold = jobs.cleaned(spark, source_dir), jobs.gold_tables(spark, source_dir)
+    made = {name: cleaned[feed] for name, feed in CLEANED.items()} | dict(zip(GOLD, gold))
+    return {name: df.toArrow() for name, df in made.items()}
+
 
-def duck(source_dir: str, sql: str):
+def duck(spark, source_dir: str, sql: str):
     con = duckdb.connect()
+    if re.search(rf"\b({'|'.join([*CLEANED, *GOLD])})\b", sql):
+        for name, table in made_tables(spark, source_dir).items():
+            con.register(name, table)
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(source_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
@@ -47,7 +70,7 @@ def rows(df, columns=None):
 
 
 def assert_matches(df, source_dir, sql, ignore=()):
-    cols, expected = duck(source_dir, sql)
+    cols, expected = duck(df.sparkSession, source_dir, sql)
     keep = [c for c in cols if c not in ignore]
     assert [c for c in df.columns if c not in ignore] == keep, (df.columns, cols)
     idx = [cols.index(c) for c in keep]

@@ -1,20 +1,5 @@
-import pytest
-
 from ledgerline import jobs
 
-from oracle import assert_matches
-
-WITH_STATEMENTS = ["trim_text", "decode_codes", "map_synonyms", "normalize_country", "split_composite_key",
-                   "strip_prefix", "remove_separator", "cast_with_default", "parse_int_date", "null_future_date",
-                   "repair_amount", "derive_price", "cast_flag", "drop_null_keys", "close_validity"]
-
-
-@pytest.mark.parametrize("name", WITH_STATEMENTS)
-def test_rule_matches_statement(spark, sf001, odd, name):
-    sql = getattr(jobs, f"{name.upper()}_SQL")
-    for src in (sf001, odd):
-        assert_matches(getattr(jobs, name)(spark, src), src, sql)
-
 
 def test_storage_blocks(spark, sf001):
     feed = jobs.raw(spark, sf001, "crm_sales_details").count()

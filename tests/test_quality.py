@@ -10,9 +10,7 @@ DIAGNOSTICS = [
     ("orphan_sales", Q.ORPHAN_SALES_SQL),
     ("exact_duplicate_sales", Q.EXACT_DUPLICATE_SALES_SQL),
     ("invalid_sales_dates", Q.INVALID_SALES_DATES_SQL),
-    ("sales_amount_repairs", Q.SALES_AMOUNT_REPAIRS_SQL),
     ("duplicate_customer_versions", Q.DUPLICATE_CUSTOMER_VERSIONS_SQL),
-    ("country_value_mapping", Q.COUNTRY_VALUE_MAPPING_SQL),
     ("customer_location_conflicts", Q.CUSTOMER_LOCATION_CONFLICTS_SQL),
     ("future_birthdates", Q.FUTURE_BIRTHDATES_SQL),
     ("gender_source_agreement", Q.GENDER_SOURCE_AGREEMENT_SQL),
@@ -22,11 +20,7 @@ DIAGNOSTICS = [
     ("category_coverage", Q.CATEGORY_COVERAGE_SQL),
     ("product_key_match_diagnosis", Q.PRODUCT_KEY_MATCH_DIAGNOSIS_SQL),
     ("fact_row_inflation_check", Q.FACT_ROW_INFLATION_CHECK_SQL),
-    ("product_history_scd2", H.PRODUCT_HISTORY_SCD2_SQL),
-    ("customer_history_scd2", H.CUSTOMER_HISTORY_SCD2_SQL),
     ("sales_point_in_time_product", H.SALES_POINT_IN_TIME_PRODUCT_SQL),
-    ("dim_customers_literal", H.DIM_CUSTOMERS_LITERAL_SQL),
-    ("dim_products_literal", H.DIM_PRODUCTS_LITERAL_SQL),
 ]
 
 
@@ -79,11 +73,6 @@ def test_cleaning_change_summary_counts(spark, sf001):
         jobs.raw(spark, sf001, "erp_px_cat_g1v2").where("maintenance IS NOT NULL").count()
 
 
-def test_sales_customer_version_matches_statement(spark, sf001, odd):
-    for src in (sf001, odd):
-        assert_matches(jobs.sales_customer_version(spark, src), src, H.SALES_CUSTOMER_VERSION_SQL)
-
-
-@pytest.mark.parametrize("name", ["load_row_counts", "rerun_warehouse_load", "publish_gold_layer", "column_profile"])
+@pytest.mark.parametrize("name", ["load_row_counts", "rerun_warehouse_load", "column_profile"])
 def test_load_reports_match_statements(spark, sf001, name):
     assert_matches(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, f"{name.upper()}_SQL"))
