@@ -28,7 +28,7 @@ class AuditLog:
         self.wh = wh
         self.procedure = procedure
         self.layer = layer
-        wh.ensure_table(layer, LOG_TABLE, PROCEDURE_LOGS, comment="Procedure execution logs")
+        wh.ensure_table(layer, LOG_TABLE, PROCEDURE_LOGS, comment="What each load step did, one row for each event")
         self.started = None
 
     def _append(self, step: str, status: str, rows: int | None, message: str,
@@ -43,15 +43,15 @@ class AuditLog:
 
     def start(self, run_date: str) -> None:
         self.started = time.time()
-        self._append("PROCEDURE_START", "RUNNING", None, f"Starting procedure execution for date: {run_date}")
+        self._append("PROCEDURE_START", "RUNNING", None, f"silver load as of {run_date}")
 
     def end(self) -> None:
         seconds = int(time.time() - (self.started or time.time()))
         self._append("PROCEDURE_END", "COMPLETED", None,
-                     f"Procedure completed successfully in {seconds} seconds")
+                     f"all steps done after {seconds} s")
 
     def completed(self, step: str, rows: int, seconds: int) -> None:
-        self._append(step, "COMPLETED", rows, f"Successfully loaded {rows} records in {seconds} seconds")
+        self._append(step, "COMPLETED", rows, f"{rows} rows written in {seconds} s")
 
     def failed(self, step: str | None, error: BaseException) -> None:
         name = step or "UNKNOWN_STEP"
