@@ -680,6 +680,16 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity.customer_identity_clusters(s["crm_cust_info"], s["erp_cust_az12"])
 
 
+def merged_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person with the orders and revenue of all its customer ids; the mapping of ids is stored."""
+    from ledgerline.plans import identity
+    t = cleaned(spark, source_dir)
+    clusters = identity.customer_identity_clusters(t["crm_cust_info"], t["erp_cust_az12"])
+    wh = warehouse_for(spark, source_dir, "persons")
+    wh.full_refresh(identity.persons_of_customers(t["crm_cust_info"], clusters), "silver", "customer_persons")
+    return identity.merged_customer_records(t["crm_cust_info"], t["crm_sales_details"], wh.table("silver", "customer_persons"))
+
+
 def fuzzy_customer_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose names differ only by typos, accents or spelling."""
     from ledgerline.plans import identity

@@ -152,3 +152,23 @@ def test_heavy_hitters_function(spark, share):
                                "sls_prd_key string")
     got = {r.sls_prd_key for r in approx.heavy_hitter_products(df, 0.02).collect()}
     assert got == {"A", "B"}
+
+
+def test_merged_records_take_the_latest_known_values(spark):
+    import datetime as dt
+    customers = spark.createDataFrame([
+        (1, "Ann", "Lee", "n/a", "Female", dt.date(2020, 1, 1)), (2, "", "Li", "Married", "n/a", dt.date(2021, 1, 1)), (3, None, None, "n/a", "n/a", None)],
+        "cst_id long, cst_firstname string, cst_lastname string, cst_marital_status string, cst_gndr string, cst_create_date date")
+    clusters = spark.createDataFrame([(1, 1, 2), (2, 1, 2)], "cst_id long, cluster_id long, cluster_size long")
+    sales = spark.createDataFrame([("A", 1, 5), ("A", 2, 5), ("B", 2, None), ("C", 9, 7)], "sls_ord_num string, sls_cust_id long, sls_sales long")
+    merged = identity.merged_customer_records(customers, sales, identity.persons_of_customers(customers, clusters))
+    assert sorted(map(tuple, merged.collect())) == [(1, 2, "Ann", "Li", "Married", "Female", 2, 10), (3, 1, None, None, "n/a", "n/a", 0, 0)]
+
+
+def test_long_quoted_fields_parse_unchanged(spark):
+    """A made-up record with a megabyte of text and many doubled quotes."""
+    from ledgerline.sources import landing
+    values = ["a" * 1_000_000 + ",\n", '"' * 100_000, "", "plain"]
+    raw = ",".join('"' + v.replace('"', '""') + '"' if v and v != "plain" else v for v in values)
+    row = spark.createDataFrame([(raw,)], "raw string").select(landing.split_fields(landing.F.col("raw")).alias("f"), landing.F.col("raw").rlike(landing.WELL_FORMED).alias("ok")).first()
+    assert row.ok and row.f == [v or None for v in values]
