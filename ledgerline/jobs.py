@@ -1015,10 +1015,9 @@ def publish_view(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.plans.gold import fact_sales as resolve
     wh = loaded_warehouse(spark, source_dir)
     view = resolve(wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"),
-                   wh.table("gold", "dim_products"), wh.written.get(("gold", "dim_customers")),
-                   wh.written.get(("gold", "dim_products")))
+                   wh.table("gold", "dim_products"))
     wh.publish_view("gold", "fact_sales_view", view)
-    return spark.table(f"{wh.database('gold')}__fact_sales_view")
+    return wh.table("gold", "fact_sales_view")
 
 
 def write_if_empty(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -169,8 +169,9 @@ class Warehouse:
         session.catalog.dropTempView(view)
 
     def publish_view(self, layer: str, name: str, df: DataFrame) -> None:
-        """Expose a DataFrame under the layer's name for this session."""
-        df.createOrReplaceTempView(f"{self.database(layer)}__{name}")
+        """Store ``df`` and expose it as a view of the layer, which lasts as long as the catalog does."""
+        self.full_refresh(df, layer, f"{name}_rows")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS SELECT * FROM {self.name(layer, f'{name}_rows')}")
 
 
 def stamp_load_time(df: DataFrame, at=None, column: str = "dwh_create_date") -> DataFrame:
