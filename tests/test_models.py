@@ -94,15 +94,28 @@ def test_identity_clusters_match_union_find(spark, sf001):
 
 
 def test_fuzzy_duplicates_on_made_up_names(spark):
-    # Names made up for the test: an accent, a typo and a case change of one person, plus a stranger.
-    rows = [(1, "CS1", "José", "Pérez"), (2, "CS2", "Jose", "Perez"), (3, "CS3", "Josee", "Peres"),
-            (4, "CS4", " JOSE ", "perez"), (5, "CS5", "Anna", "Schmidt")]
+    # Names made up for the test.
+    names = ["José Pérez", "Jose Perez", "Josee Peres", " JOSE  perez", "Anna Schmidt", "Robert Smith", "Ruppertoe Smythe", "Ruppertoe Smithe",
+             "Katherine Jones", "Catherine Jones", "Иван Петров", "Иван Петров", "Stephan Moore", "Stefan Moore", "Lia Berg", "Lea Berg", "Lia Berg", None]
+    rows = [(i, f"CS{i}", *(n.rsplit(" ", 1) if n else (None, "Jones"))) for i, n in enumerate(names, 1)]
     customers = spark.createDataFrame(rows, "cst_id long, cst_key string, cst_firstname string, cst_lastname string")
-    demo = spark.createDataFrame([("CS1", None)], "cid string, bdate date")
-    loc = spark.createDataFrame([("CS1", "Spain")], "cid string, cntry string")
-    out = {r.cst_id: r for r in identity.fuzzy_customer_duplicates(customers, demo, loc).collect()}
-    assert set(out) == {1, 2, 3, 4}
-    assert {r.duplicate_of for r in out.values()} == {1}
+    # Lia (15) and Lea (16) were born on different days; the second Lia's birth date is unknown.
+    births = spark.createDataFrame([("CS15", "1980-01-01"), ("CS16", "1990-01-01"), ("CS9", "1970-05-05"), ("CS10", "1970-05-05")], "cid string, b string")
+    places = spark.createDataFrame([("CS1", "Spain"), ("CS2", "Spain")], "cid string, cntry string")
+    found = identity.fuzzy_customer_duplicates(customers, births.select("cid", F.to_date("b").alias("bdate")), places).collect()
+    assert sorted((r.cst_id, r.duplicate_of, r.name_distance) for r in found) == [
+        (2, 1, 0), (3, 1, 2), (4, 1, 0), (8, 7, 1), (10, 9, 1), (12, 11, 0), (14, 13, 2), (17, 15, 0), (17, 16, 1)]
+    assert {(r.cst_id, r.same_country) for r in found if r.duplicate_of == 1} == {(2, True), (3, False), (4, False)}
+
+
+def test_similar_names_match_a_comparison_of_all_pairs(spark, sf001):
+    s = jobs.cleaned(spark, sf001)["crm_cust_info"]
+    name = F.concat_ws(" ", identity.fold_name("cst_firstname"), identity.fold_name("cst_lastname"))
+    some = s.select(name.alias("name")).distinct().orderBy(F.length("name").desc(), "name").limit(300)
+    typos = some.select(F.explode(F.array("name", F.concat(F.lit("x"), "name"), F.expr("substring(name, 3)"), F.overlay("name", F.lit("qq"), 2, 2), F.concat("name", F.lit("yz")))).alias("name"))
+    names = typos.union(spark.createDataFrame([("a",), ("b",), ("ab",), ("",), ("cab",)], "name string")).distinct()
+    pairs = names.alias("a").crossJoin(names.alias("b")).where("a.name != b.name and levenshtein(a.name, b.name, 2) >= 0")
+    assert {(r.name, r.other) for r in identity.similar_names(names, 2).collect()} == {tuple(r) for r in pairs.collect()}
 
 
 def test_gender_model_beats_majority(spark, sf001):
