@@ -117,10 +117,15 @@ def validity_timeline(versions: DataFrame, key: str, start: str, end: str, rank:
     wins.  Segment bounds are the starts and the day after each end; each
     segment ``[__from, __to)`` (``__to`` NULL: open) carries the winner's
     ``payload``.  Built from the versions alone, so an as-of lookup needs one
-    range join and at most one segment matches a day.
+    range join and at most one segment matches a day.  Of versions with the same
+    key and range only the winner is compared further, so the work for a key
+    that holds many versions is bounded by the days they span.
     """
     v = versions.where(F.col(key).isNotNull() & F.col(start).isNotNull() &
                        (F.col(end).isNull() | (F.col(end) >= F.col(start))))
+    ranked = F.struct(*[F.col(c).alias(f"__r{i}") for i, c in enumerate(rank)],
+                      *[F.col(c).alias(f"__p{i}") for i, c in enumerate(payload)])
+    v = v.groupBy(key, start, end).agg(F.max(ranked).alias("__version"))
     bounds = (v.select(key, F.col(start).alias("__b"))
                .unionByName(v.where(F.col(end).isNotNull()).select(key, F.date_add(F.col(end), 1).alias("__b")))
                .distinct())
@@ -129,9 +134,7 @@ def validity_timeline(versions: DataFrame, key: str, start: str, end: str, rank:
     cover = (segments.join(v.withColumnRenamed(key, "__vk"), F.col(key) == F.col("__vk"))
                      .where((F.col(start) <= F.col("__from")) &
                             (F.col(end).isNull() | (F.col(end) >= F.col("__from")))))
-    ranked = F.struct(*[F.col(c).alias(f"__r{i}") for i, c in enumerate(rank)],
-                      *[F.col(c).alias(f"__p{i}") for i, c in enumerate(payload)])
-    best = cover.groupBy(key, "__from", "__to").agg(F.max(ranked).alias("__w"))
+    best = cover.groupBy(key, "__from", "__to").agg(F.max("__version").alias("__w"))
     return best.select(key, "__from", "__to", *[F.col(f"__w.__p{i}").alias(c) for i, c in enumerate(payload)])
 
 

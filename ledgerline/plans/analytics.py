@@ -205,9 +205,14 @@ def repeat_purchase_interval(fact: DataFrame) -> DataFrame:
 
 
 def product_co_purchase_pairs(fact: DataFrame, min_orders: int = 2) -> DataFrame:
-    """Pairs of products bought in the same order, in at least ``min_orders`` orders, with support."""
+    """Pairs of products bought in the same order, in at least ``min_orders`` orders, with support.
+
+    Products found in fewer orders can't be in such a pair and are left out before orders are paired up.
+    """
     baskets = (fact.where(F.col("product_key").isNotNull())
                    .select("order_number", "product_key").distinct())
+    common = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_orders)
+    baskets = baskets.join(common, "product_key", "left_semi")
     a = baskets.select("order_number", F.col("product_key").alias("product_a"))
     b = baskets.select("order_number", F.col("product_key").alias("product_b"))
     pairs = (a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))

@@ -139,7 +139,7 @@ def load_bronze_from_landing(wh: Warehouse, records: DataFrame) -> DataFrame:
     rejected = [landing.rejected_records(landing.parse_feed(stored, feed)) for feed in FEEDS]
     from functools import reduce
     wh.full_refresh(reduce(DataFrame.unionByName, rejected), "bronze", "quarantine", QUARANTINE)
-    present = stored.where(F.col("line_no") != 1).select("feed").distinct()
+    present = stored.select("feed").distinct()
     bad = wh.table("bronze", "quarantine").groupBy("feed").agg(F.count(F.lit(1)).alias("rows_rejected"))
     spark = wh.spark
     good = spark.createDataFrame(list(loaded.items()), "feed string, rows_loaded bigint")

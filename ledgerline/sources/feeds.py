@@ -62,13 +62,17 @@ def csv_load_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
     return csv_load_typed(spark, path, schema, multiline=True)
 
 
-def read_csv_feeds(spark: SparkSession, landing_dir: str, multiline_feeds=FEEDS) -> dict[str, DataFrame]:
+# Feeds whose texts may hold line breaks.
+TEXT_FEEDS = tuple(f for f in FEEDS if f != "crm_sales_details")
+
+
+def read_csv_feeds(spark: SparkSession, landing_dir: str, multiline_feeds=TEXT_FEEDS) -> dict[str, DataFrame]:
     """The six feeds as CSV files ``<landing_dir>/<crm|erp>/<feed>.csv``, typed by position.
 
-    Feeds in ``multiline_feeds`` (all by default, since names and countries
+    Feeds in ``multiline_feeds`` (by default all with names or countries, which
     may hold quoted line breaks) are read allowing line breaks inside quotes;
-    such a file is read by one task, so large feeds should arrive as many
-    files.
+    such a file is read by one task, so large ones should arrive as many
+    files.  A file of sales lines, the largest feed, is split over many tasks.
     """
     out = {}
     for feed in FEEDS:

@@ -1,5 +1,11 @@
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerline import jobs
 from ledgerline.sources import landing
+from ledgerline.streaming.ingest import LandingIngest, landing_stream
 
 
 def _rows(df, key):
@@ -24,20 +30,22 @@ def test_stream_daily_revenue_counts_each_line_once(spark, sf001):
     assert daily.agg({"revenue": "sum"}).first()[0] == typed.agg({"sls_sales": "sum"}).first()[0]
 
 
-def test_two_batches_equal_one_pass(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from ledgerline.streaming.ingest import LandingIngest, landing_stream
-
+@pytest.mark.parametrize("late_first", [False, True])
+def test_two_batches_equal_one_pass(spark, sf001, tmp_path, late_first):
     records = jobs.landing_records(spark, sf001)
     cut = records.agg(F.percentile(F.unix_micros("arrived_at"), 0.5)).first()[0]
+    late = F.unix_micros("arrived_at") > cut
     folder = str(tmp_path / "landing")
-    records.where(F.unix_micros("arrived_at") <= cut).coalesce(1).write.parquet(folder + "/a")
-    records.where(F.unix_micros("arrived_at") > cut).coalesce(1).write.parquet(folder + "/b")
+    for name, part in (("a", late if late_first else ~late), ("b", ~late if late_first else late)):
+        records.where(part).coalesce(1).write.parquet(f"{folder}/{name}")
+    for file in (tmp_path / "landing" / "a").glob("*.parquet"):
+        os.utime(file, (1, 1))
     wh = jobs.warehouse_for(spark, sf001, "two_batches")
     ingest = LandingIngest(wh)
     ingest.run(landing_stream(spark, folder + "/*", max_files_per_batch=1), str(tmp_path / "ck")).awaitTermination()
-    assert wh.fresh("bronze", "ingested_keys").select("ingest_batch").distinct().count() == 2
+    first = wh.fresh("bronze", "ingested_keys").where("ingest_batch = 0").agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+    assert (first > cut) == late_first
     once = jobs.run_landing_ingest(spark, sf001)
     assert _rows(ingest.feed_counts(), ["feed"]) == _rows(once.feed_counts(), ["feed"])
-    assert _rows(ingest.deliveries(), ["file_name", "line_no"]) == _rows(once.deliveries(), ["file_name", "line_no"])
+    for result, key in (("deliveries", ["file_name", "line_no"]), ("quarantined", ["file_name", "line_no"]), ("daily_sales", ["day"])):
+        assert _rows(getattr(ingest, result)(), key) == _rows(getattr(once, result)(), key)
