@@ -75,22 +75,19 @@ def mark_copies(documents: DataFrame, digest=digest_text) -> DataFrame:
         session.conf.set(name, value)
     remember(session.readStream.schema(arrivals.schema).parquet(f"{folder}/arrivals"), f"{folder}/state")
     groups = keep(remembered(spark, f"{folder}/state"))
-    _compare_bytes(documents.select("doc_id", plain.alias("plain"), digest(plain).alias("digest")), groups.where("group_size > 1"))
+    _compare_bytes(documents.select(digest(plain).alias("digest"), plain.alias("plain")))
     return arrivals.join(groups.drop("file"), "digest").select("doc_id", F.col("digest").alias("text_sha256"), "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 
-def _compare_bytes(texts: DataFrame, groups: DataFrame) -> None:
-    """Raise an error unless every text of ``groups`` has the same bytes as the one that stays.
+def _compare_bytes(texts: DataFrame) -> None:
+    """Raise an error if two different texts share a digest.
 
-    Both joins deal ``texts`` by digest alone and need the same columns, so one
-    shuffle serves both.
+    Tasks drop repeated texts before they shuffle, so of a frequent one each
+    sends a single row.
     """
-    own, stays = F.coalesce("doc_id", F.lit(0)), F.coalesce("keep_id", F.lit(0))
-    # As a range, not an equality, so that the id doesn't become a join key.
-    staying = texts.join(groups, "digest").where(own.between(stays, stays)).select("digest", F.col("plain").alias("staying"))
-    different = texts.join(staying, "digest").where(F.col("plain") != F.col("staying")).select("doc_id").head()
-    if different:
-        raise ValueError(f"document {different['doc_id']} shares a digest with a different text")
+    shared = texts.distinct().groupBy("digest").count().where("count > 1").head()
+    if shared:
+        raise ValueError(f"a text shares a digest with a different one: {shared['digest']}")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
