@@ -722,6 +722,37 @@ def sales_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.sales_customer_version(cleaned_sales(spark, source_dir), raw(spark, source_dir, "crm_cust_info"))
 
 
+def customer_scd2_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with a key per version; it is stored with a sales fact that carries these keys."""
+    from ledgerline.plans import history
+    s = cleaned(spark, source_dir)
+    wh = warehouse_for(spark, source_dir, "customer_versions")
+    dimension = history.customer_version_dimension(raw(spark, source_dir, "crm_cust_info"), s["erp_cust_az12"], s["erp_loc_a101"])
+    wh.full_refresh(dimension, "gold", "dim_customer_versions")
+    stored = wh.table("gold", "dim_customer_versions")
+    wh.full_refresh(history.fact_by_customer_version(s["crm_sales_details"], stored), "gold", "fact_sales_by_customer_version")
+    return stored
+
+
+def predict_customer_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance of a purchase within 90 days of the run date; the measured quality is stored beside it."""
+    from ledgerline.plans import learning
+    s = cleaned(spark, source_dir)
+    customers, sales = s["crm_cust_info"], s["crm_sales_details"]
+    wh = warehouse_for(spark, source_dir, "purchases")
+    wh.full_refresh(learning.purchase_prediction_quality(customers, sales, "2025-03-01"), "gold", "purchase_prediction_quality")
+    wh.full_refresh(learning.predict_customer_purchase(customers, sales, RUN_DATE), "gold", "purchase_predictions")
+    return wh.table("gold", "purchase_predictions")
+
+
+def purge_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove customers inactive for three years from a loaded warehouse; rows removed and anonymised per table."""
+    from ledgerline.plans import privacy
+    wh = warehouse_for(spark, source_dir, "purge")
+    load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+    return privacy.purge_inactive_customers(wh, "2022-06-01")
+
+
 def quarantine_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected landed records per feed, reason and file day."""
     from ledgerline.sources import landing

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning as C
-from ledgerline.operators.modeling import as_of_join, assign_surrogate_key, latest_per_key, validity_timeline
+from ledgerline.operators.modeling import as_of_join, assign_surrogate_key, latest_per_key, lookup_join, validity_timeline
 from ledgerline.plans import gold
-from ledgerline.plans.silver import product_versions
+from ledgerline.plans.silver import product_versions, silver_customers
 
 
 def product_history_scd2(raw_products: DataFrame) -> DataFrame:
@@ -103,3 +103,39 @@ def sales_customer_version(sales: DataFrame, raw_customers: DataFrame) -> DataFr
     return out.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_cust_id").alias("customer_id"),
                       F.col("sls_order_dt").alias("order_date"), F.col("valid_from").alias("version_from"),
                       "marital_status", "gender")
+
+
+def customer_version_rows(raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every version of every customer with ERP attributes, without the surrogate key.
+
+    A customer without any dated row has one version that is valid at all times.
+    If several ERP rows match a version's customer number, one of them is used.
+    """
+    undated = silver_customers(raw_customers).where("cst_create_date is null").select(
+        "cst_id", F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
+        "cst_key", F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"), F.col("cst_gndr").alias("gender"))
+    versions = customer_history_scd2(raw_customers).unionByName(undated)
+    person = demographics.groupBy(F.col("cid").alias("__demo")).agg(F.max(F.struct("bdate", "gen")).alias("__person"))
+    place = locations.groupBy(F.col("cid").alias("__loc")).agg(F.max("cntry").alias("country"))
+    found = lookup_join(lookup_join(versions, person, "cst_key", "__demo"), place, "cst_key", "__loc")
+    found = found.withColumn("gen", F.col("__person.gen"))
+    return found.select(F.col("cst_id").alias("customer_id"), "valid_from", "valid_to", "is_current", F.col("cst_key").alias("customer_number"),
+                        "first_name", "last_name", "country", "marital_status", C.prefer_source("gender", "gen").alias("gender"),
+                        F.col("__person.bdate").alias("birthdate"))
+
+
+def customer_version_dimension(raw_customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension with a key for each version, 1..N by customer id and start."""
+    rows = customer_version_rows(raw_customers, demographics, locations)
+    return assign_surrogate_key(rows, ["customer_id", "valid_from"], "customer_key").select("customer_key", *rows.columns)
+
+
+def fact_by_customer_version(sales: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every cleaned sales line with the key of the customer version valid on its order date, NULL if there is none."""
+    ranges = dimension.select(F.col("customer_id").alias("__cid"), F.coalesce("valid_from", F.lit("0001-01-01").cast("date")).alias("__from"),
+                              F.date_add("valid_to", 1).alias("__to"), "customer_key")
+    out = as_of_join(sales, ranges, "sls_cust_id", "sls_order_dt", "__cid", ["customer_key"])
+    return out.select(F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"), "customer_key",
+                      F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("ship_date"), F.col("sls_due_dt").alias("due_date"),
+                      F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
