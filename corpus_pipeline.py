@@ -31,8 +31,8 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all documents with nearly the same words."""
-    return drop_near_duplicates(docs)
+    """Keep one of all documents that share 80 % of their five-word shingles."""
+    return drop_near_duplicates(docs, 80)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

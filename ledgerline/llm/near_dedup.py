@@ -15,11 +15,10 @@ from ledgerline.llm.words import ODD, Block, blocks, scramble, windows
 from ledgerline.operators.graph import connected_components
 
 WORDS = 5
-#: Percent of the union that two sets must share.
+#: Percent of the union that two sets must share, unless the caller says otherwise.
 SIMILARITY = 85
-#: Bins of the permutation. Buckets join 7 of them: at a similarity of 0.85 two texts miss each other in all with a chance of one in a million.
-BINS, ROWS = 256, 7
-BANDS = BINS // ROWS
+#: Bins of the permutation, and the chance with which two texts that are just similar enough may miss each other in all buckets.
+BINS, MISSED = 256, 1e-5
 SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.StringType()), T.StructField("buckets", T.ArrayType(T.LongType()))])
 #: For every bin the order in which an empty one looks for a full one.
 _LOOK = np.argsort(scramble(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -38,8 +37,13 @@ def shingle_sets(block: Block) -> list[np.ndarray]:
     return sets
 
 
-def bucket_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """Keys of the buckets of each set, which must not be empty: one row of ``BANDS`` for each.
+def bins_per_bucket(similarity: int) -> int:
+    """How many bins a bucket joins: as many as ``MISSED`` allows, since more of them bring fewer false candidates."""
+    return max((n for n in range(1, BINS) if (1 - (similarity / 100) ** n) ** (BINS // n) <= MISSED), default=1)
+
+
+def bucket_keys(sets: list[np.ndarray], joined: int) -> np.ndarray:
+    """Keys of the buckets of each set, which must not be empty: a row for each, with a key for every ``joined`` bins.
 
     The top bits of a hash choose its bin and the smallest hash of a bin stands
     for it.  An empty bin copies a full one, which it finds in an order of its
@@ -56,29 +60,38 @@ def bucket_keys(sets: list[np.ndarray]) -> np.ndarray:
         if len(empty):
             order = _LOOK[empty]
             sign[empty] = sign[order[np.arange(len(empty)), full[order].argmax(axis=1)]]
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), 1))
-    for i in range(ROWS):
-        keys = scramble(keys * ODD + signs[:, i : BANDS * ROWS : ROWS])
+    bands = BINS // joined
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sets), 1))
+    for i in range(joined):
+        keys = scramble(keys * ODD + signs[:, i : bands * joined : joined])
     return keys
 
 
-@F.arrow_udf(SKETCH)
-def sketch(texts: pa.Array) -> pa.Array:
+def _sketch(texts: pa.Array, joined: int) -> pa.Array:
     sizes, ids, keys = [], [], []
     for block in blocks(texts):
         sets = shingle_sets(block)
         sizes += map(len, sets)
         ids += [hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None for s in sets]
-        keys.append(bucket_keys([s for s in sets if len(s)]).view(np.int64).ravel())
+        keys.append(bucket_keys([s for s in sets if len(s)], joined).view(np.int64).ravel())
     sizes = np.array(sizes, np.int64)
-    ends = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum((sizes > 0) * (BINS // joined))]).astype(np.int32)
     buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.empty(0, np.int64)])))
     return pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids, pa.string()), buckets], ["n_shingles", "set_id", "buckets"])
 
 
-@F.arrow_udf(T.BooleanType())
-def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
-    """Whether the full shingle sets share enough."""
+def sketch(text: Column, similarity: int) -> Column:
+    """Size, identity and buckets of each text's shingle set, for finding sets of this similarity."""
+    joined = bins_per_bucket(similarity)
+
+    @F.arrow_udf(SKETCH)
+    def sketched(texts: pa.Array) -> pa.Array:
+        return _sketch(texts, joined)
+
+    return sketched(text)
+
+
+def _similar(texts: pa.Array, others: pa.Array, similarity: int) -> pa.Array:
     def sets(column: pa.Array) -> tuple[list[np.ndarray], list[int]]:
         each = column.dictionary_encode()
         return [s for b in blocks(each.dictionary) for s in shingle_sets(b)], each.indices.to_pylist()
@@ -87,10 +100,19 @@ def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
     found = []
     for x, y in zip(i, j, strict=True):
         both = len(np.intersect1d(a[x], b[y], assume_unique=True))
-        found.append(100 * both >= SIMILARITY * (len(a[x]) + len(b[y]) - both))
+        found.append(100 * both >= similarity * (len(a[x]) + len(b[y]) - both))
     return pa.array(found, pa.bool_())
 
 
+def similar(text: Column, other: Column, similarity: int) -> Column:
+    """Whether the full shingle sets share at least ``similarity`` percent of their union."""
+    @F.arrow_udf(T.BooleanType())
+    def compared(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return _similar(texts, others, similarity)
+
+    return compared(text, other)
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Distinct pairs ``a``, ``b`` of ``id`` that share a bucket, as two stars: each id with the bucket's centres.
 
@@ -110,29 +132,30 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
 
 
-def confirm_links(links: DataFrame, documents: DataFrame) -> DataFrame:
+def confirm_links(links: DataFrame, documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The ``links`` between documents whose full sets are similar enough."""
     links = keep(links)
     wanted = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = keep(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     one, other = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return links.join(one, "a").join(other, "b").where(similar("text_a", "text_b")).select("a", "b")
+    return links.join(one, "a").join(other, "b").where(similar(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")
 
 
-def group_documents(documents: DataFrame) -> DataFrame:
+def group_documents(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``documents``.
 
-    Texts with equal sets are one before anything is compared, so exact copies
+    Two documents are linked if they share ``similarity`` percent of their
+    shingles or more.  Texts with equal sets are one before anything is compared, so exact copies
     cost nothing further however many there are.  ``component_id`` is the
     smallest id that links lead to.  A null or empty text links with nothing,
     and its own id is its component.  ``doc_id`` names a document; rows that
     repeat one count as copies.  A document without an id links only with exact
     copies.
     """
-    sketches = keep(documents.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.*"))
+    sketches = keep(documents.select("doc_id", sketch(F.col("text"), similarity).alias("s")).select("doc_id", "s.*"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "buckets")).alias("first")
     sets = keep(sketches.where("set_id is not null").groupBy("set_id").agg(first).select("set_id", F.col("first.doc_id").alias("id"), F.col("first.buckets").alias("buckets")))
-    links = confirm_links(candidate_links(sets), documents)
+    links = confirm_links(candidate_links(sets), documents, similarity)
     components = connected_components(links)
     of_set = sets.select("set_id", "id").join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     key: Column = F.coalesce("set_id", F.concat(F.lit("#"), F.col("doc_id").cast("string")))
@@ -141,12 +164,12 @@ def group_documents(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group, that with the smallest id; the columns are those of ``documents``."""
-    kept = group_documents(documents).where("kept").select("doc_id").distinct()
+    kept = group_documents(documents, similarity).where("kept").select("doc_id").distinct()
     return null_safe_join(documents, kept, ["doc_id"], "left_semi")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, and whether it is the one that stays."""
-    return group_documents(read_table(spark, folder, "documents"))
+    return group_documents(read_table(spark, folder, "documents"), 85)

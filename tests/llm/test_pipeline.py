@@ -3,6 +3,15 @@
 import os
 
 import corpus_pipeline
+from ledgerline.llm.near_dedup import group_documents
+
+
+def test_copies_that_share_four_fifths_of_their_shingles_are_dropped(spark):
+    # Made-up words; the second text shares 106 of 126 shingles with the first, the third 96 of 136.
+    texts = [" ".join("changed" if i in changed else f"w{i}" for i in range(120)) for changed in ((), (30, 60), (20, 40, 80, 100))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 2}
+    assert group_documents(docs).where("kept").count() == 3
 
 
 def test_stages_keep_the_columns_of_documents(spark):
