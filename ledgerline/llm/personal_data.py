@@ -109,13 +109,13 @@ def _votes(kind: str, base: bool):
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``: the matches of the fixed patterns, and looser ones that touch none of them."""
+    """``doc_id`` and ``spans``: the matches of the fixed patterns, and looser ones that touch none of those that pass their checks."""
     text = F.coalesce(F.col("text"), F.lit(""))
     matched = lambda patterns, hints, base: F.concat(*[F.transform(find_all(text, patterns[k], hints[k]), _votes(k, base)) for k in patterns])
     both = F.struct(matched(PATTERNS, HINTS, True).alias("base"), matched(LOOSE, LOOSE_HINTS, False).alias("loose"))
 
     def apart(v: Column) -> Column:
-        free = F.filter(v["loose"], lambda x: ~F.exists(v["base"], lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+        free = F.filter(v["loose"], lambda x: ~F.exists(v["base"], lambda b: (b["rule"] == 1) & (b["start"] < x["end"]) & (x["start"] < b["end"])))
         return F.concat(v["base"], free)
 
     return documents.select("doc_id", let(both, apart).alias("spans"))

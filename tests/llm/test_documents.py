@@ -215,6 +215,14 @@ def test_personal_data_holds_all_pattern_matches(documents):
         assert r.spans == sorted(r.spans)
 
 
+def test_a_card_number_does_not_hide_national_phone_numbers(spark):
+    # Made up for the test.
+    text = "Call 555-234-5678 today. Card 4111 1111 1111 1111."
+    spans = personal_data.find_candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert [text[s.start : s.end] for s in spans if s.base and s.rule == 1] == ["4111 1111 1111 1111"]
+    assert [text[s.start : s.end] for s in spans if not s.base] == ["555-234-5678"]
+
+
 def test_reliabilities_are_estimated_from_agreement():
     # The second and third labelers mostly agree with the rules; the fourth votes at random.
     votes = [((1, 1, 1, 1), 45), ((1, 1, 1, 0), 45), ((-1, -1, -1, 1), 45), ((-1, -1, -1, 0), 45), ((0, 1, 1, 0), 5), ((0, -1, -1, 0), 5)]
