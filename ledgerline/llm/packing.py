@@ -15,6 +15,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm.tables import keep, read_table
 from ledgerline.session import checkpoint_dir
@@ -22,6 +23,8 @@ from ledgerline.session import checkpoint_dir
 LENGTH, OPEN_WINDOWS = 2048, 64
 #: Ends every document.
 END = 1
+#: A token of its own wherever it stands in a text.
+MARKER = "<|endoftext|>"
 #: Leftover windows of so many tasks are merged together.
 MERGED_TASKS = 64
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +39,26 @@ def load_encoder(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(ranks: str) -> Tokenizer:
+    """The full tokenizer, from the JSON file beside its rank file."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json")
+
+
+def encode(text: str, ranks: str) -> np.ndarray:
+    """The ids that the full tokenizer gives.
+
+    The rank file gives the same ones several times faster, but it knows no
+    markers, and its encoder refuses white space of about a million characters.
+    """
+    if MARKER not in text:
+        try:
+            return load_encoder(ranks).encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            pass
+    return np.array(load_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Windows:
     """Open windows, at most ``most`` at a time; full and crowded-out ones are passed to ``close``.
 
@@ -66,7 +89,7 @@ class Windows:
 
 
 def _pack_task(batches: Iterable[pa.RecordBatch], ranks: str, length: int, most: int) -> Iterator[pa.RecordBatch]:
-    task, encoder = TaskContext.get().partitionId(), load_encoder(ranks)
+    task = TaskContext.get().partitionId()
     rows, closed = [], 0
 
     def close(pieces: list, complete: bool = True) -> None:
@@ -83,7 +106,7 @@ def _pack_task(batches: Iterable[pa.RecordBatch], ranks: str, length: int, most:
     windows = Windows(length, most, close)
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+            ids = np.append(encode(text.as_py() or "", ranks), END).astype("<u4")
             for start in range(0, len(ids), length):
                 part = ids[start : start + length]
                 windows.place(len(part), (doc_id.as_py(), start, len(part), len(ids), part.tobytes()))

@@ -163,7 +163,6 @@ def test_packed_ids_are_those_of_the_tokenizer(documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(documents.dropDuplicates(["doc_id"])).collect():
         pieces[r.doc_id].append(r)
@@ -182,6 +181,18 @@ def test_packed_ids_are_those_of_the_tokenizer(documents):
         assert end <= 2048
 
 
+def test_end_markers_and_long_white_space_are_encoded_as_by_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test.
+    texts = ["one <|endoftext|> two<|endoftext|>", "a" + " " * 1_100_000 + "b"]
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert b"".join(r.ids for r in pieces if r.doc_id == i) == b"".join(x.to_bytes(4, "little") for x in ids)
+
+
 def test_windows_close_the_fullest_when_nothing_fits():
     closed = []
     windows = packing.Windows(10, 2, closed.append)
