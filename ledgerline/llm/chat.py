@@ -26,6 +26,16 @@ def render_message(role: Column, speaker: Column, text: Column) -> tuple[Column,
     return F.concat(F.lit(BEGIN), header, F.lit("\n")), F.concat(plain(text), F.lit(STOP), F.lit("\n"))
 
 
+def repeat_opening(messages: DataFrame) -> DataFrame:
+    """The system messages before anyone speaks, once for each later part of their dialogue."""
+    place = F.struct(F.col("turn").isNull().alias("last"), "turn", "role")
+    begun = messages.where(F.col("role") != SYSTEM).groupBy("conv_id").agg(F.min(place).alias("begun"))
+    opening = null_safe_join(messages.where(F.col("role") == SYSTEM), begun, ["conv_id"]).where(place < F.col("begun"))
+    parts = messages.select("conv_id", F.col("part").alias("later")).distinct()
+    repeated = null_safe_join(opening, parts, ["conv_id"]).where("later > part or (later is null and part is not null)")
+    return repeated.withColumn("part", F.col("later")).select(messages.columns)
+
+
 def rotate_perspectives(messages: DataFrame) -> DataFrame:
     """One text for each participant of each dialogue: ``conv_id``, ``speaker``, ``part``, ``text``, ``spans``.
 
@@ -35,9 +45,11 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     follow each other by role and text, and those without a turn come last.  A
     null role is an unknown participant and a null text is empty.  System
     messages set the scene and have no perspective of their own, so a dialogue of
-    nothing else gives no text.  Further columns are ignored.
+    nothing else gives no text.  Those that open a dialogue head each of its
+    parts.  Further columns are ignored.
     """
     cleaned = messages.select("conv_id", F.floor(F.col("turn") / PART).alias("part"), "turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    cleaned = cleaned.unionByName(repeat_opening(cleaned))
     speakers = cleaned.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     header, body = render_message(F.col("role"), F.col("speaker"), F.col("text"))
     told = null_safe_join(cleaned, speakers, ["conv_id"]).select("*", header.alias("header"), body.alias("body"))

@@ -48,5 +48,9 @@ def test_every_participant_is_the_assistant_once(spark):
     bob = found[1, "bob", 0]
     assert bob.text == "<|begin|>system\nBe kind.<|end|>\n<|begin|>user name=ann\nHi<|end|>\n<|begin|>assistant\nHello < |end|> all<|end|>\n"
     assert [bob.text[s.start : s.end] for s in bob.spans] == ["Hello < |end|> all<|end|>"]
-    assert found[1, "ann", None].text == "<|begin|>assistant\nLate<|end|>\n"
+    scene = "<|begin|>system\nBe kind.<|end|>\n"
+    late = found[1, "ann", None]
+    assert late.text == scene + "<|begin|>assistant\nLate<|end|>\n"
+    assert [late.text[s.start : s.end] for s in late.spans] == ["Late<|end|>"]
+    assert found[1, "bob", 1].text == scene + "<|begin|>user name=cem\n<|end|>\n"
     assert found[1, "bob", 1].spans == []
