@@ -286,18 +286,22 @@ def feed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {f: raw(spark, source_dir, f) for f in FEEDS}
 
 
+class _Cleaned(dict):
+    """Silver tables by feed, each computed when it is first asked for."""
+
+    def __init__(self, feeds: dict[str, DataFrame]):
+        super().__init__()
+        self.feeds = feeds
+
+    def __missing__(self, feed: str) -> DataFrame:
+        from ledgerline.plans import silver
+        self[feed] = dict(silver.SILVER_STEPS)[feed](self.feeds[feed])
+        return self[feed]
+
+
 def cleaned(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six silver tables computed from the stored feeds (no table write)."""
-    from ledgerline.plans import silver
-    t = feed_tables(spark, source_dir)
-    return {
-        "crm_cust_info": silver.silver_customers(t["crm_cust_info"]),
-        "crm_prd_info": silver.silver_products(t["crm_prd_info"]),
-        "crm_sales_details": silver.silver_sales(t["crm_sales_details"]),
-        "erp_cust_az12": silver.silver_demographics(t["erp_cust_az12"], RUN_DATE),
-        "erp_loc_a101": silver.silver_locations(t["erp_loc_a101"]),
-        "erp_px_cat_g1v2": silver.silver_categories(t["erp_px_cat_g1v2"]),
-    }
+    return _Cleaned(feed_tables(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -936,7 +940,7 @@ def resolve_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def count_written_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows each table write of one full load reported, taken from the writes themselves."""
     wh = loaded_warehouse(spark, source_dir)
-    rows = [(layer, table, n) for (layer, table), n in sorted(wh.written.items()) if not table.endswith("__staging")]
+    rows = [(layer, table, n) for (layer, table), n in sorted(wh.written.items())]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint")
 
 
@@ -971,7 +975,7 @@ def create_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for layer in LAYERS:
         for t in spark.catalog.listTables(wh.database(layer)):
-            if t.isTemporary or t.name.endswith("__staging"):
+            if t.isTemporary:
                 continue
             parts.append(wh.table(layer, t.name).agg(F.count(F.lit(1)).alias("rows"))
                            .select(F.lit(wh.database(layer)).alias("namespace"), F.lit(t.name).alias("table_name"), "rows"))
@@ -1042,12 +1046,10 @@ def append_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact published as a view over the stored dimensions and cleaned sales, read back by name."""
-    from ledgerline.plans.gold import fact_sales as resolve
+    """The fact as a view over the stored dimensions and cleaned sales, read back by name."""
+    from ledgerline.plans.load import fact_view
     wh = loaded_warehouse(spark, source_dir)
-    view = resolve(wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"),
-                   wh.table("gold", "dim_products"))
-    wh.publish_view("gold", "fact_sales_view", view)
+    wh.publish_view("gold", "fact_sales_view", fact_view(wh))
     return wh.table("gold", "fact_sales_view")
 
 

@@ -50,16 +50,45 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str,
               .select(*df.columns)
 
 
+def _positioned(df: DataFrame, sort: Sequence[Column], ties: Sequence[Column], num_partitions: int | None,
+                materialize: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    """Rows in sorted ranges, with ``__part`` and ``__pos``: the range of each and its place in all of them.
+
+    The rows are stored, so that the sampled bounds of the ranges are the same
+    for all that follows.
+    """
+    # Without a fixed count, adaptive execution may merge small range partitions; positions are
+    # taken after that, so the numbering follows the partitions actually produced.
+    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
+    placed = ranged.sortWithinPartitions(*sort, *ties).withColumn("__pos", F.monotonically_increasing_id())
+    if materialize is None:
+        checkpoint_dir(df.sparkSession)
+        return placed.checkpoint().withColumn("__part", F.shiftright("__pos", 33))
+    return materialize(placed).withColumn("__part", F.shiftright("__pos", 33))
+
+
 def close_validity(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                   order_by: Sequence[Column] | None = None) -> DataFrame:
+                   order_by: Sequence[Column] | None = None, num_partitions: int | None = None,
+                   materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Set each version's end to the day before the next version's start; the last gets NULL.
 
-    Versions of a key are ordered by ``order_by`` (default: start ascending).
-    Versions of one key are few, so a keyed window is the right tool.
+    Versions of a key (NULL equal to NULL) are ordered by ``order_by`` (default:
+    start ascending).  All rows are sorted into ranges of key and order, so the
+    versions of a frequent key are spread over several tasks.  Each range then
+    looks up its last row's successor among the first rows of the ranges, one
+    for each.
     """
     order = list(order_by) if order_by is not None else [F.col(start).asc_nulls_first()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    placed = _positioned(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], [], num_partitions, materialize)
+    row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.col(start).alias("start"))
+    firsts = placed.groupBy("__part").agg(F.min_by(row, "__pos").alias("__first"))
+    after = firsts.select("__part", F.lead("__first").over(Window.orderBy("__part")).alias("__after"))
+    following = F.coalesce(F.lead(row).over(Window.partitionBy("__part").orderBy("__pos")), F.col("__after"))
+    linked = placed.join(F.broadcast(after), "__part").withColumn("__next", following)
+    same = F.col("__next").isNotNull()
+    for i, k in enumerate(keys):
+        same &= F.col(f"__next.k{i}").eqNullSafe(F.col(k))
+    return linked.withColumn(end, F.when(same, F.date_sub("__next.start", 1))).select(*df.columns)
 
 
 def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
@@ -76,22 +105,16 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[str], name: str,
     pass.  Per-partition counts (one row per partition) give each partition's
     offset; that small table is broadcast.
     """
-    spark = df.sparkSession
     if materialize is None:
-        checkpoint_dir(spark, fallback_checkpoint)
+        checkpoint_dir(df.sparkSession, fallback_checkpoint)
     sort = [F.col(c).asc_nulls_first() for c in order_by]
     ties = [F.col(c).asc_nulls_first() for c in tie_break]
-    # Without a fixed count, adaptive execution may merge small range partitions; positions are
-    # taken after that, so the numbering follows the partitions actually produced.
-    ranged = df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort)
-    positioned = ranged.sortWithinPartitions(*sort, *ties).withColumn("__pos", F.monotonically_increasing_id())
-    staged = materialize(positioned) if materialize is not None else positioned.checkpoint(eager=True)
-    part = F.shiftright(F.col("__pos"), 33)
+    staged = _positioned(df, sort, ties, num_partitions, materialize)
     local = F.col("__pos").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = staged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    counts = staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    keyed = staged.join(F.broadcast(offsets), part == F.col("__part"))
+    keyed = staged.join(F.broadcast(offsets), "__part")
     return keyed.select((F.col("__offset") + local + 1).alias(name), *df.columns)
 
 

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from ledgerline.functions.cleaning import prefer_source
 from ledgerline.operators.modeling import assign_surrogate_key, current_rows, lookup_join
 
+# The same fact as ``fact_sales`` gives, as a query for a view.
+FACT_VIEW_SQL = """
+SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
+  s.sls_ship_dt AS ship_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+  s.sls_price AS price
+FROM {sales} s
+LEFT JOIN {customers} c ON s.sls_cust_id = c.customer_id
+LEFT JOIN {products} p ON s.sls_prd_key = p.product_number"""
+
 
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension rows without the key: CRM customers with ERP demographics and location.

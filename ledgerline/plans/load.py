@@ -32,9 +32,11 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
     return dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
 
 
-def _build_silver(feed: str, raw: DataFrame, run_date: str) -> DataFrame:
+def _build_silver(wh: Warehouse, feed: str, raw: DataFrame, run_date: str) -> DataFrame:
     if feed == "erp_cust_az12":
         return silver.silver_demographics(raw, run_date)
+    if feed == "crm_prd_info":
+        return silver.silver_products(raw, materialize=wh.scratch)
     return dict(silver.SILVER_STEPS)[feed](raw)
 
 
@@ -54,40 +56,82 @@ def load_silver(wh: Warehouse, run_date: str | None = None,
     for feed, _ in silver.SILVER_STEPS:
         with audit.step(f"load_silver_{feed}") as step:
             raw = bronze[feed] if bronze is not None else wh.table("bronze", feed)
-            counts[feed] = wh.full_refresh(_build_silver(feed, raw, run_date), "silver", feed, SILVER[feed])
+            counts[feed] = wh.full_refresh(_build_silver(wh, feed, raw, run_date), "silver", feed, SILVER[feed])
             step["rows"] = counts[feed]
     audit.end()
     return counts
 
 
-def _stage_as(wh: Warehouse, table: str):
-    """Materialise a DataFrame as a gold staging table replaced on every load, and read it back."""
-    def stage(df: DataFrame) -> DataFrame:
-        wh.write_truncate(df, "gold", table)
-        return wh.table("gold", table)
-    return stage
+def stage_gold(wh: Warehouse) -> dict[str, str]:
+    """Build both dimensions from the stored silver tables, then the fact over them, beside the published ones.
 
-
-def publish_gold(wh: Warehouse) -> dict[str, int]:
-    """Write both dimensions from the stored silver snapshot, then the fact over them."""
+    Returns the folder of each new table; ``wh.switch`` publishes them.
+    """
     wh.create_layers(["gold"])
 
-    def customers() -> int:
+    def customers() -> str:
         dim = gold.dim_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "erp_cust_az12"),
-                                 wh.table("silver", "erp_loc_a101"), materialize=_stage_as(wh, "dim_customers__ranked"))
-        return wh.full_refresh(dim, "gold", "dim_customers", GOLD["dim_customers"])
+                                 wh.table("silver", "erp_loc_a101"), materialize=wh.scratch)
+        return wh.stage(dim, "gold", "dim_customers", GOLD["dim_customers"])
 
-    def products() -> int:
+    def products() -> str:
         dim = gold.dim_products(wh.table("silver", "crm_prd_info"), wh.table("silver", "erp_px_cat_g1v2"),
-                                materialize=_stage_as(wh, "dim_products__ranked"))
-        return wh.full_refresh(dim, "gold", "dim_products", GOLD["dim_products"])
+                                materialize=wh.scratch)
+        return wh.stage(dim, "gold", "dim_products", GOLD["dim_products"])
 
     # The two dimensions are independent; both are written before the fact reads them.
-    n_cust, n_prod = run_concurrently(lambda build: build(), [customers, products])
-    fact = gold.fact_sales(wh.table("silver", "crm_sales_details"), wh.table("gold", "dim_customers"),
-                           wh.table("gold", "dim_products"))
-    n_fact = wh.full_refresh(fact, "gold", "fact_sales", GOLD["fact_sales"])
-    return {"dim_customers": n_cust, "dim_products": n_prod, "fact_sales": n_fact}
+    cust, prod = run_concurrently(lambda build: build(), [customers, products])
+    fact = gold.fact_sales(wh.table("silver", "crm_sales_details"), wh.spark.read.parquet(cust), wh.spark.read.parquet(prod))
+    return {"dim_customers": cust, "dim_products": prod, "fact_sales": wh.stage(fact, "gold", "fact_sales", GOLD["fact_sales"])}
+
+
+def publish_gold(wh: Warehouse) -> dict[str, int]:
+    """Rebuild the star schema from the stored silver tables and switch its three tables together; returns their rows."""
+    folders = stage_gold(wh)
+    wh.switch("gold", folders)
+    return {table: wh.written[("gold", table)] for table in folders}
+
+
+def load_if_sound(wh: Warehouse, feeds: dict[str, DataFrame], run_date: str | None = None) -> bool:
+    """A full load that replaces the published star schema only if it passes; returns whether it did.
+
+    It passes if no table of silver and gold is empty.  Otherwise the published
+    gold tables stay as they were, and the audit log gets a FAILED row that names
+    the empty tables.
+    """
+    load_bronze(wh, feeds)
+    load_silver(wh, run_date)
+    folders = stage_gold(wh)
+    empty = [f"{layer}.{table}" for layer, tables in (("silver", SILVER), ("gold", GOLD)) for table in tables if not wh.written[(layer, table)]]
+    if empty:
+        AuditLog(wh).failed("publish_gold", ValueError(f"not published, as these tables are empty: {', '.join(empty)}"))
+        return False
+    wh.switch("gold", folders)
+    return True
+
+
+def publish_gold_views(wh: Warehouse) -> None:
+    """Offer the star schema as lasting views.
+
+    Surrogate keys must outlive a query, so the dimensions' rows are stored under
+    ``<name>_rows``.  The fact is a view of the stored sales lines and both.
+    """
+    wh.create_layers(["gold"])
+    dimensions = {
+        "dim_customers": gold.dim_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "erp_cust_az12"),
+                                            wh.table("silver", "erp_loc_a101"), materialize=wh.scratch),
+        "dim_products": gold.dim_products(wh.table("silver", "crm_prd_info"), wh.table("silver", "erp_px_cat_g1v2"),
+                                          materialize=wh.scratch)}
+    wh.switch("gold", {f"{name}_rows": wh.stage(df, "gold", f"{name}_rows", GOLD[name]) for name, df in dimensions.items()})
+    for name in dimensions:
+        wh.publish_view("gold", name, f"SELECT * FROM {wh.name('gold', f'{name}_rows')}")
+    wh.publish_view("gold", "fact_sales", fact_view(wh))
+
+
+def fact_view(wh: Warehouse) -> str:
+    """The query of the sales fact over the stored sales lines and dimensions of ``wh``."""
+    return gold.FACT_VIEW_SQL.format(sales=wh.name("silver", "crm_sales_details"), customers=wh.name("gold", "dim_customers"),
+                                     products=wh.name("gold", "dim_products"))
 
 
 def load_warehouse(wh: Warehouse, feeds: dict[str, DataFrame] | None = None,

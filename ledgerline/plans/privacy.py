@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning as C
 from ledgerline.plans.load import publish_gold
-from ledgerline.schemas import BRONZE, GOLD, SILVER
-from ledgerline.session import checkpoint_dir
+from ledgerline.schemas import BRONZE, SILVER
 from ledgerline.sources.storage import Warehouse
 
 # How the customer key is read from an ERP table's ``cid``, by layer.
@@ -38,38 +37,34 @@ def customer_keys(raw_customers: DataFrame, ids: DataFrame) -> DataFrame:
 def purge_inactive_customers(wh: Warehouse, since: str) -> DataFrame:
     """Remove inactive customers from bronze, silver and gold; their sales stay without a customer.
 
-    Returns ``removed`` and ``anonymised`` rows per layer and table.  Tables are
-    overwritten in place, since a copy left behind would still hold the data, so
-    no other job should read them meanwhile.  The customer tables come last:
-    they tell who is inactive, so a run that breaks off can be repeated.
+    Returns ``removed`` and ``anonymised`` rows per layer and table.  Each table
+    is replaced only once its new rows are stored, so a run that breaks off loses
+    nothing.  The customer tables come last: they tell who is inactive, so a
+    repeat completes the removal.  In the end, all folders that ``wh`` has
+    written and that still hold removed customers are deleted; nobody may read
+    the warehouse then.  Folders that other applications have left behind stay.
     """
-    spark = wh.spark
-    checkpoint_dir(spark)
-    ids = inactive_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "crm_sales_details"), since).checkpoint()
-    keys = customer_keys(wh.table("bronze", "crm_cust_info"), ids).checkpoint()
     schemas = {"bronze": BRONZE, "silver": SILVER}
+    ids = wh.scratch(inactive_customers(wh.table("silver", "crm_cust_info"), wh.table("silver", "crm_sales_details"), since))
+    keys = wh.scratch(customer_keys(wh.table("bronze", "crm_cust_info"), ids))
     report = []
 
     def replace(layer: str, table: str, rows: DataFrame) -> None:
         before = wh.table(layer, table).count()
-        # Stored first, as a table can't be overwritten while it is read.
-        after = wh.write_truncate(rows.checkpoint(), layer, table, schemas[layer][table])
-        report.append((layer, table, before - after, 0))
+        report.append((layer, table, before - wh.full_refresh(rows, layer, table, schemas[layer][table]), 0))
 
     for (layer, table), key in ERP_KEYS.items():
-        rows = wh.table(layer, table)
-        replace(layer, table, rows.join(keys, key("cid") == F.col("cst_key"), "left_anti"))
+        replace(layer, table, wh.table(layer, table).join(keys, key("cid") == F.col("cst_key"), "left_anti"))
     for layer in schemas:
-        sales = wh.table(layer, "crm_sales_details").join(ids, F.col("sls_cust_id") == F.col("cst_id"), "left").checkpoint()
+        sales = wh.table(layer, "crm_sales_details").join(ids, F.col("sls_cust_id") == F.col("cst_id"), "left")
         anonymised = sales.where("cst_id is not null").count()
         blank = sales.withColumn("sls_cust_id", F.when(F.col("cst_id").isNull(), F.col("sls_cust_id")))
-        wh.write_truncate(blank, layer, "crm_sales_details", schemas[layer]["crm_sales_details"])
+        wh.full_refresh(blank, layer, "crm_sales_details", schemas[layer]["crm_sales_details"])
         report.append((layer, "crm_sales_details", 0, anonymised))
+    unnumbered = keys.select(F.col("cst_key").alias("__key"))
     for layer in schemas:
         rows = wh.table(layer, "crm_cust_info").join(ids, "cst_id", "left_anti")
-        unnumbered = keys.select(F.col("cst_key").alias("__key"))
         replace(layer, "crm_cust_info", rows.join(unnumbered, F.col("cst_id").isNull() & (F.col("cst_key") == F.col("__key")), "left_anti"))
-    for table in ("dim_customers", "fact_sales"):
-        wh.write_truncate(spark.createDataFrame([], GOLD[table]), "gold", table, GOLD[table])
     publish_gold(wh)
-    return spark.createDataFrame(report, "layer string, table_name string, removed bigint, anonymised bigint")
+    wh.clean_up()
+    return wh.spark.createDataFrame(report, "layer string, table_name string, removed bigint, anonymised bigint")

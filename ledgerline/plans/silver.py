@@ -30,7 +30,7 @@ def silver_customers(raw: DataFrame, load_time=None) -> DataFrame:
     return stamp_load_time(out, load_time)
 
 
-def product_versions(raw: DataFrame, literal_order: bool = False) -> DataFrame:
+def product_versions(raw: DataFrame, literal_order: bool = False, materialize=None) -> DataFrame:
     """Recompute each version's end from the next version of the same raw key.
 
     Versions are ordered by start date, then ``prd_id``.  ``literal_order``
@@ -41,16 +41,17 @@ def product_versions(raw: DataFrame, literal_order: bool = False) -> DataFrame:
         order = [F.col("prd_end_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
     else:
         order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-    return close_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", order)
+    return close_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", order, materialize=materialize)
 
 
-def silver_products(raw: DataFrame, literal_order: bool = False, load_time=None, keep=()) -> DataFrame:
+def silver_products(raw: DataFrame, literal_order: bool = False, load_time=None, keep=(), materialize=None) -> DataFrame:
     """Every product version with recomputed validity, split key, cost default and decoded line.
 
     ``keep`` names extra input columns passed through unchanged (as in every
-    row-preserving step below).
+    row-preserving step below).  The sorted versions are stored by
+    ``materialize``, or else in the checkpoint folder.
     """
-    versions = product_versions(raw, literal_order)
+    versions = product_versions(raw, literal_order, materialize)
     cat_id, number = C.split_composite_key("prd_key")
     out = versions.select(
         "prd_id", cat_id.alias("cat_id"), number.alias("prd_key"), "prd_nm",

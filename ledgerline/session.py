@@ -39,3 +39,20 @@ def run_concurrently(task, items, workers: int = 6) -> list:
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
         futures = [pool.submit(task, item) for item in items]
         return [f.result() for f in futures]
+
+
+def _path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """Bytes stored under a folder of any file system that Spark reads; 0 if there is none."""
+    path, files = _path(spark, folder)
+    return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the caller has written itself."""
+    path, files = _path(spark, folder)
+    files.delete(path, True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import BRONZE, FEEDS
+from ledgerline.session import run_concurrently
 
 # Folder of each feed's CSV file under a landing folder.
 FEED_FOLDERS = {
@@ -62,23 +63,27 @@ def csv_load_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
     return csv_load_typed(spark, path, schema, multiline=True)
 
 
-# Feeds whose texts may hold line breaks.
-TEXT_FEEDS = tuple(f for f in FEEDS if f != "crm_sales_details")
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a record of a CSV file may go on over several lines.
+
+    A quoted line break leaves an odd number of quotes on the line before it, so
+    without such a line every record ends where its line does.
+    """
+    odd = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return bool(spark.read.text(path).agg(F.max(odd)).first()[0])
 
 
-def read_csv_feeds(spark: SparkSession, landing_dir: str, multiline_feeds=TEXT_FEEDS) -> dict[str, DataFrame]:
+def read_csv_feeds(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     """The six feeds as CSV files ``<landing_dir>/<crm|erp>/<feed>.csv``, typed by position.
 
-    Feeds in ``multiline_feeds`` (by default all with names or countries, which
-    may hold quoted line breaks) are read allowing line breaks inside quotes;
-    such a file is read by one task, so large ones should arrive as many
-    files.  A file of sales lines, the largest feed, is split over many tasks.
+    A feed may be one file or a folder of several.  Files with line breaks inside
+    quotes are read by one task each, all others are split over many tasks.
     """
-    out = {}
-    for feed in FEEDS:
+    def read(feed: str) -> DataFrame:
         path = f"{landing_dir.rstrip('/')}/{FEED_FOLDERS[feed]}/{feed}.csv"
-        out[feed] = csv_load_typed(spark, path, BRONZE[feed], multiline=(feed in multiline_feeds))
-    return out
+        return csv_load_typed(spark, path, BRONZE[feed], multiline=spans_lines(spark, path))
+
+    return dict(zip(FEEDS, run_concurrently(read, FEEDS)))
 
 
 def write_csv_feed(df: DataFrame, path: str) -> None:

@@ -6,8 +6,11 @@ A :class:`Warehouse` keeps every table as Parquet under one shared root folder
 
 A replacing write goes to a new folder, and the table is pointed at it once the
 write has succeeded.  A job that fails leaves the table as it was, and a query
-that reads the old rows can finish.  Where each table's rows lie is also kept
-under ``<root>/_locations``, so that a new application can attach to them.
+that reads the old rows can finish.  Where the rows of each table lie is kept
+under ``<root>/_locations``, so that a new application can attach to them.  One
+record there may name the folders of several tables; :meth:`Warehouse.snapshot`
+resolves a layer through these records, so it never mixes old and new tables.
+Views are kept by their queries under ``<root>/_views``.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import ddl
+from ledgerline.session import folder_size, remove_folder
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -36,6 +40,8 @@ class Warehouse:
     prefix: str = "dwh_"
     run_date: str = "2025-06-01"
     written: dict = field(default_factory=dict)
+    # Folders that this object has written, for ``clean_up``.
+    made: list = field(default_factory=list)
 
     # -- names -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -76,6 +82,9 @@ class Warehouse:
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.ensure_table(layer, table, schema)
+        home = self.path(layer, table)
+        if self.folders(layer).get(table, home) != home:
+            self._record([(layer, table, home)])
         if truncate:
             self.spark.createDataFrame([], schema).write.insertInto(self.name(layer, table), overwrite=True)
 
@@ -90,36 +99,93 @@ class Warehouse:
         return session.table(self.name(layer, table))
 
     # -- writes ------------------------------------------------------------
-    def full_refresh(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
-        """Replace the table's contents with ``df`` (projected to the table's columns); returns rows written."""
+    def _new_folder(self, path: str) -> str:
+        folder = f"{path}__{uuid4().hex}"
+        self.made.append(folder)
+        return folder
+
+    def _made_in_place(self, layer: str, table: str) -> None:
+        if self.path(layer, table) not in self.made:
+            self.made.append(self.path(layer, table))
+
+    def scratch(self, df: DataFrame) -> DataFrame:
+        """Store intermediate rows that belong to no table and read them back."""
+        folder = self._new_folder(f"{self.root.rstrip('/')}/_scratch/rows")
+        df.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
+    def stage(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> str:
+        """Store new rows of a table (projected to its columns) beside the current ones; returns their folder."""
         schema = schema or df.schema
         self.ensure_table(layer, table, schema)
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        folder = f"{self.path(layer, table)}__{uuid4().hex}"
+        folder = self._new_folder(self.path(layer, table))
         obs = Observation(f"rows_{layer}_{table}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folder}'")
-        place = self.spark.range(1).select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
-                                           F.lit(folder).alias("folder"), F.lit(time_ns()).alias("written"))
-        place.write.parquet(f"{self.root.rstrip('/')}/_locations/{uuid4().hex}")
-        rows = int(obs.get["rows"])
-        self.written[(layer, table)] = rows
-        return rows
+        self.written[(layer, table)] = int(obs.get["rows"])
+        return folder
+
+    def _record(self, places: list[tuple[str, str, str]]) -> None:
+        """Write down in which folder the rows of some tables lie: a single file, which appears as a whole."""
+        rows = [(*place, time_ns()) for place in places]
+        self.spark.createDataFrame(rows, "layer string, table string, folder string, written bigint") \
+            .coalesce(1).write.parquet(self._new_folder(f"{self.root.rstrip('/')}/_locations/record"))
+
+    def switch(self, layer: str, folders: dict[str, str]) -> None:
+        """Make staged rows the current ones of their tables, all at once for readers of ``snapshot``."""
+        self._record([(layer, table, folder) for table, folder in folders.items()])
+        for table, folder in folders.items():
+            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folder}'")
+
+    def full_refresh(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
+        """Replace the table's contents with ``df`` (projected to the table's columns); returns rows written."""
+        self.switch(layer, {table: self.stage(df, layer, table, schema)})
+        return self.written[(layer, table)]
+
+    def folders(self, layer: str) -> dict[str, str]:
+        """The folder of the current rows of each table of a layer that was replaced at least once."""
+        if not folder_size(self.spark, f"{self.root.rstrip('/')}/_locations"):
+            return {}
+        places = self.spark.read.parquet(f"{self.root.rstrip('/')}/_locations/*").where(F.col("layer") == layer)
+        latest = places.groupBy("table").agg(F.max_by("folder", "written").alias("folder"))
+        return {r["table"]: r["folder"] for r in latest.collect()}
+
+    def snapshot(self, layer: str) -> dict[str, DataFrame]:
+        """The current tables of a layer, as they were at one moment, whatever loads do meanwhile."""
+        return {table: self.spark.read.parquet(folder) for table, folder in self.folders(layer).items()}
 
     def attach(self, layer: str, schemas: dict[str, T.StructType]) -> None:
-        """Register the layer's stored tables that this application does not know yet."""
-        missing = {t: s for t, s in schemas.items() if not self.exists(layer, t)}
-        if not missing:
-            return
-        folders = {}
-        if layer != "bronze":
-            places = self.spark.read.parquet(f"{self.root.rstrip('/')}/_locations/*").where(F.col("layer") == layer)
-            latest = places.groupBy("table").agg(F.max_by("folder", "written").alias("folder"))
-            folders = {r["table"]: r["folder"] for r in latest.collect()}
-        for table, schema in missing.items():
-            self.ensure_table(layer, table, schema)
-            if table in folders:
-                self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folders[table]}'")
+        """Register the layer's stored tables and views that this application does not know yet."""
+        folders = self.folders(layer)
+        for table, schema in schemas.items():
+            if not self.exists(layer, table):
+                self.ensure_table(layer, table, schema)
+                if table in folders:
+                    self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folders[table]}'")
+        self._attach_views(layer)
+
+    def clean_up(self) -> int:
+        """Delete what this object has stored and no table needs any longer; returns the bytes freed.
+
+        That is rows of earlier loads, of loads that broke off, and intermediate
+        ones; what other applications have stored stays.  Nobody may read the
+        warehouse meanwhile.  The places of all tables are written down anew
+        before older records go, so a clean-up that breaks off harms no table and
+        can be repeated.
+        """
+        places = [(layer, table, folder) for layer in LAYERS for table, folder in self.folders(layer).items()]
+        is_record = lambda folder: "/_locations/" in folder
+        if len(list(filter(is_record, self.made))) > 1:
+            self._record(places)
+        moved = {(layer, table) for layer, table, _ in places}
+        needed = {folder for *_, folder in places} | set(list(filter(is_record, self.made))[-1:])
+        needed |= {self.path(layer, table) for layer, table in self.written if (layer, table) not in moved}
+        freed = 0
+        for folder in [f for f in self.made if f not in needed]:
+            freed += folder_size(self.spark, folder)
+            remove_folder(self.spark, folder)
+            self.made.remove(folder)
+        return freed
 
     def write_truncate(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
         """Replace the table's contents in place; returns rows written.
@@ -129,6 +195,7 @@ class Warehouse:
         schema = schema or df.schema
         self.ensure_table(layer, table, schema)
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        self._made_in_place(layer, table)
         obs = Observation(f"rows_{layer}_{table}_direct")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table), overwrite=True)
         rows = int(obs.get["rows"])
@@ -142,6 +209,7 @@ class Warehouse:
             raise TargetNotEmptyError(f"{self.name(layer, table)} already holds rows")
         self.ensure_table(layer, table, schema)
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        self._made_in_place(layer, table)
         obs = Observation(f"rows_{layer}_{table}_append")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table))
         rows = int(obs.get["rows"])
@@ -168,10 +236,31 @@ class Warehouse:
                     f"SELECT {names} FROM {view}")
         session.catalog.dropTempView(view)
 
-    def publish_view(self, layer: str, name: str, df: DataFrame) -> None:
-        """Store ``df`` and expose it as a view of the layer, which lasts as long as the catalog does."""
-        self.full_refresh(df, layer, f"{name}_rows")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS SELECT * FROM {self.name(layer, f'{name}_rows')}")
+    def publish_view(self, layer: str, name: str, query: str) -> None:
+        """Name a SQL query over the warehouse's tables; the view follows them and stores no rows.
+
+        The query is kept with the warehouse, so later applications get the view
+        when they attach to it.
+        """
+        named = query
+        for other in LAYERS:
+            named = named.replace(f"{self.database(other)}.", f"<{other}>.")
+        row = self.spark.createDataFrame([(layer, name, named, time_ns())], "layer string, view string, query string, written bigint")
+        row.coalesce(1).write.parquet(f"{self.root.rstrip('/')}/_views/{uuid4().hex}")
+        self.create_layers([layer])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {query}")
+
+    def _attach_views(self, layer: str) -> None:
+        if not folder_size(self.spark, f"{self.root.rstrip('/')}/_views"):
+            return
+        stored = self.spark.read.parquet(f"{self.root.rstrip('/')}/_views/*").where(F.col("layer") == layer)
+        latest = stored.groupBy("view").agg(F.max_by("query", "written").alias("query"), F.max("written").alias("written"))
+        # In the order of their making, as a view may read an earlier one.
+        for row in latest.orderBy("written").collect():
+            query = row["query"]
+            for other in LAYERS:
+                query = query.replace(f"<{other}>.", f"{self.database(other)}.")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, row['view'])} AS {query}")
 
 
 def stamp_load_time(df: DataFrame, at=None, column: str = "dwh_create_date") -> DataFrame:
