@@ -571,6 +571,33 @@ def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return appended
 
 
+def refresh_warehouse_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A loaded warehouse brought up to date with the landed records of all feeds; the fact with the ids behind its keys."""
+    from ledgerline.plans import refresh
+    wh = warehouse_for(spark, source_dir, "refresh")
+    load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+    refresh.refresh_from_landing(wh, landing_records(spark, source_dir))
+    return refresh.fact_with_ids(wh)
+
+
+def withdraw_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A refreshed warehouse without the files that landed for 15 May 2025; the fact with the ids behind its keys."""
+    from pyspark.sql import functions as F
+    from ledgerline.plans import refresh
+    from ledgerline.sources.landing import file_day
+    wh = warehouse_for(spark, source_dir, "withdraw")
+    load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+    refresh.refresh_from_landing(wh, landing_records(spark, source_dir))
+    refresh.withdraw_files(wh, file_day(F.col("file_name")).eqNullSafe(F.lit("2025-05-15").cast("date")))
+    return refresh.fact_with_ids(wh)
+
+
+def trace_landed_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every landed record in a refresh, and which record took its place."""
+    from ledgerline.plans import refresh, silver
+    return refresh.trace_records(landing_records(spark, source_dir), silver.silver_customers(raw(spark, source_dir, "crm_cust_info")))
+
+
 def _now():
     from pyspark.sql import functions as F
     return F.current_timestamp()

@@ -29,7 +29,10 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
             return wh.write_if_empty(feeds[feed], "bronze", feed, BRONZE[feed])
         return wh.write_truncate(feeds[feed], "bronze", feed, BRONZE[feed])
 
-    return dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
+    counts = dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
+    if "applied_records" in wh.folders("bronze"):
+        wh.switch("bronze", {"applied_records": None})
+    return counts
 
 
 def _build_silver(wh: Warehouse, feed: str, raw: DataFrame, run_date: str) -> DataFrame:
@@ -85,10 +88,14 @@ def stage_gold(wh: Warehouse) -> dict[str, str]:
     return {"dim_customers": cust, "dim_products": prod, "fact_sales": wh.stage(fact, "gold", "fact_sales", GOLD["fact_sales"])}
 
 
+# A full load numbers the dimensions anew, so registers of earlier keys end with it.
+NEW_KEYS = {"customer_keys": None, "product_keys": None}
+
+
 def publish_gold(wh: Warehouse) -> dict[str, int]:
     """Rebuild the star schema from the stored silver tables and switch its three tables together; returns their rows."""
     folders = stage_gold(wh)
-    wh.switch("gold", folders)
+    wh.switch("gold", folders | NEW_KEYS)
     return {table: wh.written[("gold", table)] for table in folders}
 
 
@@ -106,7 +113,7 @@ def load_if_sound(wh: Warehouse, feeds: dict[str, DataFrame], run_date: str | No
     if empty:
         AuditLog(wh).failed("publish_gold", ValueError(f"not published, as these tables are empty: {', '.join(empty)}"))
         return False
-    wh.switch("gold", folders)
+    wh.switch("gold", folders | NEW_KEYS)
     return True
 
 

@@ -62,27 +62,43 @@ def _anti_join_null_safe(left: DataFrame, keys: DataFrame, cols: list[str]) -> D
     return left.join(right, cond, "left_anti")
 
 
-def upsert_sales(existing: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge landed sales lines keyed by (order number, product key), NULL equal to NULL.
+def replace_keys(existing: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
+    """Existing rows, with those of a landed key (NULL equal to NULL) replaced by its latest landed row.
 
-    For a key present among landed lines, every existing row of the key is
-    replaced by the one landed line with the latest arrival (then highest
-    record id); other existing rows stay, repeats included.
+    ``landed`` has the columns of ``existing``, ``arrived_at`` and ``record_id``;
+    the latest arrival counts, then the highest record id.  Existing rows of
+    other keys stay, repeats included.
     """
+    others = [c for c in existing.columns if c not in keys]
+    latest = (landed.groupBy(*keys).agg(F.max(F.struct("arrived_at", "record_id", *others)).alias("__b"))
+                    .select(*keys, *[F.col(f"__b.{c}").alias(c) for c in others]))
+    return _anti_join_null_safe(existing, latest, keys).unionByName(latest)
+
+
+def upsert_sales(existing: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge landed sales lines keyed by order number and product key; see ``replace_keys``."""
     landed = silver.silver_sales(landed_feed(records, "crm_sales_details"), keep=["arrived_at", "record_id"])
-    latest = (landed.groupBy("sls_ord_num", "sls_prd_key")
-                    .agg(F.max(F.struct("arrived_at", "record_id", *SALES_COLUMNS[2:])).alias("__b"))
-                    .select("sls_ord_num", "sls_prd_key", *[F.col(f"__b.{c}").alias(c) for c in SALES_COLUMNS[2:]]))
-    kept = _anti_join_null_safe(existing.select(*SALES_COLUMNS), latest, ["sls_ord_num", "sls_prd_key"])
-    return kept.unionByName(latest)
+    return replace_keys(existing.select(*SALES_COLUMNS), landed.drop("dwh_create_date"), ["sls_ord_num", "sls_prd_key"])
+
+
+# Cleaning and key of the ERP feeds.
+ERP_FEEDS = {"erp_cust_az12": (silver.silver_demographics, "cid"), "erp_loc_a101": (silver.silver_locations, "cid"),
+             "erp_px_cat_g1v2": (silver.silver_categories, "id")}
+
+
+def upsert_erp(existing: DataFrame, records: DataFrame, feed: str) -> DataFrame:
+    """Merge landed rows of an ERP feed keyed by its cleaned id; see ``replace_keys``."""
+    clean, key = ERP_FEEDS[feed]
+    landed = clean(landed_feed(records, feed), keep=["arrived_at", "record_id"]).drop("dwh_create_date")
+    return replace_keys(existing.drop("dwh_create_date"), landed, [key])
 
 
-def merge_product_versions(raw_products: DataFrame, records: DataFrame) -> DataFrame:
+def merge_product_versions(raw_products: DataFrame, records: DataFrame, materialize=None) -> DataFrame:
     """Add landed product versions to the raw history and recompute every validity range."""
     landed = landed_feed(records, "crm_prd_info").drop("arrived_at", "record_id")
     both = (raw_products.select(*landed.columns).withColumn("source", F.lit("existing"))
             .unionByName(landed.withColumn("source", F.lit("landed"))))
-    return silver.silver_products(both, keep=["source"]).drop("dwh_create_date")
+    return silver.silver_products(both, keep=["source"], materialize=materialize).drop("dwh_create_date")
 
 
 def incremental_fact_rows(records: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:

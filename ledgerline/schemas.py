@@ -66,6 +66,12 @@ PROCEDURE_LOGS = _schema(("log_id", S), ("execution_ts", TS), ("procedure_name",
 QUARANTINE = _schema(("record_id", L), ("feed", S), ("file_name", S), ("line_no", L),
                      ("reason", S), ("raw", S))
 
+# First deliveries of the landed records that a warehouse has taken in since its last full load.
+APPLIED_RECORDS = _schema(("record_id", L), ("feed", S), ("file_name", S), ("line_no", L), ("arrived_at", TS), ("raw", S))
+
+# Surrogate keys ever given to a customer or product id: the key of its n-th dimension row.
+KEY_REGISTER = _schema(("id", L), ("n", L), ("key", L))
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list of a schema as SQL DDL."""

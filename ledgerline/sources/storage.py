@@ -125,17 +125,23 @@ class Warehouse:
         self.written[(layer, table)] = int(obs.get["rows"])
         return folder
 
-    def _record(self, places: list[tuple[str, str, str]]) -> None:
+    def _record(self, places: list[tuple[str, str, str | None]]) -> None:
         """Write down in which folder the rows of some tables lie: a single file, which appears as a whole."""
         rows = [(*place, time_ns()) for place in places]
         self.spark.createDataFrame(rows, "layer string, table string, folder string, written bigint") \
             .coalesce(1).write.parquet(self._new_folder(f"{self.root.rstrip('/')}/_locations/record"))
 
-    def switch(self, layer: str, folders: dict[str, str]) -> None:
-        """Make staged rows the current ones of their tables, all at once for readers of ``snapshot``."""
+    def switch(self, layer: str, folders: dict[str, str | None]) -> None:
+        """Make staged rows the current ones of their tables, all at once for readers of ``snapshot``.
+
+        A table without a folder is dropped.
+        """
         self._record([(layer, table, folder) for table, folder in folders.items()])
         for table, folder in folders.items():
-            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folder}'")
+            if folder is None:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{folder}'")
 
     def full_refresh(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
         """Replace the table's contents with ``df`` (projected to the table's columns); returns rows written."""
@@ -148,7 +154,7 @@ class Warehouse:
             return {}
         places = self.spark.read.parquet(f"{self.root.rstrip('/')}/_locations/*").where(F.col("layer") == layer)
         latest = places.groupBy("table").agg(F.max_by("folder", "written").alias("folder"))
-        return {r["table"]: r["folder"] for r in latest.collect()}
+        return {r["table"]: r["folder"] for r in latest.where("folder is not null").collect()}
 
     def snapshot(self, layer: str) -> dict[str, DataFrame]:
         """The current tables of a layer, as they were at one moment, whatever loads do meanwhile."""
