@@ -598,6 +598,31 @@ def trace_landed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.trace_records(landing_records(spark, source_dir), silver.silver_customers(raw(spark, source_dir, "crm_cust_info")))
 
 
+def resolve_late_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed customers and products added to the dimensions after their sales; the fact with the keys that waited for them."""
+    from ledgerline.plans import late, merge, silver
+    wh = warehouse_for(spark, source_dir, "late")
+    load_warehouse(wh, read_feed_tables(spark, source_dir), RUN_DATE)
+    records = landing_records(spark, source_dir)
+    late.append_to_fact(wh, wh.table("silver", "crm_sales_details"))
+    late.append_to_fact(wh, silver.silver_sales(merge.landed_feed(records, "crm_sales_details")))
+    late.extend_dimensions(wh, records)
+    late.resolve_waiting_rows(wh)
+    return late.fact_with_natural_keys(wh)
+
+
+def run_layers_in_new_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each layer built by a Spark application of its own; rows of all tables and views, as a further one reads them."""
+    from ledgerline import application
+    wh = warehouse_for(spark, source_dir, "layers")
+    application.start(wh, "bronze", source=source_dir)
+    application.start(wh, "silver")
+    application.start(wh, "gold")
+    counts = f"{wh.root}/_row_counts"
+    application.start(wh, "tables", output=counts)
+    return spark.read.parquet(counts)
+
+
 def _now():
     from pyspark.sql import functions as F
     return F.current_timestamp()

@@ -80,10 +80,11 @@ def dim_products(products: DataFrame, categories: DataFrame, fallback_checkpoint
     return keyed.select("product_key", *rows.columns)
 
 
-def fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, keep=()) -> DataFrame:
     """Every cleaned sales line with both surrogate keys; orphans keep a NULL key.
 
     Each dimension is pruned to its natural and surrogate key before the join.
+    ``keep`` names columns of ``sales`` passed through unchanged.
     """
     cust = dim_customers.select("customer_id", "customer_key")
     prod = dim_products.select("product_number", "product_key")
@@ -97,4 +98,4 @@ def fact_sales(sales: DataFrame, dim_customers: DataFrame, dim_products: DataFra
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+        F.col("sls_price").alias("price"), *keep)

@@ -8,6 +8,7 @@ extends the audit log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from ledgerline.operators.audit import AuditLog
 from ledgerline.plans import gold, silver
@@ -20,14 +21,19 @@ def load_bronze(wh: Warehouse, feeds: dict[str, DataFrame]) -> dict[str, int]:
     """Recreate the six bronze tables and load each feed; returns rows written per feed.
 
     The customer feed is loaded with write-if-empty, the others replace contents.
+    Columns that a feed has besides those of its schema are kept.
     """
     wh.create_layers(["bronze"])
 
     def load_one(feed: str) -> int:
-        wh.recreate_table("bronze", feed, BRONZE[feed], truncate=(feed == "crm_cust_info"))
+        schema = BRONZE[feed]
+        for extra in feeds[feed].schema.fields:
+            if extra.name not in BRONZE[feed].names:
+                schema = T.StructType([*schema.fields, extra])
+        wh.recreate_table("bronze", feed, schema, truncate=(feed == "crm_cust_info"))
         if feed == "crm_cust_info":
-            return wh.write_if_empty(feeds[feed], "bronze", feed, BRONZE[feed])
-        return wh.write_truncate(feeds[feed], "bronze", feed, BRONZE[feed])
+            return wh.write_if_empty(feeds[feed], "bronze", feed, schema)
+        return wh.write_truncate(feeds[feed], "bronze", feed, schema)
 
     counts = dict(zip(FEEDS, run_concurrently(load_one, FEEDS)))
     if "applied_records" in wh.folders("bronze"):
@@ -60,7 +66,7 @@ def load_silver(wh: Warehouse, run_date: str | None = None,
         with audit.step(f"load_silver_{feed}") as step:
             raw = bronze[feed] if bronze is not None else wh.table("bronze", feed)
             counts[feed] = wh.full_refresh(_build_silver(wh, feed, raw, run_date), "silver", feed, SILVER[feed])
-            step["rows"] = counts[feed]
+            step.update(rows=counts[feed], fingerprint=wh.fingerprints[("silver", feed)])
     audit.end()
     return counts
 

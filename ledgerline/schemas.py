@@ -61,7 +61,7 @@ GOLD = {
 
 PROCEDURE_LOGS = _schema(("log_id", S), ("execution_ts", TS), ("procedure_name", S), ("step_name", S),
                          ("status", S), ("rows_affected", L), ("message", S), ("error", S),
-                         ("stack_trace", S))
+                         ("stack_trace", S), ("fingerprint", S))
 
 QUARANTINE = _schema(("record_id", L), ("feed", S), ("file_name", S), ("line_no", L),
                      ("reason", S), ("raw", S))

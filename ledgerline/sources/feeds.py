@@ -86,6 +86,43 @@ def read_csv_feeds(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame
     return dict(zip(FEEDS, run_concurrently(read, FEEDS)))
 
 
+def csv_load_by_header(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, list[str]]:
+    """Read a CSV file whose columns may stand in any order, by its header; returns the rows and the header's names.
+
+    Case, outer white space and a byte-order mark in names don't matter.  A column
+    of ``schema`` that the header lacks is NULL; one that ``schema`` lacks is kept
+    as text at the end.  A name that comes twice, files with different headers
+    and malformed rows fail the load.
+    """
+    multiline = spans_lines(spark, path)
+    header = spark.read.csv(path, escape='"', multiLine=multiline).first()
+    names = [(name or "").lstrip("\ufeff").strip().lower() for name in header]
+    twice = sorted({name for name in names if names.count(name) > 1})
+    if twice:
+        raise ValueError(f"{path} names columns twice: {', '.join(twice)}")
+    types = {f.name: f.dataType for f in schema.fields}
+    found = T.StructType([T.StructField(raw or "", types.get(name, T.StringType())) for raw, name in zip(header, names)])
+    rows = spark.read.csv(path, schema=found, header=True, escape='"', multiLine=multiline, mode="FAILFAST", enforceSchema=False).toDF(*names)
+    known = [(F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    return rows.select(*known, *[name for name in names if name not in types]), names
+
+
+def layout_report(wh, headers: dict[str, list[str]]) -> DataFrame:
+    """Columns of each feed that its header and the bronze schema share, that are new or missing, and how many values they have.
+
+    ``headers`` has the names in each file; values are counted in the stored
+    bronze tables.
+    """
+    rows = []
+    for feed, names in headers.items():
+        columns = [*BRONZE[feed].names, *[name for name in names if name not in BRONZE[feed].names]]
+        filled = wh.table("bronze", feed).agg(*[F.count(c).alias(c) for c in columns]).first()
+        for c in columns:
+            status = "missing" if c not in names else "known" if c in BRONZE[feed].names else "added"
+            rows.append((feed, c, status, names.index(c) + 1 if c in names else None, filled[c]))
+    return wh.spark.createDataFrame(rows, "feed string, column_name string, status string, position int, filled bigint")
+
+
 def write_csv_feed(df: DataFrame, path: str) -> None:
     """Write a feed as one CSV file folder with a header, keeping surrounding spaces."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from time import time_ns
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,8 @@ class Warehouse:
     prefix: str = "dwh_"
     run_date: str = "2025-06-01"
     written: dict = field(default_factory=dict)
+    # Content fingerprints of the tables written last, see ``fingerprint``.
+    fingerprints: dict = field(default_factory=dict)
     # Folders that this object has written, for ``clean_up``.
     made: list = field(default_factory=list)
 
@@ -115,14 +117,19 @@ class Warehouse:
         return self.spark.read.parquet(folder)
 
     def stage(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> str:
-        """Store new rows of a table (projected to its columns) beside the current ones; returns their folder."""
+        """Store new rows of a table (projected to its columns) beside the current ones; returns their folder.
+
+        Their number and fingerprint are taken during the write.
+        """
         schema = schema or df.schema
         self.ensure_table(layer, table, schema)
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         folder = self._new_folder(self.path(layer, table))
         obs = Observation(f"rows_{layer}_{table}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
-        self.written[(layer, table)] = int(obs.get["rows"])
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), *row_sums(df)).write.parquet(folder)
+        found = obs.get
+        self.written[(layer, table)] = int(found["rows"])
+        self.fingerprints[(layer, table)] = "".join(f"{int(found[name] or 0) % (1 << 64):016x}" for name in ("sum0", "sum1"))
         return folder
 
     def _record(self, places: list[tuple[str, str, str | None]]) -> None:
@@ -269,7 +276,20 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, row['view'])} AS {query}")
 
 
-def stamp_load_time(df: DataFrame, at=None, column: str = "dwh_create_date") -> DataFrame:
+LOAD_TIME = "dwh_create_date"
+
+
+def row_sums(df: DataFrame) -> list[Column]:
+    """Two sums of row hashes, which together are the same for the same rows in any order, and else practically never.
+
+    Every value counts with its column, and every copy of a row; the load time
+    doesn't.  A NULL leaves a hash as it is, so each value's absence is hashed too.
+    """
+    values = [part for name in df.columns if name != LOAD_TIME for part in (F.col(name).isNull(), F.col(name))]
+    return [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"sum{seed}") for seed in (0, 1)]
+
+
+def stamp_load_time(df: DataFrame, at=None, column: str = LOAD_TIME) -> DataFrame:
     """Fill the load-time column, with the current time unless ``at`` is given."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return df.withColumn(column, value)
