@@ -661,6 +661,12 @@ def load_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact
 
 
+def load_warehouse_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Full rebuild from the six CSV feeds under ``landing_dir``; returns the stored fact."""
+    from ledgerline.sources.feeds import read_csv_feeds
+    return load_warehouse(warehouse_for(spark, landing_dir, "from_csv"), read_csv_feeds(spark, landing_dir), RUN_DATE)
+
+
 def rerun_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the full load twice on the same feeds; the audit log grouped by step and status."""
     from pyspark.sql import functions as F
