@@ -287,21 +287,21 @@ def feed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 class _Cleaned(dict):
-    """Silver tables by feed, each computed when it is first asked for."""
+    """Silver tables by feed, each read and computed when it is first asked for."""
 
-    def __init__(self, feeds: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, source_dir: str):
         super().__init__()
-        self.feeds = feeds
+        self.read = lambda feed: raw(spark, source_dir, feed)
 
     def __missing__(self, feed: str) -> DataFrame:
         from ledgerline.plans import silver
-        self[feed] = dict(silver.SILVER_STEPS)[feed](self.feeds[feed])
+        self[feed] = dict(silver.SILVER_STEPS)[feed](self.read(feed))
         return self[feed]
 
 
 def cleaned(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six silver tables computed from the stored feeds (no table write)."""
-    return _Cleaned(feed_tables(spark, source_dir))
+    return _Cleaned(spark, source_dir)
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

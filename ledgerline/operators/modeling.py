@@ -79,7 +79,8 @@ def close_validity(df: DataFrame, keys: Sequence[str], start: str, end: str,
     for each.
     """
     order = list(order_by) if order_by is not None else [F.col(start).asc_nulls_first()]
-    placed = _positioned(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], [], num_partitions, materialize)
+    placed = _positioned(df, [*[F.col(k).asc_nulls_first() for k in keys], *order],
+                         [F.col(c).asc_nulls_first() for c in df.columns], num_partitions, materialize)
     row = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.col(start).alias("start"))
     firsts = placed.groupBy("__part").agg(F.min_by(row, "__pos").alias("__first"))
     after = firsts.select("__part", F.lead("__first").over(Window.orderBy("__part")).alias("__after"))
