@@ -93,8 +93,8 @@ def _compare_bytes(texts: DataFrame) -> None:
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One document of each group of exact copies, as ``mark_copies`` chooses it, with the columns of ``documents``."""
     kept = mark_copies(documents).where("kept").select("doc_id", F.col("text_sha256").alias("_digest")).distinct()
-    known = documents.withColumn("_digest", digest_text(without_space(F.col("text"))))
-    return null_safe_join(known, kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    known = documents.select("doc_id", digest_text(without_space(F.col("text"))).alias("_digest"), F.struct("*").alias("row"))
+    return null_safe_join(known, kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,20 +67,22 @@ def mix_sources(rows: DataFrame, key: str, weights: Sequence[float] = WEIGHTS, s
 
 
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: documents with the columns of ``documents``, repeated or cut as ``mix_sources`` says.
+    """The mixed corpus: documents repeated or cut as ``mix_sources`` says, with all columns of ``documents``, whatever their names.
 
     A document comes once for each whole pass that takes it.  The one at which
     a source's budget ends keeps its first words up to there, and ``n_chars``
     follows.  Documents without words take no part of a budget and come once.
     """
-    sized = documents.withColumn("size", word_count(F.col("text")))
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     mixed = mix_sources(sized, "doc_id", **options)
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.ceil(F.col("taken") / F.col("size")))
     each = mixed.withColumn("_copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int")))))
     words = F.least(F.col("size"), F.col("taken") - (F.col("_copy") - 1) * F.col("size"))
-    head = F.array_join(F.slice(F.split("text", rf"(?<={WORD[:-1]})(?={SPACE[:-1]})"), 1, words.cast("int")), "")
-    text = F.when(words < F.col("size"), head).otherwise(F.col("text"))
-    return each.withColumn("text", text).withColumn("n_chars", F.when(words < F.col("size"), F.length("text")).otherwise(F.col("n_chars"))).select(documents.columns)
+    cut, row = words < F.col("size"), F.col("row")
+    head = F.array_join(F.slice(F.split(row["text"], rf"(?<={WORD[:-1]})(?={SPACE[:-1]})"), 1, words.cast("int")), "")
+    texts = each.withColumn("_text", F.when(cut, head).otherwise(row["text"]))
+    changed = {"text": F.col("_text"), "n_chars": F.when(cut, F.length("_text")).otherwise(row["n_chars"])}
+    return texts.select([changed.get(name, row[name]).alias(name) for name in documents.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

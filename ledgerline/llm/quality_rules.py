@@ -65,7 +65,8 @@ def drop_poor_documents(documents: DataFrame) -> DataFrame:
     rejected = keep(hosts.where("host_failed").select(F.col("host").alias("source")))
     if rejected.count() <= BROADCAST_HOSTS:
         rejected = F.broadcast(rejected)
-    return documents.withColumn("_n", counts).where(~fails_base(F.col("_n"))).drop("_n").join(rejected, "source", "left_anti").select(documents.columns)
+    judged = documents.select("source", counts.alias("n"), F.struct("*").alias("row"))
+    return judged.where(~fails_base(F.col("n"))).join(rejected, "source", "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 def url_grams(host: Column, path: Column) -> Column:
     """Character n-grams of host and path, marked by where they stand."""
     def grams(text: Column, n: int, mark: str) -> Column:
-        starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - (n - 1))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))))
+        # Characters are looked up in an array, as finding one in a text takes time in proportion to its place.
+        characters = F.split(text, "")
+        starts = F.slice(characters, 1, F.greatest(F.size(characters) - (n - 1), F.lit(0)))
+        return F.transform(starts, lambda first, i: F.concat(F.lit(mark), first, *[F.get(characters, i + k) for k in range(1, n)]))
 
     framed = [(F.concat(F.lit("^"), host, F.lit("$")), "h"), (F.concat(F.lit("^"), path, F.lit("$")), "p")]
     return F.concat(*[grams(text, n, mark) for text, mark in framed for n in GRAMS])

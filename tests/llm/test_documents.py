@@ -104,6 +104,19 @@ def test_mixed_texts_hold_the_words_taken(documents):
     assert all(found[i] == n for i, n in taken.items())
 
 
+def test_columns_of_the_caller_keep_their_values(spark):
+    """Columns named like those that the stages work with, in documents that all of them keep."""
+    names = ["size", "taken", "target", "source_size", "_digest", "_n", "n", "row", "_copy", "_text", "_order", "a.b"]
+    rows = [(i, f"{PROSE} {i}", None, f"s{i % 2}", len(PROSE) + 2, *(f"{name}{i}" for name in names)) for i in range(6)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{name}` string" for name in names)
+    table = spark.createDataFrame(rows, schema)
+    for stage in (quality_rules.drop_poor_documents, exact_dedup.drop_copies, mixing.mix_documents):
+        found = stage(table)
+        assert found.columns == table.columns
+        kept = {r[0]: tuple(r)[5:] for r in found.collect()}
+        assert all(kept[i] == row[5:] for i, *_ in rows if i in kept for row in [rows[i]]) and len(kept) >= 5
+
+
 def test_exact_copies(documents):
     plain = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
     groups = defaultdict(list)
