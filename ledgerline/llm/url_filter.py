@@ -43,14 +43,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 def url_grams(host: Column, path: Column) -> Column:
     """Character n-grams of host and path, marked by where they stand."""
-    def grams(text: Column, n: int, mark: str) -> Column:
-        # Characters are looked up in an array, as finding one in a text takes time in proportion to its place.
-        characters = F.split(text, "")
-        starts = F.slice(characters, 1, F.greatest(F.size(characters) - (n - 1), F.lit(0)))
+    def grams(characters: Column, n: int, mark: str) -> Column:
+        starts = F.slice(characters, F.lit(1), F.greatest(F.size(characters) - (n - 1), F.lit(0)))
         return F.transform(starts, lambda first, i: F.concat(F.lit(mark), first, *[F.get(characters, i + k) for k in range(1, n)]))
 
+    def all_grams(text: Column, mark: str) -> Column:
+        # The text is split once, and its characters are looked up in the array: to find one in a text takes time in proportion to its place.
+        return F.flatten(F.transform(F.array(F.split(text, "")), lambda characters: F.concat(*[grams(characters, n, mark) for n in GRAMS])))
+
     framed = [(F.concat(F.lit("^"), host, F.lit("$")), "h"), (F.concat(F.lit("^"), path, F.lit("$")), "p")]
-    return F.concat(*[grams(text, n, mark) for text, mark in framed for n in GRAMS])
+    return F.concat(*[all_grams(text, mark) for text, mark in framed])
 
 
 def _hashed(urls: DataFrame) -> DataFrame:

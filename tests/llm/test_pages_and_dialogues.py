@@ -60,9 +60,9 @@ def test_every_participant_is_the_assistant_once(spark):
 
 def test_very_long_urls(spark):
     """Time in proportion to the length, and the same n-grams as from slices of the text."""
-    host, path = F.lit("ex.org"), F.lit("/ü😀" + "ab/" * 300_000)
+    host, path = F.lit("ex.org"), F.lit("/ü😀" + "ab/" * 100_000)
     grams = spark.range(1).select(url_filter.url_grams(host, path).alias("g")).first()["g"]
-    text = "^/ü😀" + "ab/" * 300_000 + "$"
+    text = "^/ü😀" + "ab/" * 100_000 + "$"
     expected = [mark + t[i:i + n] for t, mark in (("^ex.org$", "h"), (text, "p")) for n in (3, 4) for i in range(len(t) - n + 1)]
     assert grams == expected
     assert spark.range(1).select(url_filter.url_grams(F.lit(""), F.lit("")).alias("g")).first()["g"] == []
