@@ -44,12 +44,12 @@ def heavy_hitter_products(raw_sales: DataFrame, share: float = 0.01) -> DataFram
     """Product keys holding at least ``share`` of all sales lines with a non-NULL key.
 
     Counting per key is one aggregation combined map-side, so its shuffle
-    carries at most one row per key and partition; the total comes from the
-    same pass over the per-key counts.  The counts are exact, well inside the
+    carries at most one row per key and partition; the total is added up from
+    these counts within the same query.  The counts are exact, well inside the
     error a sketch would be allowed.
     """
     s = raw_sales.where(F.col("sls_prd_key").isNotNull())
     per = s.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("lines"))
-    total = per.agg(F.sum("lines")).first()[0] or 0
-    return (per.where(F.col("lines") >= F.lit(share * total))
+    total = per.agg(F.sum("lines")).scalar()
+    return (per.where(F.col("lines") >= share * total)
                .select("sls_prd_key", F.col("lines").cast("double").alias("lines_estimate")))

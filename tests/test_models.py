@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pandas as pd
@@ -185,3 +186,10 @@ def test_long_quoted_fields_parse_unchanged(spark):
     raw = ",".join('"' + v.replace('"', '""') + '"' if v and v != "plain" else v for v in values)
     row = spark.createDataFrame([(raw,)], "raw string").select(landing.split_fields(landing.F.col("raw")).alias("f"), landing.F.col("raw").rlike(landing.WELL_FORMED).alias("ok")).first()
     assert row.ok and row.f == [v or None for v in values]
+
+
+def test_new_categories_are_forecast_too(spark):
+    """A category first sold after the start has no past to learn from."""
+    rows = [("old", dt.date(2025, m, 1), 100) for m in (3, 4, 5)] + [("new", dt.date(2025, 6, 1), 50)]
+    found = learning.forecast_revenue(spark.createDataFrame(rows, "category string, month date, revenue long"), "2025-06-01", 2).collect()
+    assert sorted(map(tuple, found)) == [("new", dt.date(2025, 6, 1), 0.0), ("new", dt.date(2025, 7, 1), 0.0), ("old", dt.date(2025, 6, 1), 100.0), ("old", dt.date(2025, 7, 1), 100.0)]
