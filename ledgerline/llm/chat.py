@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import null_safe_join, read_table
+from ledgerline.operators.modeling import assign_surrogate_key
 
-#: A dialogue is rendered in parts of so many turns, so that none is gathered whole whatever its length.
-PART = 256
+#: Dialogues of more messages are rendered in parts of so many, so that none is gathered whole whatever its length.
+PART = 1024
 SYSTEM, UNNAMED = "system", "unknown"
 BEGIN, STOP = "<|begin|>", "<|end|>"
 
@@ -32,11 +33,24 @@ def repeat_opening(messages: DataFrame) -> DataFrame:
     begun = messages.where(F.col("role") != SYSTEM).groupBy("conv_id").agg(F.min(place).alias("begun"))
     opening = null_safe_join(messages.where(F.col("role") == SYSTEM), begun, ["conv_id"]).where(place < F.col("begun"))
     parts = messages.select("conv_id", F.col("part").alias("later")).distinct()
-    repeated = null_safe_join(opening, parts, ["conv_id"]).where("later > part or (later is null and part is not null)")
+    repeated = null_safe_join(opening, parts, ["conv_id"]).where("later > part")
     return repeated.withColumn("part", F.col("later")).select(messages.columns)
 
 
-def rotate_perspectives(messages: DataFrame) -> DataFrame:
+def number_parts(messages: DataFrame, length: int) -> DataFrame:
+    """``messages`` with ``part``: how many stretches of ``length`` messages come before in the dialogue.
+
+    All messages are numbered in one order over many tasks, so a dialogue of any
+    length is never in a single one.
+    """
+    ordered = messages.withColumn("_last", F.col("turn").isNull())
+    numbered = assign_surrogate_key(ordered, ["conv_id", "_last", "turn", "role", "text"], "_number").drop("_last")
+    firsts = numbered.groupBy("conv_id").agg(F.min("_number").alias("_first"))
+    part = F.floor((F.col("_number") - F.col("_first")) / length)
+    return null_safe_join(numbered, firsts, ["conv_id"]).withColumn("part", part).drop("_number", "_first")
+
+
+def rotate_perspectives(messages: DataFrame, part: int | None = None) -> DataFrame:
     """One text for each participant of each dialogue: ``conv_id``, ``speaker``, ``part``, ``text``, ``spans``.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  ``spans``
@@ -45,11 +59,16 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     follow each other by role and text, and those without a turn come last.  A
     null role is an unknown participant and a null text is empty.  System
     messages set the scene and have no perspective of their own, so a dialogue of
-    nothing else gives no text.  Those that open a dialogue head each of its
-    parts.  Further columns are ignored.
+    nothing else gives no text.  Dialogues are rendered whole, or with ``part`` in
+    parts of so many messages; the system messages that open a dialogue head each
+    of its parts.  Further columns are ignored.
     """
-    cleaned = messages.select("conv_id", F.floor(F.col("turn") / PART).alias("part"), "turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    cleaned = cleaned.unionByName(repeat_opening(cleaned))
+    cleaned = messages.select("conv_id", "turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    if part is None:
+        cleaned = cleaned.withColumn("part", F.lit(0).cast("long"))
+    else:
+        cleaned = number_parts(cleaned, part)
+        cleaned = cleaned.unionByName(repeat_opening(cleaned))
     speakers = cleaned.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     header, body = render_message(F.col("role"), F.col("speaker"), F.col("text"))
     told = null_safe_join(cleaned, speakers, ["conv_id"]).select("*", header.alias("header"), body.alias("body"))
@@ -64,4 +83,4 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
 
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the view of each of its participants."""
-    return rotate_perspectives(read_table(spark, folder, "conversations"))
+    return rotate_perspectives(read_table(spark, folder, "conversations"), PART)

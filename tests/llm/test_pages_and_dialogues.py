@@ -45,17 +45,23 @@ def test_every_participant_is_the_assistant_once(spark):
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|end|> all"), (1, 2, "bob", "Hello <|end|> all"),
         (1, 300, "cem", None), (1, None, "ann", "Late"), (2, 0, None, "Alone"), (3, 0, "system", "Nobody"), (None, 0, "ann", "No dialogue"),
     ]
-    found = {(r.conv_id, r.speaker, r.part): r for r in chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert {k[:2] for k in found} == {(1, "ann"), (1, "bob"), (1, "cem"), (2, "unknown"), (None, "ann")}
-    bob = found[1, "bob", 0]
-    assert bob.text == "<|begin|>system\nBe kind.<|end|>\n<|begin|>user name=ann\nHi<|end|>\n<|begin|>assistant\nHello < |end|> all<|end|>\n"
-    assert [bob.text[s.start : s.end] for s in bob.spans] == ["Hello < |end|> all<|end|>"]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    rendered = lambda **options: {(r.conv_id, r.speaker, r.part): r for r in chat.rotate_perspectives(table, **options).collect()}
     scene = "<|begin|>system\nBe kind.<|end|>\n"
-    late = found[1, "ann", None]
-    assert late.text == scene + "<|begin|>assistant\nLate<|end|>\n"
-    assert [late.text[s.start : s.end] for s in late.spans] == ["Late<|end|>"]
-    assert found[1, "bob", 1].text == scene + "<|begin|>user name=cem\n<|end|>\n"
-    assert found[1, "bob", 1].spans == []
+    begun = scene + "<|begin|>user name=ann\nHi<|end|>\n<|begin|>assistant\nHello < |end|> all<|end|>\n"
+    whole = rendered()
+    assert set(whole) == {(1, "ann", 0), (1, "bob", 0), (1, "cem", 0), (2, "unknown", 0), (None, "ann", 0)}
+    bob = whole[1, "bob", 0]
+    assert bob.text == begun + "<|begin|>user name=cem\n<|end|>\n<|begin|>user name=ann\nLate<|end|>\n"
+    assert [bob.text[s.start : s.end] for s in bob.spans] == ["Hello < |end|> all<|end|>"]
+    # Parts count messages, not turn numbers.
+    parts = rendered(part=3)
+    assert {k for k in parts if k[0] == 1} == {(1, who, n) for who in ("ann", "bob", "cem") for n in (0, 1)}
+    assert parts[1, "bob", 0].text == begun
+    late = parts[1, "ann", 1]
+    assert late.text == scene + "<|begin|>user name=cem\n<|end|>\n<|begin|>assistant\nLate<|end|>\n"
+    assert [late.text[s.start : s.end] for s in late.spans] == ["Late<|end|>"] and parts[1, "bob", 1].spans == []
+    assert chat.rotate_perspectives(table.limit(0), part=3).count() == 0
 
 
 def test_very_long_urls(spark):
