@@ -52,6 +52,12 @@ def folder_size(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength() if files.exists(path) else 0
 
 
+def path_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    path, files = _path(spark, name)
+    return files.exists(path)
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder with all it holds. Only for folders that the caller has written itself."""
     path, files = _path(spark, folder)
