@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, mixing, near_dedup, packing, personal_data, quality_model, quality_rules, sharding
 
@@ -131,12 +132,31 @@ def test_exact_copies(documents):
 
 
 def test_texts_that_share_a_digest_are_told_apart(documents):
-    from pyspark.sql import functions as F
-
     with pytest.raises(ValueError, match="shares a digest"):
         exact_dedup.mark_copies(documents, digest=lambda plain: F.substring(plain, 1, 1))
 
 
+def test_copies_of_earlier_deliveries_are_found(spark, tmp_path):
+    table = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string")
+    mark = lambda rows, name, **options: {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.mark_copies(rows, store=f"{tmp_path}/seen", delivery=name, **options).collect()}
+    first = table((5, "a b"), (6, "c"), (7, None))
+    assert mark(first, "monday") == {5: (5, 1, True), 6: (6, 1, True), 7: (7, 1, True)}
+    # A longer original takes over; a shorter or equal one with a larger id doesn't.
+    later = table((8, "a  b"), (9, "c"), (10, "d"), (11, ""))
+    found = {8: (8, 2, True), 9: (6, 2, False), 10: (10, 1, True), 11: (7, 2, False)}
+    assert mark(later, "tuesday") == found
+    assert mark(later, "tuesday") == found
+
+
+def test_a_digest_shared_with_an_earlier_delivery_is_noticed(spark, tmp_path):
+    first_letter = lambda plain: F.substring(plain, 1, 1)
+    mark = lambda text: exact_dedup.mark_copies(spark.createDataFrame([(len(text), text)], "doc_id long, text string"), first_letter, str(tmp_path / "seen"))
+    mark("abc")
+    mark("b")
+    with pytest.raises(ValueError, match="shares a digest"):
+        mark("abcd")
+
+
 def test_quality_counts(documents):
     for r in quality_rules.judge_documents(documents).collect():
         text = TEXTS[r.doc_id] or ""
