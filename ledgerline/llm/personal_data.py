@@ -25,26 +25,37 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
 IP_PARTS = r"\A(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?(?:\.|\z)){4}\z"
 
+#: National phone numbers: in three groups, in pairs after a leading zero, and an area code with the rest in one piece.
+NATIONAL = (r"\(?[0-9]{2,5}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,5}", r"0[1-9](?:[\x20.-][0-9]{2}){4}", r"\(?0[1-9][0-9]{1,3}\)?[\x20/-][0-9]{5,8}")
 #: Looser shapes, for values that the fixed patterns miss: national phone numbers and spelt-out mail addresses.
 LOOSE = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}+(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63}+){1,4}+",
-    "phone": r"(?<![\p{L}\p{N}+@/.#-])(?<![0-9)][\x20])\(?[0-9]{2,5}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,5}(?![\p{L}\p{N}@/]|[\x20.,-][0-9])",
+    "email": r"(?<![\p{L}\p{N}._%+-])[A-Za-z0-9._%+-]{1,64}+(?:\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}+(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63}+){1,4}+|\x20at\x20[A-Za-z0-9-]{1,63}+(?:\x20dot\x20[A-Za-z0-9-]{1,63}+){1,4}+)",
+    "phone": rf"(?<![\p{{L}}\p{{N}}+@/.#-])(?<![0-9)][\x20])(?:{'|'.join(NATIONAL)})(?![\p{{L}}\p{{N}}@/]|[\x20.,-][0-9])",
 }
-LOOSE_HINTS = {"email": r"[(\[]at[)\]]", "phone": r"[0-9]\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3}"}
+LOOSE_HINTS = {"email": r"[(\[]at[)\]]|\x20dot\x20", "phone": r"[0-9]\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3}|0[1-9](?:[\x20.-][0-9]{2}){4}|0[1-9][0-9]{1,3}\)?[\x20/-][0-9]{5}"}
 #: Words before a value that name its kind, in English, German, French and Spanish.
 CUES = r"(?i)\b(?:e-?mail|correo|courriel|contact|kontakt|phone|tel|call|mobile|telefon|tel[eé]fono|t[eé]l[eé]phone|fax|card|visa|karte|carte|tarjeta|ip|server|host)\b[^\p{L}]{0,6}\z"
-#: Ends of mail hosts, first digits of card issuers, and area codes that are never given out.
-MAIL_ENDS = r"(?i)(?:com|org|net|edu|gov|io|info|eu|de|fr|es|uk|ch|at|it)\z"
-ISSUERS = r"\A[3-6]"
-NO_AREA = r"\A\D*(?:000|123|999)"
+#: Words before numbers that identify goods, papers or releases instead of people, in the same languages.
+OTHER_CUES = r"(?i)\b(?:order|invoice|isbn|issn|part|item|serial|version|release|article|batch|bestellung|rechnung|artikel|commande|facture|pedido|factura|art[ií]culo)\b[^\p{L}]{0,3}(?:(?:no|nr|number|nummer|num[eé]ro|n[uú]mero)\b[^\p{L}]{0,3})?\z"
+#: What is known of real values: ends of mail hosts (every two letters are a country's), leading digits and lengths of
+#: the card networks, and dialling codes of countries, of North American areas and after a national leading zero.
+KNOWN = {
+    "email": r"(?i)[^A-Za-z0-9-](?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|aero|coop|museum|jobs|mobi|travel|app|dev|shop|site|online|cloud)\z",
+    "card": r"\A(?:4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|5[1-5][0-9]{14}|2[2-7][0-9]{14}|3[47][0-9]{13}|3(?:0[0-5]|[689][0-9])[0-9]{11}|35[0-9]{14}|6(?:011|4[4-9][0-9]|5[0-9]{2})[0-9]{12}|62[0-9]{14,17}|(?:50|5[6-9]|6[0-9])[0-9]{10,17})\z",
+    "phone": r"\A(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|2[1-689][0-9]|3[578][0-9]|42[0-9]|5[09][0-9]|6[7-9][0-9]|8[0578][0-9]|9[679][0-9])|\(?0[1-9]|\(?[2-9][0-8][0-9]\)?[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}\z)",
+}
+#: Addresses that belong to no one: this host, loopback, multicast, reserved, and those set aside for documentation.
+NO_ONES_IP = r"\A(?:0|127|22[4-9]|2[3-5][0-9])\.|\A(?:192\.0\.2|198\.51\.100|203\.0\.113)\."
 #: What a value of each kind usually looks like.
 SHAPES = {
     "email": r"\A[A-Za-z][A-Za-z0-9._%+-]*\W.*[A-Za-z]{2,}\z",
     "ip": r"\A[1-9][0-9]{0,2}(?:\.(?:0|[1-9][0-9]{0,2})){3}\z",
     "card": r"\A(?:[0-9]{13,16}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\z",
-    "phone": r"\A(?:\+[0-9]{1,3}[\x20.-])?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{3}[\x20.-][0-9]{4}\z",
+    "phone": rf"\A(?:(?:\+[0-9]{{1,3}}[\x20.-])?(?:\([0-9]{{3}}\)|[0-9]{{3}})[\x20.-][0-9]{{3}}[\x20.-][0-9]{{4}}|{NATIONAL[1]}|{NATIONAL[2]})\z",
 }
-LABELERS = ("rule", "shape", "gazetteer", "context")
+#: Numbers with fewer different digits are mostly placeholders.
+DIFFERENT_DIGITS = 4
+LABELERS = ("rule", "shape", "gazetteer", "context", "variety")
 #: The rule labeler checks digits and sums, so its error rate is given; those of the others are estimated.
 RULE_ERROR = 0.01
 #: A further span is added from this probability on.
@@ -95,14 +106,16 @@ def _votes(kind: str, base: bool):
             "card": F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
             "phone": F.length(digits).between(9, 15),
         }[kind]
-        listed = {"email": F.regexp_like(value, F.lit(MAIL_ENDS)), "ip": ~value.startswith("0"), "card": F.regexp_like(value, F.lit(ISSUERS)), "phone": ~F.regexp_like(value, F.lit(NO_AREA))}[kind]
+        listed = ~F.regexp_like(value, F.lit(NO_ONES_IP)) if kind == "ip" else F.regexp_like(digits if kind == "card" else value, F.lit(KNOWN[kind]))
+        varied = F.size(F.array_distinct(F.split(digits, ""))) >= DIFFERENT_DIGITS
         vote = lambda holds, otherwise=-1: F.when(holds, 1).otherwise(otherwise)
         return F.struct(
             m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"), F.lit(base).alias("base"),
             (vote(valid) if base else F.lit(0)).alias("rule"),
             vote(F.regexp_like(value, F.lit(SHAPES[kind]))).alias("shape"),
             vote(listed).alias("gazetteer"),
-            vote(F.regexp_like(m["before"], F.lit(CUES)), 0).alias("context"),
+            vote(F.regexp_like(m["before"], F.lit(CUES)), F.when(F.regexp_like(m["before"], F.lit(OTHER_CUES)), -1).otherwise(0)).alias("context"),
+            (vote(varied) if kind in ("card", "phone") else F.lit(0)).alias("variety"),
         )
 
     return judge
@@ -134,7 +147,7 @@ def estimate_reliabilities(patterns: Sequence[tuple[tuple[int, ...], int]], roun
         yes = sum(share[v] * n for v, n in patterns)
         total = {1: yes + 1, 0: sum(n for _, n in patterns) - yes + 1}
         rates = [{(1, 1): 1 - RULE_ERROR, (1, -1): RULE_ERROR, (0, 1): RULE_ERROR, (0, -1): 1 - RULE_ERROR, (1, 0): 1.0, (0, 0): 1.0}]
-        for j in range(1, len(LABELERS)):
+        for j in range(1, len(patterns[0][0])):
             seen = {(truth, vote): 1 / 3 for truth in (0, 1) for vote in (-1, 0, 1)}
             for v, n in patterns:
                 seen[1, v[j]] += share[v] * n

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -267,6 +268,35 @@ def test_a_card_number_does_not_hide_national_phone_numbers(spark):
     assert [text[s.start : s.end] for s in spans if not s.base] == ["555-234-5678"]
 
 
+def test_added_spans_on_planted_text(spark):
+    """Precision and recall of what the labelers add to the fixed patterns. All values are made up for the test."""
+    pick = random.Random(3)
+    digits = lambda n: "".join(pick.choice("0123456789") for _ in range(n))
+    area = lambda: f"{pick.randint(2, 9)}{pick.randint(0, 8)}{digits(1)}"
+    local = lambda: f"{pick.randint(2, 9)}{digits(2)}"
+    fixed = [
+        lambda: f"+1 ({area()}) {local()}-{digits(4)}", lambda: f"+1 {area()}-{local()}-{digits(4)}", lambda: f"+49 30 {digits(7)}",
+        lambda: f"user{digits(3)}@host{digits(1)}.org", lambda: f"jo.{digits(2)}@mail.example.com",
+    ]
+    wanted = [
+        lambda: f"{area()}-{local()}-{digits(4)}", lambda: f"({area()}) {local()}-{digits(4)}", lambda: f"0{pick.randint(1, 9)} " + " ".join(digits(2) for _ in range(4)),
+        lambda: f"030 {digits(7)}", lambda: f"ann{digits(2)} (at) host{digits(1)}.org", lambda: f"ann{digits(2)} at host dot com",
+    ]
+    decoys = [lambda: f"{digits(2)}-{digits(4)}-{digits(5)}", lambda: f"{digits(5)} {digits(3)} {digits(3)}", lambda: "000-000-0000", lambda: "111-111-1111"]
+    cues, others = ["Call ", "Phone: ", "Contact ", "You may try ", "Ask for "], ["Order no. ", "Invoice ", "Part number ", "The code is "]
+    rows, planted = [], set()
+    for i in range(1500):
+        kind = (fixed, fixed, wanted, decoys, decoys)[i % 5]
+        before, value = pick.choice(others if kind is decoys else cues), pick.choice(kind)()
+        rows.append((i, f"Made up. {before}{value} today."))
+        if kind is wanted:
+            planted.add((i, value))
+    texts = dict(rows)
+    found = {(r.doc_id, texts[r.doc_id][s.start : s.end]) for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect() for s in r.spans if not s.base}
+    precision, recall = len(found & planted) / max(len(found), 1), len(found & planted) / len(planted)
+    assert precision >= 0.95 and recall >= 0.8, (precision, recall, sorted(found - planted)[:9], [texts[i] for i, _ in sorted(planted - found)[:9]])
+
+
 def test_reliabilities_are_estimated_from_agreement():
     # The second and third labelers mostly agree with the rules; the fourth votes at random.
     votes = [((1, 1, 1, 1), 45), ((1, 1, 1, 0), 45), ((-1, -1, -1, 1), 45), ((-1, -1, -1, 0), 45), ((0, 1, 1, 0), 5), ((0, -1, -1, 0), 5)]
