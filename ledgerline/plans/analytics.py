@@ -204,18 +204,24 @@ def repeat_purchase_interval(fact: DataFrame) -> DataFrame:
     return out.where(F.col("purchase_dates") >= 2)
 
 
-def product_co_purchase_pairs(fact: DataFrame, min_orders: int = 2) -> DataFrame:
+def product_co_purchase_pairs(fact: DataFrame, min_orders: int = 2, dealt: int = 1000) -> DataFrame:
     """Pairs of products bought in the same order, in at least ``min_orders`` orders, with support.
 
     Products found in fewer orders can't be in such a pair and are left out before orders are paired up.
+    The pairs of an order grow with the square of its products.  So an order of more than ``dealt`` products
+    is dealt over several tasks: each pairs up to about ``dealt`` of them, chosen by a hash, with all others.
     """
-    baskets = (fact.where(F.col("product_key").isNotNull())
+    baskets = (fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())
                    .select("order_number", "product_key").distinct())
     common = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_orders)
-    baskets = baskets.join(common, "product_key", "left_semi")
-    a = baskets.select("order_number", F.col("product_key").alias("product_a"))
-    b = baskets.select("order_number", F.col("product_key").alias("product_b"))
-    pairs = (a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
+    products = F.count(F.lit(1)).over(Window.partitionBy("order_number"))
+    baskets = (baskets.join(common, "product_key", "left_semi")
+                      .withColumn("__parts", F.ceil(products / F.lit(dealt)).cast("int")))
+    part = F.pmod(F.hash("product_key"), F.col("__parts"))
+    a = baskets.select("order_number", part.alias("__part"), F.col("product_key").alias("product_a"))
+    b = baskets.select("order_number", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1)).alias("__part"),
+                       F.col("product_key").alias("product_b"))
+    pairs = (a.join(b, ["order_number", "__part"]).where(F.col("product_a") < F.col("product_b"))
               .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
               .where(F.col("orders") >= min_orders))
     all_orders = fact.agg(F.countDistinct("order_number")).first()[0]

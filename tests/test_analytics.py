@@ -38,3 +38,10 @@ def test_report_matches_statement(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", REPORTS, ids=[r[0] for r in REPORTS])
 def test_report_on_odd_rows(spark, odd, name, sql):
     assert_matches(getattr(jobs, name)(spark, odd), odd, sql)
+
+
+def test_pairs_of_large_orders_are_dealt_over_tasks(spark):
+    rows = [(order, product) for order, n in (("a", 40), ("b", 25), ("c", 1), (None, 30)) for product in range(n)] + [("a", 3), ("b", None)]
+    fact = spark.createDataFrame(rows, "order_number string, product_key long")
+    pairs = {(r.product_a, r.product_b): (r.orders, r.support) for r in A.product_co_purchase_pairs(fact, dealt=4).collect()}
+    assert pairs == {(a, b): (2, 2 / 3) for a in range(25) for b in range(a + 1, 25)}
