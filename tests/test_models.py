@@ -97,15 +97,18 @@ def test_identity_clusters_match_union_find(spark, sf001):
 def test_fuzzy_duplicates_on_made_up_names(spark):
     # Names made up for the test.
     names = ["José Pérez", "Jose Perez", "Josee Peres", " JOSE  perez", "Anna Schmidt", "Robert Smith", "Ruppertoe Smythe", "Ruppertoe Smithe",
-             "Katherine Jones", "Catherine Jones", "Иван Петров", "Иван Петров", "Stephan Moore", "Stefan Moore", "Lia Berg", "Lea Berg", "Lia Berg", None]
-    rows = [(i, f"CS{i}", *(n.rsplit(" ", 1) if n else (None, "Jones"))) for i, n in enumerate(names, 1)]
-    customers = spark.createDataFrame(rows, "cst_id long, cst_key string, cst_firstname string, cst_lastname string")
+             "Katherine Jones", "Catherine Jones", "Иван Петров", "Иван Петров", "Stephan Moore", "Stefan Moore", "Lia Berg", "Lea Berg", "Lia Berg", None, "Mia Holm", "Mya Holm", "Mia Holm"]
+    # The three named Holm were born on different days, but two of them were entered on the same one.
+    created = {19: "2025-01-01", 20: "2025-01-01", 21: "2025-01-02"}
+    rows = [(i, f"CS{i}", *(n.rsplit(" ", 1) if n else (None, "Jones")), created.get(i)) for i, n in enumerate(names, 1)]
+    customers = spark.createDataFrame(rows, "cst_id long, cst_key string, cst_firstname string, cst_lastname string, c string").withColumn("cst_create_date", F.to_date("c"))
     # Lia (15) and Lea (16) were born on different days; the second Lia's birth date is unknown.
-    births = spark.createDataFrame([("CS15", "1980-01-01"), ("CS16", "1990-01-01"), ("CS9", "1970-05-05"), ("CS10", "1970-05-05")], "cid string, b string")
+    births = {15: "1980-01-01", 16: "1990-01-01", 9: "1970-05-05", 10: "1970-05-05", 19: "1970-01-01", 20: "1971-01-01", 21: "1972-01-01"}
+    births = spark.createDataFrame([(f"CS{i}", b) for i, b in births.items()], "cid string, b string")
     places = spark.createDataFrame([("CS1", "Spain"), ("CS2", "Spain")], "cid string, cntry string")
     found = identity.fuzzy_customer_duplicates(customers, births.select("cid", F.to_date("b").alias("bdate")), places).collect()
     assert sorted((r.cst_id, r.duplicate_of, r.name_distance) for r in found) == [
-        (2, 1, 0), (3, 1, 2), (4, 1, 0), (8, 7, 1), (10, 9, 1), (12, 11, 0), (14, 13, 2), (17, 15, 0), (17, 16, 1)]
+        (2, 1, 0), (3, 1, 2), (4, 1, 0), (8, 7, 1), (10, 9, 1), (12, 11, 0), (14, 13, 2), (17, 15, 0), (17, 16, 1), (20, 19, 1)]
     assert {(r.cst_id, r.same_country) for r in found if r.duplicate_of == 1} == {(2, True), (3, False), (4, False)}
 
 
