@@ -122,6 +122,11 @@ def test_similar_names_match_a_comparison_of_all_pairs(spark, sf001):
     assert {(r.name, r.other) for r in identity.similar_names(names, 2).collect()} == {tuple(r) for r in pairs.collect()}
 
 
+def test_keys_of_names_are_dealt_over_tasks(spark):
+    names = spark.range(100).select(F.concat(F.lit("name"), "id").alias("name"))
+    assert "Broadcast" not in identity.similar_names(names, 2)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gender_model_beats_majority(spark, sf001):
     acc, share = learning.holdout_accuracy(jobs.dim_customers(spark, sf001))
     assert acc >= share - 0.02
