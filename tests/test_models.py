@@ -127,6 +127,12 @@ def test_keys_of_names_are_dealt_over_tasks(spark):
     assert "Broadcast" not in identity.similar_names(names, 2)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_of_customers_are_dealt_over_tasks(spark):
+    people = spark.range(100).select(F.col("id").alias("cst_id"), F.concat(F.lit("name"), "id").alias("name"), *[F.lit("2000-01-01").cast("date").alias(kind) for kind in ("birthdate", "created")])
+    near = people.select("name", F.col("name").alias("other"), F.lit(0).alias("name_distance"))
+    assert "Broadcast" not in identity.pairs_with_equal_date(people, near)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gender_model_beats_majority(spark, sf001):
     acc, share = learning.holdout_accuracy(jobs.dim_customers(spark, sf001))
     assert acc >= share - 0.02
