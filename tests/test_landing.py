@@ -104,3 +104,9 @@ def test_quarantine_summary_matches_quarantine(spark, sf001):
     total = summary.agg({"rejected": "sum"}).first()[0]
     assert total == jobs.quarantine_bad_records(spark, sf001).count()
     assert summary.where("share_of_day <= 0 OR share_of_day > 1").count() == 0
+
+
+def test_quarantine_sorts_the_records_once_for_all_feeds(spark):
+    records = spark.range(10).selectExpr("id as record_id", "'crm_cust_info' as feed", "'f' as file_name", "id % 7 as line_no", "current_timestamp() as arrived_at", "'x' as raw")
+    plan = landing.quarantine(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
