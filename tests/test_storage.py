@@ -1,6 +1,7 @@
 """What the warehouse promises its readers: whole loads, lasting views, fingerprints, and a clean-up that harms nothing."""
 
 import datetime as dt
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,31 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     bad.write_text("bdate,cid\nsoon,a\n")
     with pytest.raises(Exception):
         feeds.csv_load_by_header(spark, str(bad), BRONZE["erp_cust_az12"])[0].collect()
+
+
+@pytest.mark.parametrize("failing", [None, "bronze"])
+def test_next_application_gets_ready_while_one_works(monkeypatch, failing):
+    events = []
+
+    class Process:
+        """Stands for an application; writing to it gives the word to begin."""
+
+        def __init__(self, task):
+            self.task, self.stdin, self.returncode = task, self, int(task == failing)
+            events.append(f"start {task}")
+
+        def write(self, line):
+            events.append(f"begin {self.task}")
+
+        def flush(self):
+            pass
+
+        def communicate(self):
+            events.append(f"end {self.task}")
+            return None, ""
+
+    monkeypatch.setattr(application, "_launch", lambda wh, task, paths: Process(task))
+    with pytest.raises(RuntimeError, match="bronze") if failing else nullcontext():
+        application.run_in_turn(None, {"bronze": {}, "silver": {}})
+    done = ["start bronze", "begin bronze", "start silver", "end bronze"]
+    assert events == done + (["end silver"] if failing else ["begin silver", "end silver"])
