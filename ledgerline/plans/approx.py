@@ -2,8 +2,8 @@
 
 These reports trade exactness for a single aggregation pass with bounded
 memory per group: HyperLogLog++ for distinct counts and the Greenwald-Khanna
-based ``percentile_approx`` for quantiles, both built into Spark and merged
-map-side before the shuffle.
+based ``percentile_approx`` for quantiles, both built into Spark.  Where groups
+are few, sketches are merged map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,8 +18,13 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_per_product(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-NULL customer keys per product key present in the fact."""
-    f = fact.where(F.col("product_key").isNotNull())
+    """Estimated distinct non-NULL customer keys per product key present in the fact.
+
+    A sketch takes some 13 KB, however few customers it has seen.  So the lines
+    are dealt by product first, and a task holds sketches of its own products
+    only, not one of every product in its part of the fact.
+    """
+    f = fact.where(F.col("product_key").isNotNull()).select("product_key", "customer_key").repartition("product_key")
     return (f.groupBy("product_key")
              .agg(F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers_estimate")))
 

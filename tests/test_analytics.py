@@ -2,6 +2,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.plans import analytics as A
+from ledgerline.plans import approx
 
 from oracle import assert_matches
 
@@ -45,3 +46,11 @@ def test_pairs_of_large_orders_are_dealt_over_tasks(spark):
     fact = spark.createDataFrame(rows, "order_number string, product_key long")
     pairs = {(r.product_a, r.product_b): (r.orders, r.support) for r in A.product_co_purchase_pairs(fact, dealt=4).collect()}
     assert pairs == {(a, b): (2, 2 / 3) for a in range(25) for b in range(a + 1, 25)}
+
+
+def test_sketches_are_made_after_products_are_dealt(spark):
+    fact = spark.range(3000).selectExpr("id % 300 as product_key", "id as customer_key")
+    counts = approx.approx_distinct_customers_per_product(fact)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_approx_count_distinct") < plan.index("Exchange")
+    assert {round(row["customers_estimate"]) for row in counts.collect()} == {10}
