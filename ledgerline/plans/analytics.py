@@ -33,6 +33,11 @@ def _with_dim(fact: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> Dat
     return lookup_join(fact, right, key, f"__d_{key}").drop(f"__d_{key}")
 
 
+def _per_customer(fact: DataFrame, *more: Column) -> DataFrame:
+    """Revenue and lines per customer key, so that a join with the customers moves these few rows and not the fact."""
+    return fact.groupBy("customer_key", *more).agg(F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+
+
 def lower_median(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
     """Per group, the smallest value whose cumulative share of rows reaches one half."""
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
@@ -55,9 +60,9 @@ def sales_by_category_month(fact: DataFrame, dim_products: DataFrame) -> DataFra
 
 def sales_by_country_year(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Yearly revenue and buying customers per customer country."""
-    f = _with_dim(fact, dim_customers, "customer_key", ["country"])
-    return (f.groupBy("country", F.year("order_date").alias("year"))
-             .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"),
+    f = _with_dim(_per_customer(fact, F.year("order_date").alias("year")), dim_customers, "customer_key", ["country"])
+    return (f.groupBy("country", "year")
+             .agg(revenue("revenue").alias("revenue"), F.sum("lines").alias("lines"),
                   F.countDistinct("customer_key").alias("customers")))
 
 
