@@ -161,18 +161,18 @@ def age_band(birthdate: Column, as_of: str = RUN_DATE) -> Column:
 
 def customer_age_band_sales(fact: DataFrame, dim_customers: DataFrame, as_of: str = RUN_DATE) -> DataFrame:
     """Revenue, lines and buying customers per customer age band at ``as_of``."""
-    f = _with_dim(fact.where(F.col("customer_key").isNotNull()), dim_customers, "customer_key", ["birthdate"])
+    f = _with_dim(_per_customer(fact.where(F.col("customer_key").isNotNull())), dim_customers, "customer_key", ["birthdate"])
     return (f.groupBy(age_band(F.col("birthdate"), as_of).alias("band"))
-             .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"),
+             .agg(revenue("revenue").alias("revenue"), F.sum("lines").alias("lines"),
                   F.countDistinct("customer_key").alias("customers")))
 
 
 def demographic_sales_mix(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Revenue, lines and customers per (gender, marital status)."""
-    f = _with_dim(fact.where(F.col("customer_key").isNotNull()), dim_customers, "customer_key",
+    f = _with_dim(_per_customer(fact.where(F.col("customer_key").isNotNull())), dim_customers, "customer_key",
                   ["gender", "marital_status"])
     return (f.groupBy("gender", "marital_status")
-             .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"),
+             .agg(revenue("revenue").alias("revenue"), F.sum("lines").alias("lines"),
                   F.countDistinct("customer_key").alias("customers")))
 
 

@@ -56,7 +56,7 @@ def test_sketches_are_made_after_products_are_dealt(spark):
     assert {round(row["customers_estimate"]) for row in counts.collect()} == {10}
 
 
-@pytest.mark.parametrize("report", [A.sales_by_country_year])
+@pytest.mark.parametrize("report", [A.sales_by_country_year, A.customer_age_band_sales, A.demographic_sales_mix])
 def test_lines_are_added_up_before_customers_are_looked_up(spark, report):
     fact = spark.sql("select 1L as customer_key, date'2024-01-01' as order_date, id as sales_amount from range(4)")
     customers = spark.sql("select 1L as customer_key, 'France' as country, date'1990-01-01' as birthdate, 'Male' as gender, 'Single' as marital_status")
