@@ -62,23 +62,45 @@ def _anti_join_null_safe(left: DataFrame, keys: DataFrame, cols: list[str]) -> D
     return left.join(right, cond, "left_anti")
 
 
-def replace_keys(existing: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
+# Each landed key sets one of these bits, so they fit in a million numbers however many keys have landed.
+KEY_BITS = 1 << 26
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key (NULL equal to NULL) may be among ``keys``, and rows whose key surely isn't.
+
+    Both are found where the rows lie, without a shuffle: only the bits set by
+    hashes of ``keys`` are sent to the tasks.
+    """
+    place = F.pmod(F.xxhash64(*cols), F.lit(KEY_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__place").bitwiseAND(F.lit(63)).cast("int"))
+    words = keys.select(place.alias("__place")).groupBy(F.shiftright("__place", 6).alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    found = (F.shiftright(place, 6) == F.col("__word")) & (F.getbit("__bits", place.bitwiseAND(F.lit(63)).cast("int")) == 1)
+    return rows.join(F.broadcast(words), found, "left_semi"), rows.join(F.broadcast(words), found, "left_anti")
+
+
+def replace_keys(existing: DataFrame, landed: DataFrame, keys: list[str], materialize=None) -> DataFrame:
     """Existing rows, with those of a landed key (NULL equal to NULL) replaced by its latest landed row.
 
     ``landed`` has the columns of ``existing``, ``arrived_at`` and ``record_id``;
     the latest arrival counts, then the highest record id.  Existing rows of
-    other keys stay, repeats included.
+    other keys stay, repeats included.  If ``materialize`` is given to store the
+    latest landed rows, existing rows of other keys are not shuffled.
     """
-    others = [c for c in existing.columns if c not in keys]
-    latest = (landed.groupBy(*keys).agg(F.max(F.struct("arrived_at", "record_id", *others)).alias("__b"))
-                    .select(*keys, *[F.col(f"__b.{c}").alias(c) for c in others]))
-    return _anti_join_null_safe(existing, latest, keys).unionByName(latest)
+    values = [c for c in existing.columns if c not in keys]
+    latest = (landed.groupBy(*keys).agg(F.max(F.struct("arrived_at", "record_id", *values)).alias("__b"))
+                    .select(*keys, *[F.col(f"__b.{c}").alias(c) for c in values]))
+    if materialize is None:
+        return _anti_join_null_safe(existing, latest, keys).unionByName(latest)
+    latest = materialize(latest)
+    candidates, others = split_by_keys(existing, latest, keys)
+    return others.unionByName(_anti_join_null_safe(candidates, latest, keys)).unionByName(latest)
 
 
-def upsert_sales(existing: DataFrame, records: DataFrame) -> DataFrame:
+def upsert_sales(existing: DataFrame, records: DataFrame, materialize=None) -> DataFrame:
     """Merge landed sales lines keyed by order number and product key; see ``replace_keys``."""
     landed = silver.silver_sales(landed_feed(records, "crm_sales_details"), keep=["arrived_at", "record_id"])
-    return replace_keys(existing.select(*SALES_COLUMNS), landed.drop("dwh_create_date"), ["sls_ord_num", "sls_prd_key"])
+    return replace_keys(existing.select(*SALES_COLUMNS), landed.drop("dwh_create_date"), ["sls_ord_num", "sls_prd_key"], materialize)
 
 
 # Cleaning and key of the ERP feeds.
@@ -86,11 +108,11 @@ ERP_FEEDS = {"erp_cust_az12": (silver.silver_demographics, "cid"), "erp_loc_a101
              "erp_px_cat_g1v2": (silver.silver_categories, "id")}
 
 
-def upsert_erp(existing: DataFrame, records: DataFrame, feed: str) -> DataFrame:
+def upsert_erp(existing: DataFrame, records: DataFrame, feed: str, materialize=None) -> DataFrame:
     """Merge landed rows of an ERP feed keyed by its cleaned id; see ``replace_keys``."""
     clean, key = ERP_FEEDS[feed]
     landed = clean(landed_feed(records, feed), keep=["arrived_at", "record_id"]).drop("dwh_create_date")
-    return replace_keys(existing.drop("dwh_create_date"), landed, [key])
+    return replace_keys(existing.drop("dwh_create_date"), landed, [key], materialize)
 
 
 def merge_product_versions(raw_products: DataFrame, records: DataFrame, materialize=None) -> DataFrame:

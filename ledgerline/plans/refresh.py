@@ -90,8 +90,8 @@ def _merged(wh: Warehouse, feed: str, base: dict[str, DataFrame], records: DataF
     if feed == "crm_prd_info":
         return merge.merge_product_versions(wh.table("bronze", feed), records, materialize=wh.scratch)
     if feed == "crm_sales_details":
-        return merge.upsert_sales(base[feed], records)
-    return merge.upsert_erp(base[feed], records, feed)
+        return merge.upsert_sales(base[feed], records, materialize=wh.scratch)
+    return merge.upsert_erp(base[feed], records, feed, materialize=wh.scratch)
 
 
 def _stage_gold(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, str]:

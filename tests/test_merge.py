@@ -115,3 +115,13 @@ def test_landed_version_closes_the_open_one(spark):
     assert out[1].prd_end_dt == dt.date(2024, 2, 29) and out[1].source == "existing"
     assert out[2].prd_end_dt is None and out[2].source == "landed" and out[2].prd_nm == 'Bolt, "v2"'
     assert out[2].cat_id == "AB_CD" and out[2].prd_key == "P-1" and out[2].prd_line == "Roads"
+
+
+def test_only_rows_of_landed_keys_are_shuffled(spark):
+    # Keys made up for the test; a NULL is a key of its own.
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS a", "cast(id AS string) AS b")
+    keys = spark.createDataFrame([(None, "0"), (7, "7"), (99, None)], "a long, b string")
+    candidates, others = merge.split_by_keys(rows, keys, ["a", "b"])
+    assert {(None, "0"), (7, "7")} <= {tuple(r) for r in candidates.collect()}
+    assert candidates.count() < 100 and candidates.count() + others.count() == 100_000
+    assert "hashpartitioning(a" not in others._jdf.queryExecution().toString()
