@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.audit import AuditLog
 from ledgerline.operators.modeling import assign_surrogate_key
 from ledgerline.plans import gold, merge, silver
-from ledgerline.schemas import APPLIED_RECORDS, BRONZE, FEEDS, GOLD, KEY_REGISTER, QUARANTINE, SILVER
+from ledgerline.schemas import APPLIED_RECORDS, BRONZE, FACT_WITH_IDS, FEEDS, GOLD, KEY_REGISTER, QUARANTINE, SILVER
 from ledgerline.sources import landing
 from ledgerline.sources.storage import Warehouse, stamp_load_time
 
@@ -108,7 +108,7 @@ def _stage_gold(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, str]:
         staged[dim] = wh.stage(keyed.withColumnRenamed("key", key), "gold", dim, GOLD[dim])
         staged[register] = wh.stage(known.select("id", "n", "key").unionByName(new), "gold", register, KEY_REGISTER)
     dims = [wh.spark.read.parquet(staged[dim]) for dim in KEYS]
-    staged["fact_sales"] = wh.stage(gold.fact_sales(tables["crm_sales_details"], *dims), "gold", "fact_sales", GOLD["fact_sales"])
+    staged["fact_sales"] = wh.stage(gold.fact_sales(tables["crm_sales_details"], *dims, ids=True), "gold", "fact_sales", FACT_WITH_IDS)
     return staged
 
 
@@ -131,8 +131,13 @@ def keep_keys(wh: Warehouse, rows: DataFrame, known: DataFrame, id_column: str,
 
 
 def fact_with_ids(wh: Warehouse) -> DataFrame:
-    """The published fact with the customer and product ids of its dimension rows, all from one load."""
+    """The published fact with the customer and product ids of its dimension rows, all from one load.
+
+    A refresh stores them with the fact; after a full load they are looked up.
+    """
     tables = wh.snapshot("gold")
+    if "customer_id" in tables["fact_sales"].columns:
+        return tables["fact_sales"].select(FACT_WITH_IDS.names)
     customers = tables["dim_customers"].select("customer_key", "customer_id")
     products = tables["dim_products"].select("product_key", "product_id")
     fact = tables["fact_sales"]

@@ -125,3 +125,17 @@ def test_only_rows_of_landed_keys_are_shuffled(spark):
     assert {(None, "0"), (7, "7")} <= {tuple(r) for r in candidates.collect()}
     assert candidates.count() < 100 and candidates.count() + others.count() == 100_000
     assert "hashpartitioning(a" not in others._jdf.queryExecution().toString()
+
+
+def test_refreshed_fact_needs_no_lookup_of_its_ids(spark):
+    import datetime as dt
+    from ledgerline.plans import gold
+    day = dt.date(2024, 1, 1)
+    sales = spark.createDataFrame([("O1", "P1", 1, day, day, day, 5, 1, 5.0), ("O2", "P9", 9, day, day, day, 5, 1, 5.0)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, "
+                                  "sls_due_dt date, sls_sales long, sls_quantity long, sls_price double")
+    customers = spark.createDataFrame([(11, 1)], "customer_key long, customer_id long")
+    products = spark.createDataFrame([(21, 31, "P1")], "product_key long, product_id long, product_number string")
+    fact = gold.fact_sales(sales, customers, products, ids=True)
+    found = fact.select("order_number", "customer_key", "customer_id", "product_key", "product_id").collect()
+    assert sorted(map(tuple, found)) == [("O1", 11, 1, 21, 31), ("O2", None, None, None, None)]
