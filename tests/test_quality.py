@@ -76,3 +76,12 @@ def test_cleaning_change_summary_counts(spark, sf001):
 @pytest.mark.parametrize("name", ["load_row_counts", "rerun_warehouse_load", "column_profile"])
 def test_load_reports_match_statements(spark, sf001, name):
     assert_matches(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, f"{name.upper()}_SQL"))
+
+
+def test_repeated_rows_are_found_by_hashes_first(spark):
+    # Rows made up for the test: two pairs of copies, and rows that differ only in which column is NULL.
+    one, other, third = ("O1", "P1", 1, None, 5, 5, 5, 1, 5), ("O1", "P1", 1, 5, None, 5, 5, 1, 5), ("O1", "P1", 1, 5, 5, None, 5, 1, 5)
+    rows = spark.createDataFrame([one, one, other, third, third, third], "sls_ord_num string, sls_prd_key string, " + ", ".join(f"{c} long" for c in Q.SALES_COLUMNS[2:]))
+    found = Q.exact_duplicate_sales(rows)
+    assert {tuple(r) for r in found.collect()} == {(*one, 2), (*third, 3)}
+    assert "hashpartitioning(__hash" in found._jdf.queryExecution().toString()
