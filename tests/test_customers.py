@@ -50,6 +50,21 @@ def test_purchase_predictions_beat_a_constant(spark, sf001):
     assert found.where(F.col("probability").between(0, 1)).count() == s["crm_cust_info"].count()
 
 
+def test_purchases_are_learned_from_stored_rows(spark, sf0001):
+    """The fit goes over its rows many times, so they are computed once; order days do in place of sales lines."""
+    s = jobs.cleaned(spark, sf0001)
+    customers, sales, stored = s["crm_cust_info"], s["crm_sales_details"], []
+
+    def store(history):
+        stored.append(history.localCheckpoint())
+        return stored[-1]
+
+    found = {r.cst_id: r.probability for r in learning.predict_customer_purchase(customers, learning.order_days(sales), materialize=store).collect()}
+    assert len(stored) == 1 and stored[0].count() == 4 * len(found)
+    for r in learning.predict_customer_purchase(customers, sales).collect():
+        assert abs(found[r.cst_id] - r.probability) < 1e-6
+
+
 def test_inactive_customers_are_removed(spark, sf0001):
     wh = jobs.warehouse_for(spark, sf0001, "purge_test")
     load_warehouse(wh, made_up_feeds(spark))
