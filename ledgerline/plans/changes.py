@@ -22,16 +22,27 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*old.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 
-def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new rows, from the old ones and ``row_changes``; rows without a change pass through."""
-    row = F.struct(*old.columns)
-    touched = changes.select(row.alias("__touched"))
-    marked = old.withColumn("__row", row)
+def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Every different row as often as its ``copies`` add up to."""
+    copies = rows.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    return copies.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+
+
+def apply_changes(old: DataFrame, changes: DataFrame, few: int = 50_000) -> DataFrame:
+    """The new rows, from the old ones and ``row_changes``, which should be stored.
+
+    Up to ``few`` changes are sent to the old rows, and those without a change
+    pass through unshuffled.  More are added up with all old rows, which are
+    then shuffled once and not sorted.
+    """
+    once = F.lit(1).cast("long")
+    if changes.count() > few:
+        return _repeated(old.withColumn("copies", once).unionByName(changes), old.columns)
+    touched = F.broadcast(changes.select(F.struct(*old.columns).alias("__touched")))
+    marked = old.withColumn("__row", F.struct(*old.columns))
     same = marked.join(touched, F.col("__row") == F.col("__touched"), "left_anti").drop("__row")
     changed = marked.join(touched, F.col("__row") == F.col("__touched"), "left_semi").drop("__row")
-    copies = (changed.withColumn("copies", F.lit(1).cast("long")).unionByName(changes)
-                     .groupBy(*old.columns).agg(F.sum("copies").alias("copies")).where("copies > 0"))
-    return same.unionByName(copies.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*old.columns))
+    return same.unionByName(_repeated(changed.withColumn("copies", once).unionByName(changes), old.columns))
 
 
 def changed_keys(old: DataFrame, new: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -77,6 +77,15 @@ def test_changes_turn_old_rows_into_new_ones(spark):
     assert changes.row_changes(old, old).isEmpty()
 
 
+def test_many_changes_are_applied_without_sorting(spark):
+    schema = "k string, v string"
+    old = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", None), ("c", "3"), (None, "4")], schema)
+    new = spark.createDataFrame([("a", "1"), ("b", ""), ("c", "3"), (None, "4"), (None, "4")], schema)
+    applied = changes.apply_changes(old, changes.row_changes(old, new), few=0)
+    assert sorted(map(tuple, applied.collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
+    assert "Join" not in applied._jdf.queryExecution().toString()
+
+
 def test_versions_of_a_frequent_key_are_spread(spark):
     """Half of the rows have one key, others none; compared with a plain look at the next row."""
     start = dt.date(2020, 1, 1)
