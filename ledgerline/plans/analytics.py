@@ -134,12 +134,16 @@ def running_revenue_by_month(fact: DataFrame) -> DataFrame:
 
 
 def late_shipment_rate(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Share of lines shipped after their due date, per product line and order year."""
+    """Share of lines shipped after their due date, per product line and order year.
+
+    Lines are counted per product first, so a join with the products moves these counts and not the fact.
+    """
     f = fact.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull() & F.col("due_date").isNotNull())
-    f = _with_dim(f, dim_products, "product_key", ["product_line"])
-    out = (f.groupBy("product_line", F.year("order_date").alias("year"))
+    per = (f.groupBy("product_key", F.year("order_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum((F.col("ship_date") > F.col("due_date")).cast("long")).alias("late_lines")))
+    out = (_with_dim(per, dim_products, "product_key", ["product_line"]).groupBy("product_line", "year")
+            .agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines")))
     return out.withColumn("late_rate", F.col("late_lines") / F.col("lines"))
 
 
@@ -178,22 +182,25 @@ def demographic_sales_mix(fact: DataFrame, dim_customers: DataFrame) -> DataFram
 
 def product_line_margin(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Revenue, cost of goods (current cost x quantity) and gross margin per product line."""
-    f = _with_dim(fact.where(F.col("product_key").isNotNull()), dim_products, "product_key",
-                  ["product_line", "cost"])
-    complete = F.col("sales_amount").isNotNull() & F.col("cost").isNotNull() & F.col("quantity").isNotNull()
+    complete = F.col("sales_amount").isNotNull() & F.col("quantity").isNotNull()
+    per = (fact.where(F.col("product_key").isNotNull()).groupBy("product_key")
+               .agg(F.sum("sales_amount").alias("revenue"), F.sum(F.when(complete, F.col("quantity"))).alias("__sold"),
+                    F.sum(F.when(complete, F.col("sales_amount"))).alias("__mrev")))
+    f = _with_dim(per, dim_products, "product_key", ["product_line", "cost"])
     out = (f.groupBy("product_line")
-            .agg(revenue().alias("revenue"),
-                 F.coalesce(F.sum(F.when(complete, F.col("cost") * F.col("quantity"))), F.lit(0)).alias("cost_total"),
-                 F.coalesce(F.sum(F.when(complete, F.col("sales_amount"))), F.lit(0)).alias("__mrev")))
+            .agg(revenue("revenue").alias("revenue"),
+                 F.coalesce(F.sum(F.col("cost") * F.col("__sold")), F.lit(0)).alias("cost_total"),
+                 F.coalesce(F.sum(F.when(F.col("cost").isNotNull(), F.col("__mrev"))), F.lit(0)).alias("__mrev")))
     return out.select("product_line", "revenue", F.col("cost_total").cast("long").alias("cost_total"),
                       (F.col("__mrev") - F.col("cost_total")).cast("long").alias("margin"))
 
 
 def maintenance_category_sales(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Revenue, lines and products split by the category maintenance flag."""
-    f = _with_dim(fact.where(F.col("product_key").isNotNull()), dim_products, "product_key", ["maintenance"])
-    return (f.groupBy("maintenance")
-             .agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"),
+    per = (fact.where(F.col("product_key").isNotNull()).groupBy("product_key")
+               .agg(F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+    return (_with_dim(per, dim_products, "product_key", ["maintenance"]).groupBy("maintenance")
+             .agg(revenue("revenue").alias("revenue"), F.sum("lines").alias("lines"),
                   F.countDistinct("product_key").alias("products")))
 
 

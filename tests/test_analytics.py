@@ -64,3 +64,16 @@ def test_lines_are_added_up_before_customers_are_looked_up(spark, report):
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("sum(sales_amount")
     assert [(r["revenue"], r["lines"], r["customers"]) for r in result.collect()] == [(6, 4, 1)]
+
+
+@pytest.mark.parametrize("report, expected", [
+    (A.late_shipment_rate, ("Road", 2024, 4, 2, 0.5)), (A.product_line_margin, ("Road", 6, 20, -14)), (A.maintenance_category_sales, (True, 6, 4, 1))])
+def test_lines_are_added_up_before_products_are_looked_up(spark, report, expected):
+    fact = spark.sql("""select 1L as product_key, date'2024-01-01' as order_date, date'2024-01-05' as ship_date, id as sales_amount,
+                               date_add(date'2024-01-03', cast(id as int)) as due_date, 1L as quantity from range(4)""")
+    products = spark.sql("select 1L as product_key, 'Road' as product_line, 5L as cost, true as maintenance")
+    result = report(fact, products)
+    lines = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert sum("Aggregate" in line for line in lines[join:]) == 1
+    assert [tuple(r) for r in result.collect()] == [expected]
